@@ -1,0 +1,66 @@
+"""Quantile bins, which reduce every feature value to one byte for the tree learners."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
+
+from riskloom.learning.training import MODEL_SEED, Block, TrainingSet
+
+BINS = 32
+
+# Only the bin edges are placed from a sample of this size. Every row is then binned and trained on.
+EDGE_SAMPLE_ROWS = 20_000
+
+
+def row_lots(ids: np.ndarray, streams: np.ndarray, seed: int) -> np.ndarray:
+    """Uniform numbers from 0 to 1, one per stream and row, that depend on nothing but the arguments (SplitMix64)."""
+    offsets = (np.asarray(streams, np.int64) + (seed << 32)).astype(np.uint64) * np.uint64(0xD1B54A32D192ED03)
+    mixed = offsets[:, None] + ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed ^= mixed >> np.uint64(shift)
+        mixed *= np.uint64(factor)
+    return (mixed >> np.uint64(11)).view(np.int64) * 2.0**-53
+
+
+def _sampled_value_counts(share: float, block: Block) -> Iterator[pa.RecordBatch]:
+    sample = block.values[row_lots(block.ids, [-1], MODEL_SEED)[0] < share]
+    values, counts = zip(*(np.unique(column, return_counts=True) for column in sample.T))
+    features = np.repeat(np.arange(len(values)), [len(distinct) for distinct in values])
+    yield pa.record_batch({"feature": features, "value": np.concatenate(values), "rows": np.concatenate(counts)})
+
+
+def learn_edges(training: TrainingSet) -> np.ndarray:
+    """The upper edges of each feature's bins, padded with infinity. A feature with few values gets a bin for each."""
+    share = EDGE_SAMPLE_ROWS / max(training.rows, 1)
+    sampled = training.blocks.rows(partial(_sampled_value_counts, share), "feature bigint, value double, rows bigint")
+    in_order = "OVER (PARTITION BY feature ORDER BY value)"
+    crosses_quantile = f"so_far * {BINS} DIV total > (so_far - rows) * {BINS} DIV total"
+    found = (
+        sampled.repartition("feature")
+        .groupBy("feature", "value")
+        .agg(F.sum("rows").alias("rows"))
+        .selectExpr(
+            "*",
+            f"lead(value) {in_order} AS next_value",
+            f"sum(rows) {in_order} AS so_far",
+            "sum(rows) OVER (PARTITION BY feature) AS total",
+            "count(1) OVER (PARTITION BY feature) AS distinct_values",
+        )
+        .where(f"next_value IS NOT NULL AND (distinct_values <= {BINS} OR {crosses_quantile})")
+        .groupBy("feature")
+        .agg(F.expr("sort_array(collect_list(value / 2 + next_value / 2))"))
+    )
+    edges = np.full((training.width, BINS), np.inf)
+    for feature, cuts in found.collect():
+        edges[feature, : len(cuts)] = cuts
+    return edges
+
+
+def binned(edges: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The bin of every value: the first whose upper edge is not below it."""
+    return np.column_stack([np.searchsorted(*pair).astype(np.uint8) for pair in zip(edges, values.T)])

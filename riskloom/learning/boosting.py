@@ -1,0 +1,180 @@
+"""Gradient-boosted trees for log loss, with second-order leaf values (Friedman, 2001; Chen and Guestrin, 2016).
+
+Growing one tree after the other would take a pass per tree and level. Here successive trees overlap: a pass starts a
+new tree, deepens the ones under way and finishes the oldest, so a fit takes about one pass per tree. The upper splits
+of a tree are therefore chosen a few trees early, but its leaf values always fit the residuals of all trees before it.
+``overlap=1`` gives strictly sequential boosting.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
+from typing import ClassVar, NamedTuple
+
+import numpy as np
+
+from riskloom.learning.splits import Frontier, Histogram, Rules, Splits
+from riskloom.learning.training import MODEL_SEED, Block, Fit, Settings, sigmoid
+from riskloom.learning.trees import Grove, TreeModel, TreeTrainer, frontier_of, random_menus
+
+# Finished trees are replayed in every pass until their values are added to the margins stored with the blocks.
+PASSES_PER_CHECKPOINT = 16
+
+# A block, and for each fit the margins of its rows from the trees that were stored so far.
+_State = tuple[Block, Mapping[int, np.ndarray]]
+
+
+class _Request(NamedTuple):
+    subset: int
+    base_margin: float
+    unstored_roots: np.ndarray
+    frontier: Frontier
+
+
+class _Booster:
+    """One fit under way. Of its trees the first ``finished`` are final, and the first ``stored`` are in the margins."""
+
+    def __init__(
+        self,
+        subset: int,
+        class_counts: Mapping[int, int],
+        width: int,
+        *,
+        n_estimators: int = 100,
+        learning_rate: float,
+        max_depth: int | None = None,
+        num_leaves: int | None = None,
+        min_child_samples: int = 1,
+        min_child_weight: float,
+        gamma: float = 0.0,
+        reg_alpha: float = 0.0,
+        reg_lambda: float = 0.0,
+        subsample: float = 1.0,
+        colsample_bytree: float = 1.0,
+        overlap: int = 8,
+        seed: int = MODEL_SEED,
+    ):
+        self.grove = Grove(
+            Rules(
+                seed,
+                max_depth,
+                num_leaves,
+                min_leaf_rows=min_child_samples,
+                min_leaf_weight=min_child_weight,
+                min_gain=gamma,
+                l1=reg_alpha,
+                l2=reg_lambda,
+                row_share=subsample,
+            )
+        )
+        self.subset = subset
+        self.base_margin = math.log(class_counts[1] / class_counts[0])
+        self.finished = self.stored = 0
+        self._learning_rate = learning_rate
+        self._overlap = overlap
+        menu_size = max(1, int(colsample_bytree * width))
+        self._menus = random_menus(np.random.default_rng(seed), n_estimators, width, menu_size)
+
+    @property
+    def _start(self) -> int:
+        return self.grove.roots[self.stored]
+
+    def request(self) -> _Request | None:
+        grove = self.grove
+        if self.finished == len(self._menus):
+            return None
+        if len(grove.roots) < min(self.finished + self._overlap, len(self._menus)):
+            grove.plant(1)
+        growing = np.arange(self.finished, len(grove.roots))
+        leaves = grove.open_leaves(self._menus.shape[1])
+        recent = grove.nodes[self._start :]
+        settled = np.flatnonzero((recent["tree"] == self.finished) & (recent["step"] == 0) & ~recent["is_open"])
+        watched = np.concatenate([leaves, self._start + settled])
+        menu_of = grove.nodes["tree"][leaves] - self.finished
+        frontier = frontier_of(grove, growing, watched, self._menus[growing], menu_of, self._start)
+        return _Request(self.subset, self.base_margin, grove.roots[self.stored : self.finished] - self._start, frontier)
+
+    def grow(self, frontier: Frontier, splits: Splits) -> None:
+        start, watched = self._start, self._start + frontier.watched
+        was_inner = np.flatnonzero(frontier.nodes.step) + start
+        self.grove.grow(watched, len(frontier.menu_of), splits, self._learning_rate)
+        nodes = self.grove.nodes
+        # A split that the leaf budget has just undone leaves a leaf whose value needs one more pass.
+        undone = was_inner[nodes["step"][was_inner] == 0]
+        unfinished = np.concatenate([nodes["tree"][start:][nodes["is_open"][start:]], nodes["tree"][undone]])
+        if self.finished not in unfinished:
+            self.finished += 1
+
+
+def _margins(request: _Request, stored: np.ndarray | float, bins: np.ndarray) -> np.ndarray:
+    return stored + request.frontier.nodes.summed_values(bins, request.unstored_roots)
+
+
+def _measure(requests: Mapping[int, _Request], state: _State) -> Iterator[tuple[int, Histogram]]:
+    block, stored = state
+    for number, request in requests.items():
+        rows = block.members(request.subset)
+        bins = block.values[rows]
+        scores = sigmoid(request.base_margin + _margins(request, stored.get(number, 0.0), bins))
+        yield number, request.frontier.measure(block.ids[rows], bins, block.labels[rows] - scores, scores * (1 - scores))
+
+
+def _conclude(requests: Mapping[int, _Request], number: int, histogram: Histogram) -> Splits:
+    return requests[number].frontier.best_splits(histogram)
+
+
+def _store_margins(requests: Mapping[int, _Request], state: _State) -> _State:
+    block, stored = state
+    return block, {
+        number: _margins(request, stored.get(number, 0.0), block.values[block.members(request.subset)])
+        for number, request in requests.items()
+    }
+
+
+class BoostingTrainer(TreeTrainer):
+    """Settings: ``n_estimators``, ``learning_rate``, ``max_depth``, ``num_leaves``, ``min_child_samples`` (rows per
+    leaf), ``min_child_weight``, ``gamma`` (least gain of a split), ``reg_alpha`` and ``reg_lambda`` (L1 and L2 leaf
+    penalties), ``subsample`` and ``colsample_bytree`` (shares of rows and features per tree), ``overlap`` and ``seed``.
+    A setting of None means the learner's default.
+    """
+
+    defaults: ClassVar[Settings]
+    fits_per_pass = 25
+
+    def fit(self, fits: Sequence[Fit]) -> list[TreeModel]:
+        boosters = [self._start(fit) for fit in fits]
+        state, passes = self.blocks.map(lambda block: (block, {})), 0
+        try:
+            while requests := {n: request for n, booster in enumerate(boosters) if (request := booster.request())}:
+                for number, splits in state.aggregate(partial(_measure, requests), partial(_conclude, requests)).items():
+                    boosters[number].grow(requests[number].frontier, splits)
+                passes += 1
+                if passes % PASSES_PER_CHECKPOINT == 0:
+                    previous, state = state, state.map(partial(_store_margins, requests))
+                    previous.release()
+                    for number, request in requests.items():
+                        boosters[number].stored += len(request.unstored_roots)
+        finally:
+            state.release()
+        return [booster.grove.model(self.edges, is_boosted=True, base_margin=booster.base_margin) for booster in boosters]
+
+    def _start(self, fit: Fit) -> _Booster:
+        self.training.require_both_classes(fit.subset)
+        settings = {**self.defaults, **{name: value for name, value in fit.settings.items() if value is not None}}
+        return _Booster(fit.subset, self.training.class_counts[fit.subset], self.training.width, **settings)
+
+
+class DepthwiseBoostingTrainer(BoostingTrainer):
+    """Boosted trees that are limited by their depth."""
+
+    name = "boosted_depthwise"
+    defaults = {"learning_rate": 0.3, "max_depth": 6, "min_child_weight": 1.0, "reg_lambda": 1.0}
+
+
+class LeafLimitedBoostingTrainer(BoostingTrainer):
+    """Boosted trees that spend a budget of leaves on the splits with the highest gain, at any depth."""
+
+    name = "boosted_leaf_limited"
+    defaults = {"learning_rate": 0.1, "num_leaves": 31, "min_child_samples": 20, "min_child_weight": 0.001}

@@ -1,0 +1,79 @@
+"""Random forests (Breiman, 2001). All trees of all fits grow one level per pass."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
+
+import numpy as np
+
+from riskloom.learning.splits import Frontier, Histogram, Rules, Splits
+from riskloom.learning.training import MODEL_SEED, Block, Fit
+from riskloom.learning.trees import Grove, TreeModel, TreeTrainer, frontier_of, random_menus
+
+# Each split takes its candidate features from one of this many random choices.
+_MENUS = 1024
+
+
+class _Forest:
+    """One fit under way."""
+
+    def __init__(
+        self,
+        width: int,
+        n_estimators: int = 100,
+        max_depth: int | None = None,
+        max_features: int | None = None,
+        max_leaf_nodes: int | None = None,
+        min_samples_leaf: int = 1,
+        min_samples_split: int = 2,
+        bootstrap: bool = True,
+        seed: int = MODEL_SEED,
+    ):
+        self.grove = Grove(Rules(seed, max_depth, max_leaf_nodes, min_samples_leaf, min_samples_split, bootstrap=bootstrap))
+        self.grove.plant(n_estimators)
+        self._chance = np.random.default_rng(seed)
+        self._menus = random_menus(self._chance, _MENUS, width, max_features or math.isqrt(width))
+
+    def frontier(self) -> Frontier | None:
+        leaves = self.grove.open_leaves(self._menus.shape[1])
+        if not len(leaves):
+            return None
+        trees = np.unique(self.grove.nodes["tree"][leaves])
+        return frontier_of(self.grove, trees, leaves, self._menus, self._chance.integers(_MENUS, size=len(leaves), dtype=np.int16))
+
+    def grow(self, frontier: Frontier, splits: Splits) -> None:
+        self.grove.grow(frontier.watched, len(frontier.watched), splits)
+        nodes = self.grove.nodes
+        nodes["is_open"] &= (nodes["depth"] == 0) | ((0 < nodes["value"]) & (nodes["value"] < 1))
+
+
+def _measure(frontiers: Mapping[int, Frontier], subsets: Sequence[int], block: Block) -> Iterator[tuple[int, Histogram]]:
+    for number, frontier in frontiers.items():
+        rows = block.members(subsets[number])
+        yield number, frontier.measure(block.ids[rows], block.values[rows], block.labels[rows], np.ones(len(rows)))
+
+
+def _conclude(frontiers: Mapping[int, Frontier], number: int, histogram: Histogram) -> Splits:
+    return frontiers[number].best_splits(histogram)
+
+
+class ForestTrainer(TreeTrainer):
+    """Settings: ``n_estimators`` (100), ``max_depth`` and ``max_leaf_nodes`` (no limit), ``max_features`` per split
+    (the square root of their number), ``min_samples_leaf`` (1), ``min_samples_split`` (2), ``bootstrap`` and ``seed``.
+    """
+
+    name = "random_forest"
+    fits_per_pass = 5
+
+    def fit(self, fits: Sequence[Fit]) -> list[TreeModel]:
+        subsets = [fit.subset for fit in fits]
+        for subset in subsets:
+            self.training.require_both_classes(subset)
+        forests = [_Forest(self.training.width, **fit.settings) for fit in fits]
+        while frontiers := {n: frontier for n, forest in enumerate(forests) if (frontier := forest.frontier())}:
+            outcomes = self.blocks.aggregate(partial(_measure, frontiers, subsets), partial(_conclude, frontiers))
+            for number, splits in outcomes.items():
+                forests[number].grow(frontiers[number], splits)
+        return [forest.grove.model(self.edges) for forest in forests]

@@ -1,0 +1,197 @@
+"""Choosing tree splits from histograms that are added up over all blocks (Panda et al., 2009).
+
+A row brings a *target* and a *weight* to a tree, and a leaf predicts summed target over summed weight. For a forest
+these are the label and 1, which makes the gain that of Gini impurity. For boosting they are the residual and the
+curvature of the log loss. Both are counted in whole units, so totals are exact and trees do not depend on how the rows
+are partitioned.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+
+from riskloom.learning.binning import BINS, row_lots
+
+UNITS = 2**20
+LEAF_CUT = 255
+
+_ENTRIES_AT_ONCE = 200_000
+_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(8)])
+
+
+@dataclass(frozen=True)
+class Rules:
+    """How trees may grow. ``l1`` and ``l2`` penalise leaf values; a split must gain more than ``min_gain``."""
+
+    seed: int
+    max_depth: int | None = None
+    max_leaves: int | None = None
+    min_leaf_rows: int = 1
+    min_split_rows: int = 2
+    min_leaf_weight: float = 0.0
+    min_gain: float = 0.0
+    l1: float = 0.0
+    l2: float = 0.0
+    row_share: float = 1.0
+    bootstrap: bool = False
+
+    def row_draws(self, ids: np.ndarray, trees: np.ndarray) -> np.ndarray:
+        """How often each tree draws each row. A Poisson count is the bootstrap that needs no global row count."""
+        if self.bootstrap:
+            lots = row_lots(ids, trees, self.seed)
+            return sum((lots > share).view(np.uint8) for share in _POISSON_CDF)
+        if self.row_share < 1:
+            return row_lots(ids, trees, self.seed) < self.row_share
+        return np.ones((len(trees), len(ids)), bool)
+
+    def _shrunk(self, target: np.ndarray) -> np.ndarray:
+        return target - target.clip(-self.l1 * UNITS, self.l1 * UNITS) if self.l1 else target.astype(float)
+
+    def leaf_value(self, totals: np.ndarray) -> np.ndarray:
+        """The prediction of leaves with these totals of rows, target and weight."""
+        return self._shrunk(totals[1]) / np.maximum(totals[2] + self.l2 * UNITS, 1)
+
+    def merit(self, totals: np.ndarray) -> np.ndarray:
+        """How much leaves with these totals lower the loss."""
+        return self._shrunk(totals[1]) ** 2 / np.maximum(totals[2] + self.l2 * UNITS, 1) / UNITS
+
+
+class Nodes(NamedTuple):
+    """Nodes of many trees. The children of node n are n + step[n] and the one after it; a leaf has step 0."""
+
+    feature: np.ndarray
+    cut: np.ndarray
+    step: np.ndarray
+    value: np.ndarray
+
+    def descend(self, bins: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The leaf that each row reaches from the node given for it."""
+        cells, starts, leaves, moving = bins.ravel(), rows * bins.shape[1], nodes.copy(), np.arange(len(nodes))
+        while len(moving):
+            for _ in range(2):
+                goes_right = cells.take(starts + self.feature.take(nodes)) > self.cut.take(nodes)
+                nodes = nodes + self.step.take(nodes) + goes_right
+            leaves[moving] = nodes
+            inner = np.flatnonzero(self.step.take(nodes) > 0)
+            moving, nodes, starts = moving.take(inner), nodes.take(inner), starts.take(inner)
+        return leaves
+
+    def summed_values(self, bins: np.ndarray, roots: np.ndarray) -> np.ndarray:
+        """For each row, the sum of its leaf values in the trees with these roots."""
+        total, rows = np.zeros(len(bins)), np.arange(len(bins))
+        at_once = max(1, _ENTRIES_AT_ONCE // max(len(bins), 1))
+        for start in range(0, len(roots), at_once):
+            some = roots[start : start + at_once]
+            leaves = self.descend(bins, np.tile(rows, len(some)), np.repeat(some, len(rows)))
+            for values in self.value.take(leaves).reshape(len(some), len(rows)):
+                total += values
+        return total
+
+
+@dataclass(frozen=True, eq=False)
+class Histogram:
+    """Totals of rows, target and weight: per watched leaf, and per occupied (open leaf, menu place, bin) ``key``."""
+
+    leaf_totals: np.ndarray
+    keys: np.ndarray
+    bin_totals: np.ndarray
+
+    def __add__(self, other: Histogram) -> Histogram:
+        keys = np.concatenate([self.keys, other.keys])
+        order = np.argsort(keys, kind="stable")
+        firsts = _run_starts(keys[order])
+        totals = np.add.reduceat(np.hstack([self.bin_totals, other.bin_totals]).take(order, axis=1), firsts, axis=1)
+        return Histogram(self.leaf_totals + other.leaf_totals, keys[order[firsts]], totals)
+
+
+class Splits(NamedTuple):
+    """The outcome of a pass: the totals of all watched leaves, and the best split of the open ones that have one."""
+
+    leaf_totals: np.ndarray
+    places: np.ndarray
+    feature: np.ndarray
+    cut: np.ndarray
+    gain: np.ndarray
+    left_totals: np.ndarray
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(values, prepend=-1) != 0)
+
+
+@dataclass(frozen=True, eq=False)
+class Frontier:
+    """What one model asks of a pass.
+
+    The ``watched`` leaves of its ``trees`` need totals. The first of them are open to a split, ordered by tree, and
+    ``menu_of`` names the row of ``menus`` that lists the features each may split on.
+    """
+
+    rules: Rules
+    nodes: Nodes
+    trees: np.ndarray
+    roots: np.ndarray
+    watched: np.ndarray
+    menus: np.ndarray
+    menu_of: np.ndarray
+
+    def measure(self, ids: np.ndarray, bins: np.ndarray, targets: np.ndarray, weights: np.ndarray) -> Histogram:
+        """The histogram of some binned rows."""
+        amounts = np.rint(targets * UNITS), np.ceil(weights * UNITS)
+        place_of = np.full(len(self.nodes.step), len(self.watched))
+        place_of[self.watched] = np.arange(len(self.watched))
+        leaf_totals, keys, bin_totals = 0, [], []
+        at_once = max(1, _ENTRIES_AT_ONCE // max(len(ids) * self.menus.shape[1], 1))
+        for start in range(0, len(self.trees), at_once):
+            draws = self.rules.row_draws(ids, self.trees[start : start + at_once])
+            trees, rows = np.nonzero(draws)
+            places = place_of.take(self.nodes.descend(bins, rows, self.roots.take(start + trees)))
+            drawn = [amount.take(rows) * draws[trees, rows] for amount in amounts]
+            leaf_totals += np.array([np.bincount(places, part, len(self.watched) + 1) for part in (None, *drawn)])
+            is_open = np.flatnonzero(places < len(self.menu_of))
+            found = self._count_bins(bins, rows[is_open], places[is_open], [amount[is_open] for amount in drawn])
+            keys.append(found[0])
+            bin_totals.append(found[1])
+        return Histogram(leaf_totals[:, :-1].astype(np.int64), np.concatenate(keys), np.hstack(bin_totals))
+
+    def _count_bins(self, bins, rows, places, amounts) -> tuple[np.ndarray, np.ndarray]:
+        width, first = self.menus.shape[1], places.min(initial=len(self.menu_of))
+        features = self.menus.take(self.menu_of.take(places), axis=0)
+        keys = ((places - first) * (width * BINS))[:, None] + np.arange(width) * BINS
+        keys += bins.ravel().take((rows * bins.shape[1])[:, None] + features)
+        counts = np.bincount(keys.ravel())
+        occupied = np.flatnonzero(counts > 0)
+        totals = np.empty((3, len(occupied)), np.int64)
+        totals[0] = counts.take(occupied)
+        for total, amount in zip(totals[1:], amounts):
+            total[:] = np.bincount(keys.ravel(), np.repeat(amount, width)).take(occupied)
+        return occupied + first * width * BINS, totals
+
+    def best_splits(self, histogram: Histogram) -> Splits:
+        """The allowed split with the highest gain for each open leaf; the first feature and bin on ties."""
+        rules, width = self.rules, self.menus.shape[1]
+        places = histogram.keys // (width * BINS)
+        # The bins of a feature add up to their leaf, so taking the leaf away restarts the running total.
+        restarts = _run_starts(histogram.keys // BINS)[1:]
+        left = histogram.bin_totals.copy()
+        left[:, restarts] -= histogram.leaf_totals[:, places[restarts - 1]]
+        np.cumsum(left, axis=1, out=left)
+        right = histogram.leaf_totals.take(places, axis=1) - left
+
+        gains = rules.merit(left) + rules.merit(right) - rules.merit(histogram.leaf_totals).take(places)
+        gains *= (
+            (np.minimum(left[0], right[0]) >= rules.min_leaf_rows)
+            & (np.minimum(left[2], right[2]) >= math.ceil(rules.min_leaf_weight * UNITS))
+            & (left[0] + right[0] >= rules.min_split_rows)
+        )
+        highest = np.full(len(self.menu_of), np.nextafter(max(rules.min_gain, 1e-9), np.inf))
+        np.maximum.at(highest, places, gains)
+        best = np.flatnonzero(gains == highest.take(places))
+        best = best[_run_starts(places[best])]
+        keys = histogram.keys[best]
+        features = self.menus[self.menu_of[places[best]], keys // BINS % width]
+        return Splits(histogram.leaf_totals, places[best], features, keys % BINS, gains[best], left[:, best])

@@ -17,7 +17,7 @@ from riskloom.operators.sampling import FOLDS, stratified_folds
 from riskloom.plans import history
 from riskloom.sources.literal import literal_table
 from riskloom.sources.schemas import KEY, LABEL
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import read_labelled, read_table
 from riskloom.sources.workspace import materialize
 
 # The risk scores bought from outside agencies, and the one that nearly every applicant has.
@@ -36,34 +36,30 @@ def _main_score(applications: DataFrame) -> DataFrame:
     return scored.where("score IS NOT NULL")
 
 
-def _labelled(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "application_train")
-
-
 def threshold_decisions(spark: SparkSession, folder: str) -> DataFrame:
     """The decision that each agency score gives at 0.5, whether it was right, and what it cost."""
-    decisions = thresholds.with_decisions(agency_scores(_labelled(spark, folder), [KEY]))
+    decisions = thresholds.with_decisions(agency_scores(read_labelled(spark, folder), [KEY]))
     return decisions.selectExpr("scorer", KEY, "score", f"label AS {LABEL}", "prediction", "outcome", "cost")
 
 
 def classification_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Each agency's confusion counts, cost, precision, recall, F-beta and accuracy at 0.5."""
-    return thresholds.classification_metrics(agency_scores(_labelled(spark, folder)), ["scorer"])
+    return thresholds.classification_metrics(agency_scores(read_labelled(spark, folder)), ["scorer"])
 
 
 def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     """Each agency's exact area under the ROC curve."""
-    return auc.roc_auc(agency_scores(_labelled(spark, folder)), ["scorer"])
+    return auc.roc_auc(agency_scores(read_labelled(spark, folder)), ["scorer"])
 
 
 def approx_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     """Each agency's AUC within certain bounds, found without shuffling the scores."""
-    return auc.approximate_roc_auc(agency_scores(_labelled(spark, folder)), ["scorer"])
+    return auc.approximate_roc_auc(agency_scores(read_labelled(spark, folder)), ["scorer"])
 
 
 def threshold_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Each agency's decision metrics at 100 thresholds from 0 to 1."""
-    return thresholds.threshold_curve(agency_scores(_labelled(spark, folder)), ["scorer"])
+    return thresholds.threshold_curve(agency_scores(read_labelled(spark, folder)), ["scorer"])
 
 
 def best_threshold(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,13 +69,13 @@ def best_threshold(spark: SparkSession, folder: str) -> DataFrame:
 
 def cross_validated_threshold(spark: SparkSession, folder: str) -> DataFrame:
     """What the main score's best threshold costs on each fold when the other four choose it."""
-    folded = stratified_folds(_labelled(spark, folder), KEY, LABEL)
+    folded = stratified_folds(read_labelled(spark, folder), KEY, LABEL)
     return thresholds.cross_validated_threshold(_main_score(folded), FOLDS)
 
 
 def best_candidate(spark: SparkSession, folder: str) -> DataFrame:
     """Each agency's AUC over five stratified folds, with the best mean marked."""
-    folded = stratified_folds(_labelled(spark, folder), KEY, LABEL)
+    folded = stratified_folds(read_labelled(spark, folder), KEY, LABEL)
     fold_aucs = auc.roc_auc(agency_scores(folded, ["fold"]), ["scorer", "fold"]).select("scorer", "auc")
     entrants = literal_table(spark, ((name, None) for name in AGENCY_SCORES), "scorer string, auc double")
     return auc.compare_candidates(fold_aucs.unionByName(entrants), "scorer")
@@ -87,7 +83,7 @@ def best_candidate(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """The main score's AUC and cost within every level of every category, to show where it fails."""
-    applications = _labelled(spark, folder)
+    applications = read_labelled(spark, folder)
     scored = _main_score(applications)
     segment = ["column_name", "category"]
     scores = categories(scored, text_columns(applications), ["score", "label"])
@@ -99,7 +95,7 @@ def segment_evaluation(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_auc_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """The loan and payment features, ranked by how well each alone tells bad loans from good, in either direction."""
-    joined = _labelled(spark, folder).selectExpr(KEY, f"{LABEL} AS label")
+    joined = read_labelled(spark, folder).selectExpr(KEY, f"{LABEL} AS label")
     for block in (
         history.pos_cash_features(read_table(spark, folder, "pos_cash_balance")),
         history.installment_features(read_table(spark, folder, "installments_payments")),

@@ -51,3 +51,8 @@ def read_tables(
 def read_applications(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The labelled applications under ``train`` and the new ones under ``test``."""
     return {dataset: read_table(spark, folder, name) for dataset, name in APPLICATION_TABLES.items()}
+
+
+def read_labelled(spark: SparkSession, folder: str) -> DataFrame:
+    """The applications whose outcome is known."""
+    return read_table(spark, folder, APPLICATION_TABLES["train"])

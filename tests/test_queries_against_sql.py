@@ -17,6 +17,10 @@ from riskloom.queries import (
     imputation_sql,
     quality,
     quality_sql,
+    sampling,
+    sampling_sql,
+    streams,
+    streams_sql,
 )
 from tests.support import assert_same_rows, run_sql
 
@@ -67,6 +71,12 @@ STATEMENTS = {
     evaluation.best_candidate: evaluation_sql.FOLD_AUC_SUMMARY,
     evaluation.segment_evaluation: evaluation_sql.METRICS_BY_SEGMENT,
     evaluation.feature_auc_ranking: evaluation_sql.FEATURES_BY_STRENGTH,
+    sampling.stratified_folds: sampling_sql.FOLDS,
+    sampling.balanced_class_weights: sampling_sql.CLASS_WEIGHTS,
+    sampling.minority_neighbours: sampling_sql.NEAREST_MINORITY_ROWS,
+    streams.stream_installment_features: streams_sql.LIVE_PAYMENT_FEATURES,
+    streams.stream_balance_rollup: streams_sql.REPORT_ROLLUP,
+    streams.stream_threshold_counts: evaluation_sql.COUNTS_BY_THRESHOLD,
 }
 
 
