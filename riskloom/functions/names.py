@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from itertools import count
 
 # Characters that become an underscore in a stored name, and characters that are left out of it.
@@ -49,3 +49,9 @@ def stored_names(raw_names: Iterable[str]) -> dict[str, str]:
             taken.add(shared + suffix)
             names[raw_name] = clean_name(raw_name) + suffix
     return names
+
+
+def stored_layout(leading: Collection[str], features: Collection[str]) -> dict[str, str]:
+    """Raw name to stored name in stored order: the leading columns, then the features by stored name."""
+    names = stored_names([*leading, *features])
+    return {raw_name: names[raw_name] for raw_name in (*leading, *sorted(features, key=names.get))}

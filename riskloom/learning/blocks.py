@@ -7,10 +7,11 @@ therefore scans the data once per step, and not once per step, fold and candidat
 
 from __future__ import annotations
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
+from functools import cache, reduce
 from operator import add
 from typing import Any
 
@@ -20,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
+from riskloom.sources.workspace import materialize
+
 # No task adds up more partial results than this; with more partitions they are merged in several stages.
 FAN_IN = 32
 
@@ -31,7 +34,14 @@ def _pack(blocks: Iterable[Any]) -> Iterator[pa.RecordBatch]:
     return (pa.record_batch({"block": [pickle.dumps(block)]}) for block in blocks)
 
 
+@cache
+def _exempt_modules_from_collection() -> None:
+    """A reused worker collects all garbage after every task, which would take longer than a short pass itself."""
+    gc.freeze()
+
+
 def _unpack(column: Iterable[pa.Scalar]) -> Iterator[Any]:
+    _exempt_modules_from_collection()
     return (pickle.loads(cell.as_buffer()) for cell in column)
 
 
@@ -47,7 +57,7 @@ class Blocks:
     """A DataFrame with one block per row. It is checkpointed, so a lost executor only has to reload its blocks."""
 
     def __init__(self, frame: DataFrame, partitions: int):
-        self._frame = frame.checkpoint().persist()
+        self._frame = materialize(frame).persist()
         self.partitions = partitions
 
     @classmethod

@@ -25,10 +25,10 @@ from riskloom.operators.sampling import balanced_weights
 log = logging.getLogger(__name__)
 
 CLASS_WEIGHTS = ("none", "balanced")
-MAX_PASSES = 200
+MAX_PASSES = 500
 
-# A fit has converged when the next step promises less than this share of the objective. That step is still taken.
-TOLERANCE = 1e-9
+# A fit is at its minimum when the next step promises less than this share of the objective.
+PRECISION = 1e-9
 
 # Keeps the step defined when columns are exact multiples of each other. It does not move the minimum.
 _DAMPING = 1e-12
@@ -60,6 +60,7 @@ class _Descent:
     subset: int
     loss_weights: np.ndarray
     fit_intercept: bool
+    least_gain: float
     point: np.ndarray
     step: np.ndarray
     objective: float = np.inf
@@ -89,7 +90,7 @@ def _advance(descents: Mapping[int, _Descent], number: int, totals: np.ndarray)
     tried, size = descent.point + descent.step, len(descent.point)
     penalised = np.append(np.ones(size - 1), 0)
     objective = totals[0] + penalised @ tried**2 / 2
-    if not objective <= descent.objective * (1 + TOLERANCE / 100):
+    if not objective <= descent.objective * (1 + PRECISION / 100):
         return replace(descent, step=descent.step / 2)
 
     gradient = totals[1 : size + 1] + penalised * tried
@@ -100,26 +101,55 @@ def _advance(descents: Mapping[int, _Descent], number: int, totals: np.ndarray)
     scale = np.sqrt(hessian.diagonal())[free]
     step = np.zeros(size)
     step[free] = -np.linalg.solve(hessian[free, free] / np.outer(scale, scale), gradient[free] / scale) / scale
-    converged = abs(gradient @ step) / 2 <= TOLERANCE * objective
-    return replace(descent, point=tried, step=step, objective=objective, converged=converged)
+    promised = abs(gradient @ step) / 2
+    if promised <= PRECISION * objective:
+        return replace(descent, point=tried + step, converged=True)
+    return replace(descent, point=tried, step=step, objective=objective, converged=promised <= descent.least_gain)
 
 
 class LogisticTrainer(Trainer):
-    """Settings: ``c`` (1), ``class_weight`` (``none`` or ``balanced``) and ``fit_intercept`` (true)."""
+    """Settings: ``c`` (1), ``class_weight`` (``none`` or ``balanced``), ``fit_intercept`` (true) and ``tolerance``.
+
+    A fit runs to its minimum, unless a step promises less than ``tolerance`` (0) of log loss per row.
+    """
 
     name = "logistic"
 
     def __init__(self, training: TrainingSet):
         super().__init__(training)
-        # The minimum is unique, so starting from an earlier solution saves passes without changing the result.
-        self._solutions: dict[tuple, np.ndarray] = {}
+        self._anchors: dict[tuple, np.ndarray] = {}
 
     @property
     def fits_per_pass(self) -> int:
         return max(1, _HESSIAN_CELLS_PER_PASS // (self.training.width + 1) ** 2)
 
+    def prepare(self, fits: Sequence[Fit]) -> None:
+        """Fits that differ only in ``c`` lie close together, so they all start from one solution with ``c`` = 1."""
+        starts = (self._start(fit.subset, **{**fit.settings, "c": 1.0}) for fit in fits)
+        missing = [*{_family(start): start for start in starts if _family(start) not in self._anchors}.values()]
+        for first in range(0, len(missing), self.fits_per_pass):
+            self._anchors |= {_family(end): end.point for end in self._descend(missing[first:][: self.fits_per_pass])}
+
     def fit(self, fits: Sequence[Fit]) -> list[LogisticModel]:
-        descents = {number: self._start(fit.subset, **fit.settings) for number, fit in enumerate(fits)}
+        ends = self._descend([self._start(fit.subset, **fit.settings) for fit in fits])
+        return [LogisticModel(end.point[:-1], float(end.point[-1])) for end in ends]
+
+    def _start(
+        self, subset: int, c: float = 1.0, class_weight: str = "none", fit_intercept: bool = True, tolerance: float = 0.0
+    ) -> _Descent:
+        if class_weight not in CLASS_WEIGHTS:
+            raise ValueError(f"Unknown class weight {class_weight!r}; choose from {', '.join(CLASS_WEIGHTS)}")
+        if c <= 0:
+            raise ValueError("The inverse penalty c must be positive")
+        self.training.require_both_classes(subset)
+        counts = self.training.class_counts[subset]
+        weights = balanced_weights(counts) if class_weight == "balanced" else {0: 1.0, 1: 1.0}
+        origin, least_gain = np.zeros(self.training.width + 1), tolerance * c * sum(counts.values())
+        start = _Descent(subset, c * np.array([weights[0], weights[1]]), fit_intercept, least_gain, origin, origin)
+        return replace(start, point=self._anchors.get(_family(start), origin))
+
+    def _descend(self, starts: Sequence[_Descent]) -> list[_Descent]:
+        descents = dict(enumerate(starts))
         for _ in range(MAX_PASSES):
             active = {number: descent for number, descent in descents.items() if not descent.converged}
             if not active:
@@ -127,21 +157,9 @@ class LogisticTrainer(Trainer):
             descents |= self.training.blocks.aggregate(partial(_measure, active), partial(_advance, active))
         else:
             log.warning("%d logistic fits did not converge in %d passes", len(active), MAX_PASSES)
-        solutions = [d.point + d.step if d.converged else d.point for d in descents.values()]
-        self._solutions |= {self._family(d): solution for d, solution in zip(descents.values(), solutions)}
-        return [LogisticModel(solution[:-1], float(solution[-1])) for solution in solutions]
+        return list(descents.values())
 
-    def _start(self, subset: int, c: float = 1.0, class_weight: str = "none", fit_intercept: bool = True) -> _Descent:
-        if class_weight not in CLASS_WEIGHTS:
-            raise ValueError(f"Unknown class weight {class_weight!r}; choose from {', '.join(CLASS_WEIGHTS)}")
-        if c <= 0:
-            raise ValueError("The inverse penalty c must be positive")
-        self.training.require_both_classes(subset)
-        weights = balanced_weights(self.training.class_counts[subset]) if class_weight == "balanced" else {0: 1, 1: 1}
-        origin = np.zeros(self.training.width + 1)
-        descent = _Descent(subset, c * np.array([weights[0], weights[1]], float), fit_intercept, origin, origin)
-        return replace(descent, point=self._solutions.get(self._family(descent), origin))
-
-    @staticmethod
-    def _family(descent: _Descent) -> tuple:
-        return descent.subset, descent.fit_intercept, descent.loss_weights[0] == descent.loss_weights[1]
+
+def _family(descent: _Descent) -> tuple:
+    """What a fit shares with those whose solution is nearly the same."""
+    return descent.subset, descent.fit_intercept, f"{descent.loss_weights[1] / descent.loss_weights[0]:.1f}"

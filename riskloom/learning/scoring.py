@@ -12,6 +12,7 @@ from riskloom.functions import scalar, sql
 from riskloom.learning.training import Model
 from riskloom.operators.auc import roc_auc
 from riskloom.operators.columns import require_columns
+from riskloom.operators.feature_matrix import FeatureMatrix
 from riskloom.operators.impute import learn_fills
 
 # The class that a model predicts, which is the more probable one.
@@ -36,7 +37,7 @@ class Preparation:
     def with_medians(cls, train: DataFrame, columns: Sequence[str], sentinels: Mapping[str, float]) -> Preparation:
         """Fill the gaps of each column with its median in ``train``, or with 0 if it is empty there."""
         unfilled = replace(cls.of_complete(train, columns), sentinels=sentinels)
-        fills = learn_fills(train, unfilled._values())
+        fills = learn_fills(FeatureMatrix.of(train, unfilled._values()))
         return replace(unfilled, fills={column: fill or 0.0 for column, fill in fills.items()})
 
     def _values(self) -> dict[str, str]:

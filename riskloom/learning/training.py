@@ -120,6 +120,9 @@ class Trainer:
         """How many fits may share passes before their measurements crowd a task's memory."""
         raise NotImplementedError
 
+    def prepare(self, fits: Sequence[Fit]) -> None:
+        """Do the work that these fits have in common, before they are trained in separate batches."""
+
     def fit(self, fits: Sequence[Fit]) -> list[Model]:
         """Train all fits in shared passes over the data."""
         raise NotImplementedError

@@ -8,7 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType, StringType
 
-from riskloom.functions import sql
+from riskloom.functions import scalar, sql
+
+VALUES = "_values"
 
 
 def text_columns(df: DataFrame, exclude: Collection[str] = ()) -> list[str]:
@@ -42,6 +44,11 @@ def booleans_to_integers(df: DataFrame) -> DataFrame:
     return with_expressions(df, casts) if casts else df
 
 
+def nan_to_null(df: DataFrame) -> DataFrame:
+    """Turn NaN into null in every double column."""
+    return with_expressions(df, {name: scalar.measure(sql.quoted(name)) for name, kind in df.dtypes if kind == "double"})
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of tables with the same columns."""
     return reduce(DataFrame.unionByName, frames)
@@ -53,21 +60,25 @@ def stack_tables(tables: Mapping[str, DataFrame], name_column: str) -> DataFrame
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), named)
 
 
-def cells(df: DataFrame, values: Iterable[str], keep: Sequence[str] = (), keep_missing: bool = False) -> DataFrame:
-    """One row per value: the ``keep`` columns, the 0-based ``slot`` of its expression and the ``value``.
+def exploded(packed: DataFrame, keep: Sequence[str] = (), keep_missing: bool = False) -> DataFrame:
+    """One row per element of the ``VALUES`` array: the ``keep`` columns, its 0-based ``slot`` and its ``value``.
 
     Whole-table statistics group these narrow rows by slot. Unlike one aggregate with hundreds of columns, that stays
     inside generated code and spreads the final merge over many tasks.
     """
-    packed = df.selectExpr(*keep, f"{sql.array(values)} AS _values")
     # The outer form keeps the optimizer from building the array a second time to test that it is not empty.
-    exploded = packed.selectExpr(*keep, "posexplode_outer(_values) AS (slot, value)")
-    return exploded if keep_missing else exploded.where("value IS NOT NULL")
+    rows = packed.selectExpr(*keep, f"posexplode_outer({VALUES}) AS (slot, value)")
+    return rows.where("slot IS NOT NULL" if keep_missing else "value IS NOT NULL")
+
+
+def cells(df: DataFrame, values: Iterable[str], keep: Sequence[str] = (), keep_missing: bool = False) -> DataFrame:
+    """``exploded`` for expressions of one type."""
+    return exploded(df.selectExpr(*keep, f"{sql.array(values)} AS {VALUES}"), keep, keep_missing)
 
 
 def slot_name(names: Iterable[str]) -> str:
     """The expression that turns a ``slot`` back into a name."""
-    return f"{sql.array(map(sql.text, names))}[slot]"
+    return f"CAST({sql.array(map(sql.text, names))}[slot] AS STRING)"
 
 
 def named_cells(

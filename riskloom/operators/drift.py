@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from riskloom.functions import scalar, sql
 from riskloom.operators.columns import cells, named_cells, stack_tables
 from riskloom.operators.encode import MISSING_LEVEL
 from riskloom.operators.ranking import range_cuts, with_running_totals
-from riskloom.operators.statistics import Values, median_of_counts
+from riskloom.operators.statistics import median_of_counts
 from riskloom.session import run_together
 from riskloom.sources.literal import literal_table
 
@@ -22,7 +22,7 @@ def _rows_by_side():
     return [F.expr(f"count_if(side = '{side}') AS {side}_rows") for side in SIDES]
 
 
-def numeric_drift(train: DataFrame, test: DataFrame, values: Values) -> DataFrame:
+def numeric_drift(train: DataFrame, test: DataFrame, values: Mapping[str, str]) -> DataFrame:
     """Per column, both tables' missing share, mean and median, and the largest gap between their distributions.
 
     ``max_cdf_gap`` is the exact two-sample Kolmogorov-Smirnov statistic. Values that are not finite count as missing.

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskloom.functions import sql
-from riskloom.functions.names import working_name
-from riskloom.operators.columns import named_cells, stack_tables, text_columns, with_expressions
-from riskloom.operators.feature_table import FeatureTable, feature_column
+from riskloom.operators.columns import cells, named_cells, stack_tables, text_columns, with_expressions
+from riskloom.operators.feature_matrix import FeatureMatrix
+from riskloom.operators.feature_table import FeatureTable
 from riskloom.operators.ranking import with_position
 from riskloom.operators.rows import has_level
 
@@ -27,7 +27,7 @@ UNKNOWN_CODE = -1
 MAX_LEVELS = 10_000
 
 # The states of a 0/1 feature that has gaps, by the suffix of their indicator.
-FLAG_STATES = {"False": "0", "True": "1", MISSING_LEVEL: "NULL"}
+FLAG_STATES = {"False": 0, "True": 1, MISSING_LEVEL: None}
 
 
 def _collect_levels(levels: DataFrame) -> list[Row]:
@@ -80,8 +80,7 @@ def indicators(levels: Levels, missing_level: str | None = None) -> dict[str, st
 
 def one_hot(table: FeatureTable, levels: Levels, missing_indicator: bool = False) -> FeatureTable:
     """Replace category columns by one 0/1 feature per level, and optionally one more for missing values."""
-    conditions = indicators(levels, MISSING_LEVEL if missing_indicator else None)
-    return table.derive({name: f"CAST({test} AS TINYINT)" for name, test in conditions.items()}, drop=levels)
+    return table.with_indicators(indicators(levels, MISSING_LEVEL if missing_indicator else None), drop=levels)
 
 
 def learn_codes(df: DataFrame, columns: Sequence[str], order: str) -> Levels:
@@ -102,24 +101,21 @@ def factorize(df: DataFrame, codes: Levels) -> DataFrame:
     )
 
 
-def learn_flag_states(table: FeatureTable, flags: Sequence[str]) -> Levels:
+def learn_flag_states(matrix: FeatureMatrix, flags: Sequence[str]) -> Levels:
     """The states that occur in each 0/1 feature that has gaps. Features without gaps are left out."""
     if not flags:
         return {}
-    states = {
-        flag: f"CASE {feature_column(flag)} WHEN 0 THEN 'False' WHEN 1 THEN 'True' ELSE '{MISSING_LEVEL}' END"
-        for flag in flags
-    }
-    seen = set(map(tuple, named_cells(table.frame, states, "flag").distinct().collect()))
-    gapped = [flag for flag in flags if (flag, MISSING_LEVEL) in seen]
-    return {flag: [state for state in FLAG_STATES if (flag, state) in seen] for flag in gapped}
+    values = cells(matrix.frame, (f"CAST({matrix.values[flag]} = 1 AS INT)" for flag in flags), keep_missing=True)
+    seen = {(flags[slot], value) for slot, value in values.distinct().collect()}
+    gapped = [flag for flag in flags if (flag, None) in seen]
+    return {flag: [state for state, value in FLAG_STATES.items() if (flag, value) in seen] for flag in gapped}
 
 
-def expand_flags(table: FeatureTable, states: Levels) -> FeatureTable:
+def expand_flags(matrix: FeatureMatrix, states: Levels) -> FeatureMatrix:
     """Replace 0/1 features by one indicator per state, so that "no history" is not imputed as a yes or a no."""
-    features = {
-        f"{flag}_{state}": f"CAST({feature_column(flag)} <=> {FLAG_STATES[state]} AS TINYINT)"
+    conditions = {
+        f"{flag}_{state}": f"{matrix.values[flag]} <=> {sql.number(FLAG_STATES[state])}"
         for flag, seen in states.items()
         for state in seen
     }
-    return table.derive(features, drop={working_name(flag) for flag in states}) if states else table
+    return matrix.with_indicators(conditions, drop=states) if states else matrix

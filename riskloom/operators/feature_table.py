@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Collection, Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from riskloom.functions import sql
-from riskloom.functions.names import stored_names, working_name
-from riskloom.operators.columns import named_cells, with_expressions
+from riskloom.functions.names import working_name
+from riskloom.operators.columns import with_expressions
+from riskloom.operators.feature_matrix import FeatureMatrix
 
 
 def feature_column(raw_name: str) -> str:
@@ -18,51 +19,44 @@ def feature_column(raw_name: str) -> str:
     return sql.quoted(working_name(raw_name))
 
 
-def stored_layout(leading: Collection[str], features: Collection[str]) -> dict[str, str]:
-    """Raw name to stored name in stored order: the leading columns, then the features by stored name."""
-    names = stored_names([*leading, *features])
-    return {raw_name: names[raw_name] for raw_name in (*leading, *sorted(features, key=names.get))}
-
-
 @dataclass(frozen=True)
 class FeatureTable:
-    """Numeric features under their working names, beside other columns such as the key and the label."""
+    """One column per numeric feature, under its working name, beside other columns such as the key and the label."""
 
     frame: DataFrame
     features: tuple[str, ...] = ()
+    indicators: frozenset[str] = frozenset()
 
     def __post_init__(self):
         if repeated := [name for name, times in Counter(self.features).items() if times > 1]:
             raise ValueError(f"More than one feature is named {', '.join(repeated)}")
 
-    @property
-    def values(self) -> dict[str, str]:
-        """Each feature's raw name and the expression that reads it."""
-        return {name: feature_column(name) for name in self.features}
-
     def derive(self, features: Mapping[str, str], drop: Collection[str] = ()) -> FeatureTable:
-        """Add features, given as raw name and expression, and drop the columns that they replace."""
+        """Add features, given as raw name and expression, and drop the source columns that they replace."""
         frame = with_expressions(self.frame, {working_name(name): value for name, value in features.items()}, drop)
-        return FeatureTable(frame, (*(name for name in self.features if working_name(name) not in drop), *features))
+        return replace(self, frame=frame, features=(*self.features, *features))
 
-    def where(self, condition: str) -> FeatureTable:
-        """The rows that meet a condition."""
-        return FeatureTable(self.frame.where(condition), self.features)
+    def with_indicators(self, conditions: Mapping[str, str], drop: Collection[str] = ()) -> FeatureTable:
+        """Like ``derive``, for the 0/1 indicators of conditions that are never null."""
+        table = self.derive({name: f"CAST({condition} AS TINYINT)" for name, condition in conditions.items()}, drop)
+        return replace(table, indicators=self.indicators.union(conditions))
 
     def select(self, others: Iterable[str], features: Iterable[str]) -> FeatureTable:
         """The given other columns and features, in that order."""
         features = tuple(features)
-        return FeatureTable(self.frame.selectExpr(*others, *map(feature_column, features)), features)
+        return replace(self, frame=self.frame.selectExpr(*others, *map(feature_column, features)), features=features)
+
+    def packed(self, *keep: str) -> FeatureMatrix:
+        """The features as a matrix, beside the ``keep`` columns."""
+        matrix = FeatureMatrix.of(self.frame, {name: feature_column(name) for name in self.features}, keep)
+        return replace(matrix, indicators=self.indicators)
 
     def long(self, key: str, keep_missing: bool = False) -> DataFrame:
         """One row per key and feature, with its raw name in ``feature`` and its ``value``."""
-        if not self.features:
-            return self.frame.selectExpr(key, "'' AS feature", "0D AS value").limit(0)
-        doubles = {name: f"CAST({value} AS DOUBLE)" for name, value in self.values.items()}
-        return named_cells(self.frame, doubles, "feature", [key], keep_missing)
+        return self.packed(key).long(key, keep_missing)
 
 
-def common_features(*tables: FeatureTable) -> list[str]:
+def common_features(*tables: FeatureTable | FeatureMatrix) -> list[str]:
     """The features that all tables have, in the order of the first."""
     shared = set.intersection(*(set(table.features) for table in tables))
     return [name for name in tables[0].features if name in shared]

@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions import scalar, sql
 from riskloom.operators.columns import with_expressions
-from riskloom.operators.statistics import STATISTICS, Values, plain_values
+from riskloom.operators.feature_matrix import FeatureMatrix
+from riskloom.operators.statistics import STATISTICS
 
 Fills = Mapping[str, float | None]
 
 
-def learn_fills(train: DataFrame, values: Values, method: str = "median") -> dict[str, float | None]:
-    """Each column's ``mean``, ``median`` or ``mode`` over its finite values; None if it has no such value."""
+def learn_fills(train: FeatureMatrix, method: str = "median") -> dict[str, float | None]:
+    """Each feature's ``mean``, ``median`` or ``mode`` over its finite values; None if it has no such value."""
     if method not in STATISTICS:
         raise ValueError(f"Unknown fill method {method!r}; choose from {', '.join(STATISTICS)}")
-    return {name: statistic.value for name, statistic in STATISTICS[method](train, values).items()}
+    return {name: statistic.value for name, statistic in STATISTICS[method](train).items()}
 
 
 def fill_gaps(df: DataFrame, fills: Fills) -> DataFrame:
@@ -46,7 +47,7 @@ def impute(
     """
     tables = [train, *others]
     if infinite is not None:
-        replacements = learn_fills(train, plain_values(columns), infinite)
+        replacements = learn_fills(FeatureMatrix.of(train, columns), infinite)
         tables = [replace_infinities(table, replacements) for table in tables]
-    fills = learn_fills(train, plain_values(columns), missing)
+    fills = learn_fills(FeatureMatrix.of(train, columns), missing)
     return [fill_gaps(table, fills) for table in tables]

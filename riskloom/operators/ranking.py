@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions import sql
+from riskloom.session import shuffle_partitions
 
 RANGE = "_range"
 RANGES_PER_PARTITION = 4
@@ -28,7 +29,7 @@ def _sort_number(df: DataFrame, column: str) -> str:
 
 def range_cuts(df: DataFrame, column: str) -> list[float]:
     """Values that cut a column into a few ranges of similar size per shuffle partition."""
-    ranges = RANGES_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = RANGES_PER_PARTITION * shuffle_partitions(df.sparkSession)
     numbers = df.selectExpr(f"{_sort_number(df, column)} AS number")
     return numbers.approxQuantile("number", [n / ranges for n in range(1, ranges)], 0.25 / ranges)
 

@@ -39,7 +39,7 @@ def _per_class(label: str, results: Mapping[int, str], otherwise: str) -> str:
 
 def _order_within_classes(df: DataFrame, label: str, value: str) -> OrderStatistics:
     cells = df.selectExpr(f"{_checked(label)} AS slot", f"CAST({value} AS BIGINT) AS value")
-    return OrderStatistics(lambda slots: cells)
+    return OrderStatistics(cells)
 
 
 def class_counts(df: DataFrame, label: str) -> dict[int, int]:
@@ -114,7 +114,7 @@ def undersample_conditions(
     lottery = lottery_number(key, seed)
     slots = (f"CASE WHEN {pool} THEN {n * MAX_CLASSES} + {_checked(label)} END" for n, pool in enumerate(pools))
     cells = df.selectExpr(f"explode({sql.array(slots)}) AS slot", f"{lottery} AS value").where("slot IS NOT NULL")
-    order = OrderStatistics(lambda slots: cells)
+    order = OrderStatistics(cells)
     members = [[slot for slot in order.counts if slot // MAX_CLASSES == n] for n in range(len(pools))]
     ranks = {slot: min(map(order.counts.get, pool)) - 1 for pool in members for slot in pool}
     last = order.values_at(ranks.items())

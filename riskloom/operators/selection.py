@@ -9,7 +9,7 @@ for a trillion.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -20,9 +20,8 @@ from riskloom.sources.literal import literal_table
 SUBDIVISIONS = 4096
 COUNT_BY_VALUE_ROWS = 100_000
 
-# Four steps per power of two between 2^-64 and 2^64, on both sides of zero: at most 1,027 brackets per slot.
-_MAGNITUDE = """
-    if(value = 0, 0, CAST(sign(value) * least(greatest(4 * log2(abs(CAST(value AS DOUBLE))) + 257, 1), 513) AS INT))"""
+# Six steps per power of e from about 1e-19 to 1e19, on both sides of zero: at most 1,061 brackets per slot.
+_MAGNITUDE = "if(value = 0, 0, CAST(sign(value) * least(greatest(6 * ln(abs(double(value))) + 265, 1), 530) AS INT))"
 
 
 class Bracket(NamedTuple):
@@ -35,17 +34,13 @@ class Bracket(NamedTuple):
 
 
 class OrderStatistics:
-    """Finds values by rank in each slot of a table of ``slot`` (int) and finite ``value`` (double or bigint).
+    """Finds values by rank in each slot of a table of ``slot`` (int) and finite ``value`` (double or bigint)."""
 
-    ``cells_of`` returns that table, with at least the given slots or with all for None. It is asked again for each
-    pass, so that a wide source can skip the columns that are already settled.
-    """
-
-    def __init__(self, cells_of: Callable[[Sequence[int] | None], DataFrame]):
-        self._cells_of = cells_of
+    def __init__(self, cells: DataFrame):
+        self._cells = cells
         self._brackets: dict[int, list[Bracket]] = defaultdict(list)
         self.counts: dict[int, int] = {}
-        coarse = cells_of(None).groupBy("slot", F.expr(_MAGNITUDE)).agg(*_extent())
+        coarse = cells.groupBy("slot", F.expr(_MAGNITUDE)).agg(*_extent())
         for slot, low, high, rows in sorted(coarse.select("slot", "low", "high", "rows").collect()):
             below = self.counts.get(slot, 0)
             self._brackets[slot].append(Bracket(low, high, rows, below))
@@ -70,7 +65,7 @@ class OrderStatistics:
         return Bracket(ends[rank], ends[rank], 1, rank) if rank in ends else bracket
 
     def _narrow(self, brackets: Mapping[tuple[int, int], Bracket]) -> dict[tuple[int, int], Bracket]:
-        cells = self._cells_of(sorted({slot for slot, _ in brackets}))
+        cells = self._cells
         kind = dict(cells.dtypes)["value"]
         # One row per wanted rank, however large the data.
         wanted = literal_table(

@@ -1,6 +1,6 @@
-"""Whole-table statistics of many columns in shared passes. Null, NaN and infinite values are skipped.
+"""Whole-table statistics of all features of a matrix in shared passes.
 
-Columns are given as a mapping of name to expression. Only one row per column is ever collected.
+Null, NaN and infinite values are skipped. What is collected grows with the features, never with the rows.
 """
 
 from __future__ import annotations
@@ -11,72 +11,51 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions import scalar, sql
-from riskloom.operators.columns import cells, slot_name, stack_tables
+from riskloom.operators.columns import slot_name, stack_tables
+from riskloom.operators.feature_matrix import FeatureMatrix
 from riskloom.operators.ranking import with_running_totals
 from riskloom.operators.selection import OrderStatistics
 from riskloom.sources.literal import literal_table
 from riskloom.sources.workspace import materialize
 
-Values = Mapping[str, str]
-
 
 class Statistic(NamedTuple):
     """A statistic and the number of values behind it. It is None when there are no values."""
 
     value: float | None = None
-    count: int = 0
-
-
-def plain_values(columns: Iterable[str]) -> dict[str, str]:
-    """Columns as they are, under their own names."""
-    return {column: sql.quoted(column) for column in columns}
-
+    rows: int = 0
 
-def _finite_cells(df: DataFrame, expressions: Iterable[str]) -> DataFrame:
-    return cells(df, (f"CAST({value} AS DOUBLE)" for value in expressions)).where(f"abs(value) < {scalar.INFINITY}")
 
+def _by_name(matrix: FeatureMatrix, results: Iterable[Sequence]) -> dict[str, Statistic]:
+    found = {slot: Statistic(value, rows) for slot, value, rows in results}
+    return {name: found.get(slot, Statistic()) for slot, name in enumerate(matrix.features)}
 
-def _by_name(values: Values, results: Iterable[Sequence]) -> dict[str, Statistic]:
-    found = {slot: Statistic(value, count) for slot, value, count in results}
-    return {name: found.get(slot, Statistic()) for slot, name in enumerate(values)}
 
+def finite_counts(matrix: FeatureMatrix) -> dict[str, int]:
+    """The number of finite values of each feature."""
+    counts = dict(matrix.finite_cells().groupBy("slot").count().collect())
+    return {name: counts.get(slot, 0) for slot, name in enumerate(matrix.features)}
 
-def finite_counts(df: DataFrame, values: Values) -> dict[str, int]:
-    """The number of finite values of each column."""
-    counts = dict(_finite_cells(df, values.values()).groupBy("slot").count().collect())
-    return {name: counts.get(slot, 0) for slot, name in enumerate(values)}
 
+def means(matrix: FeatureMatrix) -> dict[str, Statistic]:
+    """The mean of each feature."""
+    return _by_name(matrix, matrix.finite_cells().groupBy("slot").agg(F.avg("value"), F.count("*")).collect())
 
-def means(df: DataFrame, values: Values) -> dict[str, Statistic]:
-    """The mean of each column."""
-    by_slot = _finite_cells(df, values.values()).groupBy("slot")
-    return _by_name(values, by_slot.agg(F.avg("value"), F.count("*")).collect())
 
-
-def modes(df: DataFrame, values: Values) -> dict[str, Statistic]:
-    """The most frequent value of each column, the smallest on ties."""
-    counts = _finite_cells(df, values.values()).groupBy("slot", "value").agg(F.count("*").alias("times"))
-    # Few frequencies are distinct, so this hash aggregate leaves little for the sort-based one that follows.
+def modes(matrix: FeatureMatrix) -> dict[str, Statistic]:
+    """The most frequent value of each feature, the smallest on ties."""
+    counts = matrix.finite_cells().groupBy("slot", "value").agg(F.count("*").alias("times"))
     by_frequency = counts.groupBy("slot", "times").agg(F.min("value").alias("value"), F.sum("times").alias("rows"))
-    return _by_name(values, by_frequency.groupBy("slot").agg(F.max_by("value", "times"), F.sum("rows")).collect())
-
+    return _by_name(matrix, by_frequency.groupBy("slot").agg(F.max_by("value", "times"), F.sum("rows")).collect())
 
-def medians(df: DataFrame, values: Values) -> dict[str, Statistic]:
-    """The exact median of each column: the middle value, or the mean of the middle two."""
-    expressions = list(values.values())
 
-    def cells_of(slots: Sequence[int] | None) -> DataFrame:
-        if slots is None:
-            return _finite_cells(df, expressions)
-        chosen = _finite_cells(df, (expressions[slot] for slot in slots))
-        return chosen.selectExpr(f"{sql.array(map(str, slots))}[slot] AS slot", "value")
-
-    order = OrderStatistics(cells_of)
-    middles = {slot: ((count - 1) // 2, count // 2) for slot, count in order.counts.items()}
+def medians(matrix: FeatureMatrix) -> dict[str, Statistic]:
+    """The exact median of each feature: the middle value, or the mean of the middle two."""
+    order = OrderStatistics(matrix.finite_cells())
+    middles = {slot: ((rows - 1) // 2, rows // 2) for slot, rows in order.counts.items()}
     found = order.values_at((slot, rank) for slot, ranks in middles.items() for rank in ranks)
     results = {slot: _halfway(found[slot, low], found[slot, high]) for slot, (low, high) in middles.items()}
-    return _by_name(values, ((slot, median, order.counts[slot]) for slot, median in results.items()))
+    return _by_name(matrix, ((slot, median, order.counts[slot]) for slot, median in results.items()))
 
 
 def _halfway(low: float, high: float) -> float:
@@ -94,14 +73,14 @@ def median_of_counts(rows: str) -> str:
     return f"{lower} / 2 + {upper} / 2"
 
 
-def summary_statistics(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The count, mean, median and mode of every column of numeric tables.
+def summary_statistics(matrices: Mapping[str, FeatureMatrix]) -> DataFrame:
+    """The count, mean, median and mode of every feature of several tables.
 
     The mode needs the frequency of every value, so the other statistics are read from those frequencies too.
     """
     column = ["table_name", "slot"]
-    values = stack_tables({name: _finite_cells(df, map(sql.quoted, df.columns)) for name, df in tables.items()}, "table_name")
-    counts = materialize(values.groupBy(*column, "value").agg(F.count("*").alias("rows")), "value-counts")
+    values = stack_tables({name: matrix.finite_cells() for name, matrix in matrices.items()}, "table_name")
+    counts = materialize(values.groupBy(*column, "value").agg(F.count("*").alias("rows")))
     summary = (
         with_running_totals(counts, "value", ["rows"], column)
         .groupBy(*column)
@@ -114,20 +93,18 @@ def summary_statistics(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
     names = literal_table(
         counts.sparkSession,
-        ((name, *slot) for name, df in tables.items() for slot in enumerate(df.columns)),
+        ((name, *slot) for name, matrix in matrices.items() for slot in enumerate(matrix.features)),
         "table_name string, slot int, column_name string",
     )
-    return names.join(summary, column, "left").selectExpr(
-        "table_name", "column_name", "coalesce(value_count, 0) AS value_count", "mean_value", "median_value", "mode_value"
-    )
+    return names.join(summary, column, "left").fillna(0, ["value_count"]).drop("slot")
 
 
-def approximate_medians(df: DataFrame, values: Values, name_column: str, rank_error: float = 0.0005) -> DataFrame:
-    """In one pass, each non-empty column's exact ``value_count`` and a value within ``rank_error`` of the middle."""
+def approximate_medians(matrix: FeatureMatrix, rank_error: float = 0.0005) -> DataFrame:
+    """In one pass, each non-empty feature's exact ``value_count`` and a value within ``rank_error`` of the middle."""
     estimate = F.percentile_approx("value", 0.5, int(1 / rank_error))
     return (
-        _finite_cells(df, values.values())
+        matrix.finite_cells()
         .groupBy("slot")
         .agg(F.count("*").alias("value_count"), estimate.alias("median_estimate"))
-        .selectExpr(f"{slot_name(values)} AS {name_column}", "value_count", "median_estimate")
+        .selectExpr(f"{slot_name(matrix.features)} AS feature", "value_count", "median_estimate")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.operators.columns import numeric_columns
 from riskloom.operators.encode import factorize, learn_levels, one_hot
+from riskloom.operators.feature_matrix import FeatureMatrix
 from riskloom.operators.feature_table import FeatureTable, common_features
 from riskloom.operators.statistics import finite_counts
 from riskloom.plans.applications import FLAGS, categories_to_encode, eligible, learn_flag_codes, measure
@@ -34,7 +35,8 @@ def align_applications(train: DataFrame, test: DataFrame) -> Alignment:
     numbers = {side: {name: measure(name) for name in numeric_columns(df, [KEY])} for side, df in tables.items()}
 
     def empty_columns(side: str) -> set[str]:
-        return {name.upper() for name, count in finite_counts(eligible(tables[side]), numbers[side]).items() if not count}
+        counts = finite_counts(FeatureMatrix.of(eligible(tables[side]), numbers[side]))
+        return {name.upper() for name, count in counts.items() if not count}
 
     levels, codes, empty_in_train, empty_in_test = run_together(
         train.sparkSession,

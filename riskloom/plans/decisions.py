@@ -49,9 +49,9 @@ def train_and_decide(tables: Tables, output: str, learner: str = "logistic", **s
     preparation = Preparation.of_complete(features, [column for column in features.columns if column not in LEADING])
 
     (is_sampled,) = undersample_conditions(datasets[DRIFT_TRAIN].matrix.frame, KEY, LABEL)
-    sample = materialize(preparation.examples(features.join(labels.where(is_sampled), KEY), KEY, LABEL), "examples")
+    sample = materialize(preparation.examples(features.join(labels.where(is_sampled), KEY), KEY, LABEL))
     scorer = Scorer(preparation, fit_model(sample, learner, **settings))
-    labelled = materialize(labels.join(scorer.score(features).select(KEY, "score"), KEY), "scores")
+    labelled = materialize(labels.join(scorer.score(features).select(KEY, "score"), KEY))
     threshold = best_threshold(threshold_curve(labelled.withColumnRenamed(LABEL, "label"))).first().threshold
 
     recipe = datasets[DRIFT_TRAIN].recipe.to_record()
@@ -64,7 +64,7 @@ def decide(applications: DataFrame, history: Tables, output: str, version: int |
     """Decide on further applications with a model that ``train_and_decide`` registered. Nothing is learned again."""
     saved = model_registry(applications.sparkSession, output).load(MODEL_NAME, version)
     recipe = Recipe.from_record(saved.notes["recipe"])
-    features = materialize(recipe.apply(matrix_like_training(applications, history, recipe.encoding)), "features")
+    features = materialize(recipe.apply(matrix_like_training(applications, history, recipe.encoding)))
     return _store_decisions(saved.scorer.score(features), saved.notes["threshold"], output)
 
 

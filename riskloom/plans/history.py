@@ -6,11 +6,12 @@ pass. Every block takes the ``levels`` of the categories that it should cover; w
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions import scalar, sql
+from riskloom.functions import scalar
 from riskloom.operators.aggregate import (
     FIVE_STATISTICS,
     Spec,
@@ -22,7 +23,7 @@ from riskloom.operators.aggregate import (
     statistics,
     summarise,
 )
-from riskloom.operators.columns import booleans_to_integers, text_columns, with_expressions
+from riskloom.operators.columns import booleans_to_integers, with_expressions
 from riskloom.operators.encode import MISSING_LEVEL, Levels, indicators
 from riskloom.operators.feature_table import FeatureTable
 from riskloom.operators.joins import attach_summary
@@ -156,19 +157,17 @@ def installment_features(payments: DataFrame, levels: Levels | None = None) -> F
     return summarise(as_measures(with_payment_measures(payments), INSTALLMENT_SPEC), KEY, features)
 
 
-def with_upper_case_levels(cards: DataFrame) -> DataFrame:
-    """Card categories are compared without regard to case, so their levels are learned and matched in upper case."""
-    return with_expressions(cards, {column: f"upper({sql.quoted(column)})" for column in text_columns(cards)})
-
-
 def card_status_statistics(levels: Levels, names: tuple[str, ...] = FIVE_STATISTICS) -> dict[str, str]:
-    """Statistics of every card category indicator."""
-    return indicator_statistics("CC", indicators(levels, MISSING_LEVEL.upper()), names)
+    """Statistics of every card category indicator. Their names are in upper case, so case does not tell levels apart."""
+    spellings = defaultdict(list)
+    for name, condition in indicators(levels, MISSING_LEVEL).items():
+        spellings[name.upper()].append(condition)
+    return indicator_statistics("CC", {name: " OR ".join(any_of) for name, any_of in spellings.items()}, names)
 
 
 def credit_card_features(cards: DataFrame, levels: Levels | None = None) -> FeatureTable:
     """Five statistics of every column that the monthly card balances have, apart from the ids."""
-    cards = with_upper_case_levels(booleans_to_integers(cards))
+    cards = booleans_to_integers(cards)
     spec = spec_for_all_columns(cards, exclude=(KEY, LOAN_KEY))
     features = statistics("CC", spec) | card_status_statistics(levels or {}) | row_count("CC")
     return summarise(as_measures(cards, spec), KEY, features)

@@ -20,7 +20,7 @@ def ingest_lines(lines: DataFrame, output: str) -> DataFrame:
     ``lines`` has ``file_name``, ``line_no`` and ``line_text``. Each line is parsed once.
     """
     spark = lines.sparkSession
-    parsed = materialize(parse_records(lines, APPLICATION_FILE_FIELDS, KEY), "parsed-lines")
+    parsed = materialize(parse_records(lines, APPLICATION_FILE_FIELDS, KEY))
     accepted = parsed.where("problem IS NULL").select(*APPLICATION_FILE_FIELDS)
     rejected = parsed.where("problem IS NOT NULL").select("file_name", "line_no", "problem", "line_text")
     run_together(

@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions import sql
 from riskloom.operators.columns import stack_tables
 from riskloom.operators.encode import Levels, expand_flags, learn_flag_states, learn_levels, one_hot
-from riskloom.operators.feature_table import FeatureTable, common_features
-from riskloom.operators.joins import attach_summary, require_unique_key
+from riskloom.operators.feature_matrix import FeatureMatrix
+from riskloom.operators.feature_table import FeatureTable
+from riskloom.operators.joins import require_unique_key
 from riskloom.plans import history
-from riskloom.plans.applications import application_features, categories_to_encode, learn_flag_codes
+from riskloom.plans.applications import ROW_INDEX, application_features, categories_to_encode, learn_flag_codes
 from riskloom.session import map_together, run_together
-from riskloom.sources.schemas import APPLICATION_TABLES, HISTORY_TABLES, KEY
+from riskloom.sources.schemas import APPLICATION_TABLES, HISTORY_TABLES, KEY, LABEL
 from riskloom.sources.workspace import materialize
 
 Tables = Mapping[str, DataFrame]
@@ -43,7 +43,6 @@ def _applications(tables: Tables) -> Tables:
 def learn_encoding(tables: Tables) -> Encoding:
     """Learn the levels of all categories and the flag codes, and fail if an application table repeats a key."""
     sources = {name: tables[name] for name in HISTORY_TABLES}
-    sources["credit_card_balance"] = history.with_upper_case_levels(sources["credit_card_balance"])
     sources |= {name: categories_to_encode(table) for name, table in _applications(tables).items()}
     levels, codes, *_ = run_together(
         tables[LABELLED].sparkSession,
@@ -65,44 +64,51 @@ def history_blocks(tables: Tables, levels: Mapping[str, Levels]) -> list[Feature
     ]
 
 
-def _with_history(tables: Tables, encoding: Encoding) -> FeatureTable:
-    """The applicants of all application tables with their history, so that each history table is aggregated once.
+def _spine(applications: DataFrame, codes: Levels, levels: Levels) -> FeatureMatrix:
+    identifiers = [KEY, ROW_INDEX, LABEL] if LABEL in applications.columns else [KEY, ROW_INDEX]
+    return one_hot(application_features(applications, codes), levels).packed(*identifiers)
 
-    The blocks come out of their aggregation unique and partitioned by key, so the joins need no check and shuffle only
-    the applications. Their categories stay text until after the joins, which keeps that shuffle narrow.
+
+def _with_history(spine: FeatureMatrix, blocks: Iterable[FeatureTable]) -> FeatureMatrix:
+    """The blocks leave their aggregation unique and partitioned by key, so the joins need no check and no shuffle.
+
+    The number of partitions is fixed, because rows that are small in the shuffle are costly in every later step.
     """
-    spines = {name: application_features(table, encoding.codes) for name, table in _applications(tables).items()}
-    joined = stack_tables({name: spine.frame for name, spine in spines.items()}, _ORIGIN)
-    features = common_features(*spines.values())
-    for block in history_blocks(tables, encoding.levels):
-        joined = attach_summary(joined, block.frame, KEY)
-        features += block.features
-    return FeatureTable(joined, tuple(features))
+    spread = replace(spine, frame=spine.frame.repartition(shuffle_partitions(spine.frame.sparkSession), KEY))
+    return reduce(lambda matrix, block: matrix.attach(block.packed(KEY), KEY), blocks, spread)
 
 
-def feature_matrices(tables: Tables) -> tuple[dict[str, FeatureTable], Encoding]:
+def feature_matrices(tables: Tables) -> tuple[dict[str, FeatureMatrix], Encoding]:
     """The matrix of the labelled applications, and of the unlabelled ones if they are among the tables.
 
     Each matrix has the indicators of its own levels, but both share the flag codes of the labelled table. The
     minimum and maximum of a card indicator are yes/no flags; if some applicant has no card, each is expanded into
     indicators for no, yes and unknown.
     """
+    spark, names = tables[LABELLED].sparkSession, list(_applications(tables))
     encoding = learn_encoding(tables)
-    joined = _with_history(tables, encoding)
-    joined = FeatureTable(materialize(joined.frame, "matrix"), joined.features)
-    parts = {name: joined.where(f"{_ORIGIN} = {sql.text(name)}") for name in _applications(tables)}
+    blocks, *spines = run_together(
+        spark,
+        lambda: history_blocks(tables, encoding.levels),
+        *(partial(_spine, tables[name], encoding.codes, encoding.levels[name]) for name in names),
+    )
+    # Both kinds of applicant go through the joins together, so that each history table is aggregated once.
+    everyone = stack_tables({name: spine.frame for name, spine in zip(names, spines)}, _ORIGIN)
+    joined = _with_history(FeatureMatrix(everyone, features=()), blocks)
+    rows = materialize(joined.frame)
+    matrices = {
+        name: FeatureMatrix(rows.where(rows[_ORIGIN] == name), spine.features + joined.features, spine.indicators)
+        for name, spine in zip(names, spines)
+    }
     card_flags = list(history.card_status_statistics(encoding.levels["credit_card_balance"], ("min", "max")))
-    states = map_together(joined.frame.sparkSession, lambda part: learn_flag_states(part, card_flags), parts.values())
-    encoding = replace(encoding, card_flag_states=dict(zip(parts, states)))
-    return {name: _encoded(part, encoding, name) for name, part in parts.items()}, encoding
+    states = dict(zip(names, map_together(spark, lambda name: learn_flag_states(matrices[name], card_flags), names)))
+    expanded = {name: expand_flags(matrix, states[name]) for name, matrix in matrices.items()}
+    return expanded, replace(encoding, card_flag_states=states)
 
 
-def matrix_like_training(applications: DataFrame, history_tables: Tables, encoding: Encoding) -> FeatureTable:
-    """The matrix of later applications with exactly the columns of the labelled one. Nothing is learned."""
+def matrix_like_training(applications: DataFrame, history_tables: Tables, encoding: Encoding) -> FeatureMatrix:
+    """The matrix of later applications with exactly the features of the labelled one. Nothing is learned."""
     require_unique_key(applications, KEY, "the applications")
-    tables = {UNLABELLED: applications, **{name: history_tables[name] for name in HISTORY_TABLES}}
-    return _encoded(_with_history(tables, encoding), encoding, LABELLED)
-
-
-def _encoded(joined: FeatureTable, encoding: Encoding, like: str) -> FeatureTable:
-    return expand_flags(one_hot(joined, encoding.levels[like]), encoding.card_flag_states[like])
+    spine = _spine(applications, encoding.codes, encoding.levels[LABELLED])
+    joined = _with_history(spine, history_blocks(history_tables, encoding.levels))
+    return expand_flags(joined, encoding.card_flag_states[LABELLED])

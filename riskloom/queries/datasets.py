@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions import scalar, sql
-from riskloom.operators.columns import stack_tables
-from riskloom.operators.feature_table import FeatureTable, stored_layout
+from riskloom.functions.names import stored_layout
+from riskloom.operators.columns import VALUES, stack_tables
+from riskloom.operators.feature_matrix import FeatureMatrix
 from riskloom.operators.statistics import approximate_medians
 from riskloom.plans.applications import ROW_INDEX
 from riskloom.plans.datasets import FULL, LEADING, TEST, TRAIN, SavedDataset, input_tables, run_feature_job
@@ -27,8 +28,8 @@ SPOT_CHECK_FEATURES = (
 )
 
 
-def labelled_matrix(spark: SparkSession, folder: str) -> FeatureTable:
-    """The wide matrix of the labelled applicants."""
+def labelled_matrix(spark: SparkSession, folder: str) -> FeatureMatrix:
+    """The matrix of the labelled applicants. ``wide(LEADING)`` gives it with one column per feature."""
     matrices, _ = feature_matrices(read_tables(spark, folder, input_tables()))
     return matrices[LABELLED]
 
@@ -47,8 +48,7 @@ def feature_column_names(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_feature_medians(spark: SparkSession, folder: str) -> DataFrame:
     """A one-pass estimate of every feature's median, off by at most 0.05% of its values."""
-    matrix = labelled_matrix(spark, folder)
-    return approximate_medians(matrix.frame, matrix.values, "feature")
+    return approximate_medians(labelled_matrix(spark, folder))
 
 
 def full_dataset(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,10 +75,8 @@ def train_test_datasets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _spot_check(dataset: SavedDataset) -> DataFrame:
-    values = sql.array(f"CAST({value} AS DOUBLE)" for value in dataset.matrix.values.values())
-    gaps = dataset.matrix.frame.selectExpr(KEY, f"{values} AS cells").selectExpr(
-        KEY, f"CAST(size(cells) - size(filter(cells, cell -> abs(cell) < {scalar.INFINITY})) AS BIGINT) AS missing_cells"
-    )
+    missing = f"size({VALUES}) - size(filter({VALUES}, cell -> abs(cell) < {scalar.INFINITY}))"
+    gaps = dataset.matrix.frame.selectExpr(KEY, f"CAST({missing} AS BIGINT) AS missing_cells")
     layout = dataset.recipe.layout
     shown = {**LEADING, **{name: name.lower() for name in SPOT_CHECK_FEATURES}}
     columns = (f"{sql.quoted(layout[raw]) if raw in layout else sql.number(None)} AS {name}" for raw, name in shown.items())

@@ -104,7 +104,7 @@ def feature_auc_ranking(spark: SparkSession, folder: str) -> DataFrame:
     features = joined.drop(KEY, "label").columns
     # Six decimals, so that the order in which a sum was taken cannot break a tie.
     values = (f"round({scalar.finite(name)}, 6) AS {name}" for name in features)
-    rounded = materialize(joined.selectExpr("label", *values), "ranked-features")
+    rounded = materialize(joined.selectExpr("label", *values))
     scores = named_cells(rounded, {name: name for name in features}, "feature", ["label"])
     aucs = auc.roc_auc(scores.withColumnRenamed("value", "score"), ["feature"])
     strengths = (

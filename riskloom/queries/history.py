@@ -68,7 +68,7 @@ def balance_status_shares(spark: SparkSession, folder: str) -> DataFrame:
 
 def card_status_features(spark: SparkSession, folder: str) -> DataFrame:
     """Five statistics per applicant of every card status indicator."""
-    cards = history.with_upper_case_levels(read_table(spark, folder, "credit_card_balance"))
+    cards = read_table(spark, folder, "credit_card_balance")
     features = history.card_status_statistics(learn_levels({"cards": cards})["cards"])
     return summarise(cards, KEY, features).long(KEY, keep_missing=True)
 

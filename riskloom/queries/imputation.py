@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions import sql
 from riskloom.operators.columns import cells, slot_name, stack_tables
+from riskloom.operators.feature_matrix import FeatureMatrix
 from riskloom.operators.impute import impute, infinity_replaced, learn_fills
 from riskloom.operators.statistics import STATISTICS
 from riskloom.plans import applications
@@ -46,7 +49,7 @@ def replace_infinities(spark: SparkSession, folder: str) -> DataFrame:
     """Each applicant's amount ratios under the four ways of treating an infinity: null, mean, median and mode."""
     tables = read_applications(spark, folder)
     ratios = {name: applications.ratios()[name] for name in AMOUNT_RATIOS}
-    learned = map_together(spark, lambda method: learn_fills(tables["train"], ratios, method), STATISTICS)
+    learned = map_together(spark, partial(learn_fills, FeatureMatrix.of(tables["train"], ratios)), STATISTICS)
     replacements = {"null": sql.number(None)} | {
         method: f"{sql.array(map(sql.number, fills.values()))}[slot]" for method, fills in zip(STATISTICS, learned)
     }

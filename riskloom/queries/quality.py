@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.functions import scalar, sql
 from riskloom.operators import drift, profile
 from riskloom.operators.columns import numeric_columns, stack_tables, text_columns, union_all
+from riskloom.operators.feature_matrix import FeatureMatrix
 from riskloom.operators.statistics import summary_statistics
 from riskloom.plans import applications, coverage
 from riskloom.sources.schemas import CREDIT_KEY, KEY, LABEL, LOAN_KEY, UNKNOWN_DAY
@@ -52,14 +53,10 @@ def approx_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
 def column_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """The exact mean, median and mode of every numeric column other than ids and the label."""
 
-    def measures(table: DataFrame) -> DataFrame:
-        markers = _day_markers(table)
-        return table.selectExpr(
-            *(
-                f"{scalar.sentinel_to_null(name, markers[name])} AS {name}" if name in markers else sql.quoted(name)
-                for name in numeric_columns(table, exclude=(KEY, CREDIT_KEY, LOAN_KEY, LABEL))
-            )
-        )
+    def measures(table: DataFrame) -> FeatureMatrix:
+        plain = {name: sql.quoted(name) for name in numeric_columns(table, exclude=(KEY, CREDIT_KEY, LOAN_KEY, LABEL))}
+        days = {name: scalar.sentinel_to_null(name, marker) for name, marker in _day_markers(table).items()}
+        return FeatureMatrix.of(table, plain | days)
 
     return summary_statistics({name: measures(table) for name, table in read_tables(spark, folder).items()})
 

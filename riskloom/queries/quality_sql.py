@@ -54,6 +54,14 @@ NULL_CENSUS = UNION.join(
     for table, name, kind in COLUMNS
 )
 
+DISTINCT_COUNTS = UNION.join(
+    f"""
+    SELECT '{table}' AS table_name, '{name}' AS column_name,
+        count({name}) AS value_count, count(DISTINCT {name}) AS distinct_count
+    FROM {table} WHERE {f"NOT isnan({name})" if kind == "double" else "true"}"""
+    for table, name, kind in COLUMNS
+)
+
 
 def statistics_of(value, source):
     """One row with the count, mean, median and mode of the finite values of an expression."""

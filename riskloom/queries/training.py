@@ -77,7 +77,7 @@ def model_versions(spark: SparkSession, folder: str) -> DataFrame:
     with TrainingSet(examples) as training:
         models = dict(zip(VERSIONED_PENALTIES, LogisticTrainer(training).fit([Fit({"c": c}) for c in VERSIONED_PENALTIES])))
     scores = stack_tables({str(c): score_examples(examples, model) for c, model in models.items()}, "c")
-    quality = {row.c: row for row in auc_and_accuracy(materialize(scores, "scores"), ["c"]).collect()}
+    quality = {row.c: row for row in auc_and_accuracy(materialize(scores), ["c"]).collect()}
 
     registry = ModelRegistry(spark, scratch_path(spark, "models"))
     for c, model in models.items():
@@ -109,7 +109,7 @@ def out_of_fold_scores(spark: SparkSession, folder: str) -> DataFrame:
     with FoldedSet(examples, "undersample", balance_inside_folds=True) as folded:
         models = LogisticTrainer(folded).fit([Fit({}, fold) for fold in folded.folds])
     by_own_model = (F.when(F.col("fold") == fold, model.score(F.col("features"))) for fold, model in enumerate(models))
-    scores = materialize(folded.examples.withColumn("score", F.coalesce(*by_own_model)).drop("features"), "scores")
+    scores = materialize(folded.examples.withColumn("score", F.coalesce(*by_own_model)).drop("features"))
     one_row_per_fold = F.broadcast(roc_auc(scores, ["fold"]))
     return scores.join(one_row_per_fold, "fold").selectExpr(
         f"id AS {KEY}", f"label AS {LABEL}", "fold", "score", "auc AS fold_auc"
@@ -130,7 +130,7 @@ def compare_balancing(spark: SparkSession, folder: str) -> DataFrame:
         name: score_examples(examples.where("fold = 0"), model).selectExpr("*", f"{sum(counts.values())}L AS fitted_rows")
         for name, model, counts in zip(fits, models, training.class_counts)
     }
-    scores = materialize(stack_tables(parts, "balancing"), "scores")
+    scores = materialize(stack_tables(parts, "balancing"))
     one_row_per_way = roc_auc(scores, ["balancing"]).join(classification_metrics(scores, ["balancing"]), "balancing")
     return scores.join(F.broadcast(one_row_per_way), "balancing").selectExpr(
         "balancing", f"id AS {KEY}", f"label AS {LABEL}", "score", "fitted_rows", "auc AS auc_test", "cost"

@@ -28,6 +28,11 @@ def create_session(name: str, master: str | None = None, settings: Mapping[str,
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session wants after a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def map_together(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit ``action`` for all items at once, so that their jobs share the cluster. Results keep the item order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

@@ -15,6 +15,7 @@ MISSING_WORDS = (
 )
 WHOLE_NUMBER = r"\A[+-]?[0-9]{1,18}\z"
 DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_INFINITY = r"(?i)\A[+-]?inf(?:inity)?\z"
 
 # Each type can hold every value of the types before it.
 TYPES_BY_WIDTH = ("bigint", "double", "string")
@@ -40,18 +41,14 @@ def narrowest_type(field: Column) -> Column:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Export a table to a new folder. NaN and the empty text are written like null, as an empty field."""
-    columns = [
-        f"nanvl({sql.quoted(name)}, NULL) AS {sql.quoted(name)}" if kind in ("float", "double") else sql.quoted(name)
-        for name, kind in df.dtypes
-    ]
-    df.selectExpr(*columns).write.options(**_DIALECT, lineSep="\n", emptyValue="").csv(path)
+    """Export a table to a new folder. The empty text is written like null, as an empty field."""
+    df.write.options(**_DIALECT, lineSep="\n", emptyValue="").csv(path)
 
 
-def read_exported_csv(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
+def read_exported_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what ``write_csv`` wrote. Only text can hold a line break, so numeric files stay splittable."""
     has_text = any(isinstance(field.dataType, StringType) or "\n" in field.name for field in schema)
-    return spark.read.options(**_DIALECT, lineSep="\n", multiLine=has_text, mode="FAILFAST").csv(paths, schema)
+    return spark.read.options(**_DIALECT, lineSep="\n", multiLine=has_text, mode="FAILFAST").csv(path, schema)
 
 
 def read_delivered_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -64,7 +61,8 @@ def read_delivered_csv(spark: SparkSession, path: str, schema: str | None = None
     fields = {name.lower(): without_missing_words(sql.quoted(name)) for name in raw.columns}
     if schema is None:
         cells = raw.selectExpr(f"posexplode({sql.array(fields.values())}) AS (position, field)")
-        inferred = dict(cells.groupBy("position").agg(narrowest_type(F.col("field"))).collect())
+        finite_field = F.when(~F.col("field").rlike(_INFINITY), F.col("field"))
+        inferred = dict(cells.groupBy("position").agg(narrowest_type(finite_field)).collect())
         types = {name: inferred.get(position, "double") for position, name in enumerate(fields)}
     else:
         types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}

@@ -102,7 +102,7 @@ class StoredTable:
     def _read_part(self, record: Mapping[str, Any], part: str) -> DataFrame:
         schema = StructType.fromJson(record["schema"])
         if self.is_csv:
-            return read_exported_csv(self.spark, [f"{self.path}/{part}"], schema)
+            return read_exported_csv(self.spark, f"{self.path}/{part}", schema)
         return self.spark.read.schema(schema).parquet(f"{self.path}/{part}")
 
 

@@ -16,7 +16,7 @@ from riskloom.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_shipping = threading.Lock()
+_setting_up = threading.RLock()
 _shipped_to: set[str] = set()
 
 
@@ -32,7 +32,8 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    return _single_machine_folder().name
+    with _setting_up:
+        return _single_machine_folder().name
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -40,20 +41,19 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/riskloom-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
-    """Compute a table once and cut its lineage.
-
-    The copy outlives any executor, and because it is Parquet each later pass reads only the columns it needs.
-    """
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a table once and cut its lineage with a checkpoint in the shared folder, which outlives any executor."""
+    context = df.sparkSession.sparkContext
+    with _setting_up:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(shared_folder(df.sparkSession))
+    return df.checkpoint()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, whether or not it is installed on the executors."""
     context = spark.sparkContext
-    with _shipping:
+    with _setting_up:
         if context.applicationId in _shipped_to:
             return
         content = io.BytesIO()

@@ -14,6 +14,7 @@ from riskloom.operators.aggregate import as_measures, row_count, statistics, sum
 from riskloom.plans.history import with_payment_measures
 from riskloom.sources.schemas import CREDIT_KEY, KEY
 from riskloom.sources.store import KeyedTable
+from riskloom.sources.workspace import materialize
 from riskloom.streaming.streams import catch_up, upsert_into
 
 # The payment statistics that are kept current.
@@ -47,7 +48,7 @@ def update_balance_rollup(reports: DataFrame, bureau: DataFrame, output: str) ->
     owners = bureau.where(F.col(KEY).isNotNull()).select(CREDIT_KEY, KEY)
 
     def roll_up(changed: DataFrame, batch_id: int) -> None:
-        owned = changed.join(owners, CREDIT_KEY).checkpoint()
+        owned = materialize(changed.join(owners, CREDIT_KEY))
         per_credit.upsert(owned, batch_id)
         rollup = per_credit.read(matching=owned.select(KEY).distinct()).groupBy(KEY).agg(
             F.count("*").alias("reported_credits"),

@@ -1,5 +1,7 @@
 """Helpers for comparing results with DuckDB and with brute force."""
 
+from contextlib import contextmanager
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,17 @@ def assert_same_rows(actual, expected):
             assert not differences[:5], field.name
 
 
+@contextmanager
+def session_setting(spark, name, value):
+    """Change a setting of the session for a while."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def rows_of(df):
     """The rows of a DataFrame as tuples in ascending order, nulls first."""
     return sorted(map(tuple, df.collect()), key=lambda row: [(value is not None, value) for value in row])
@@ -43,3 +56,13 @@ def brute_force_auc(labels, scores):
     labels, scores = np.asarray(labels), np.asarray(scores)
     positives, negatives = scores[labels == 1, None], scores[labels == 0]
     return np.mean(positives > negatives) + np.mean(positives == negatives) / 2
+
+
+def as_examples(spark, values, labels=None):
+    """A matrix as training examples whose ids are the row numbers."""
+    table = {
+        "id": pa.array(range(len(values)), pa.int64()),
+        "label": pa.array(np.zeros(len(values), int) if labels is None else labels, pa.int32()),
+        "features": pa.array(values.tolist(), pa.list_(pa.float64())),
+    }
+    return spark.createDataFrame(pa.table(table))
