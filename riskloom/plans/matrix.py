@@ -15,7 +15,7 @@ from riskloom.operators.feature_table import FeatureTable
 from riskloom.operators.joins import require_unique_key
 from riskloom.plans import history
 from riskloom.plans.applications import ROW_INDEX, application_features, categories_to_encode, learn_flag_codes
-from riskloom.session import map_together, run_together
+from riskloom.session import map_together, run_together, shuffle_partitions
 from riskloom.sources.schemas import APPLICATION_TABLES, HISTORY_TABLES, KEY, LABEL
 from riskloom.sources.workspace import materialize
 

@@ -66,3 +66,35 @@ def as_examples(spark, values, labels=None):
         "features": pa.array(values.tolist(), pa.list_(pa.float64())),
     }
     return spark.createDataFrame(pa.table(table))
+
+
+def _loss_weights(labels, c, class_weight):
+    return c * (len(labels) / (2 * np.bincount(labels)[labels]) if class_weight == "balanced" else np.ones(len(labels)))
+
+
+def logistic_objective(terms, values, labels, c=1.0, class_weight="none", fit_intercept=True):
+    """Half the squared weights plus the weighted log loss. ``terms`` holds the weights, then the intercept."""
+    weights = np.asarray(terms[:-1])
+    margins = values @ weights + terms[-1] * fit_intercept
+    return weights @ weights / 2 + _loss_weights(labels, c, class_weight) @ np.logaddexp(0, (1 - 2 * labels) * margins)
+
+
+def solve_logistic(values, labels, c=1.0, class_weight="none", fit_intercept=True):
+    """The terms that minimise ``logistic_objective``, by repeated weighted least squares on one machine."""
+    design = np.column_stack([values, np.full(len(values), float(fit_intercept))])
+    scale, penalty = np.abs(design).max(axis=0) + 1, np.eye(design.shape[1])[:-1]
+    terms = np.zeros(design.shape[1])
+    for _ in range(80):
+        signs = 1 - 2 * labels
+        odds = np.exp(np.clip(signs * (design @ terms), -600, 600) / 2)
+        roots = np.sqrt(_loss_weights(labels, c, class_weight))
+        rows = np.vstack([design * (roots / (odds + 1 / odds))[:, None], penalty])
+        step = np.linalg.lstsq(rows / scale, np.concatenate([-signs * roots * odds, -terms[:-1]]))[0] / scale
+        tries = [terms + step / 2**halvings for halvings in range(8)]
+        terms = min(tries, key=lambda point: logistic_objective(point, values, labels, c, class_weight, fit_intercept))
+    return terms
+
+
+def logistic_scores(terms, values):
+    """The probabilities that weights and an intercept give."""
+    return 1 / (1 + np.exp(-(values @ terms[:-1] + terms[-1])))
