@@ -45,6 +45,12 @@ def difference(left: str, right: str) -> str:
     return measure(f"CAST({left} AS DOUBLE) - ({right})")
 
 
+def to_decimals(value: str, decimals: int) -> str:
+    """The nearest multiple of 10^-decimals, halves away from zero, without Spark's slow detour through BigDecimal."""
+    scaled = f"abs({value}) * 1e{decimals}D"
+    return f"sign({value}) * if({scaled} < 1e15D, floor({scaled} + 0.5D), {scaled}) / 1e{decimals}D"
+
+
 def positive_part(value: str) -> str:
     """The value if it is positive, else 0. A missing value also gives 0."""
     return f"greatest({measure(value)}, 0D)"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType, StringType
@@ -76,6 +77,13 @@ def cells(df: DataFrame, values: Iterable[str], keep: Sequence[str] = (), keep_m
     return exploded(df.selectExpr(*keep, f"{sql.array(values)} AS {VALUES}"), keep, keep_missing)
 
 
+def stack_cells(parts: Iterable[tuple[DataFrame, int]]) -> DataFrame:
+    """Union the cells of several tables, each given with its number of slots, and number the slots on through them."""
+    frames, widths = zip(*parts)
+    starts = accumulate(widths, initial=0)
+    return union_all(frame.selectExpr(f"slot + {start} AS slot", "value") for frame, start in zip(frames, starts))
+
+
 def slot_name(names: Iterable[str]) -> str:
     """The expression that turns a ``slot`` back into a name."""
     return f"CAST({sql.array(map(sql.text, names))}[slot] AS STRING)"

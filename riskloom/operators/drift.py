@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from riskloom.functions import scalar, sql
 from riskloom.operators.columns import cells, named_cells, stack_tables
 from riskloom.operators.encode import MISSING_LEVEL
-from riskloom.operators.ranking import range_cuts, with_running_totals
-from riskloom.operators.statistics import median_of_counts
+from riskloom.operators.ranking import with_running_totals
 from riskloom.session import run_together
 from riskloom.sources.literal import literal_table
+from riskloom.sources.workspace import materialize
 
 SIDES = ("train", "test")
 
@@ -22,6 +22,14 @@ def _rows_by_side():
     return [F.expr(f"count_if(side = '{side}') AS {side}_rows") for side in SIDES]
 
 
+def _median(rows: str) -> str:
+    """An aggregate over each ``value`` and its ``rows`` with running totals: the mean of the two middle values."""
+    lower, upper = (
+        f"min(CASE WHEN {rows} > 0 AND 2 * {rows}_so_far {test} {rows}_total THEN value END)" for test in (">=", ">")
+    )
+    return f"{lower} / 2 + {upper} / 2"
+
+
 def numeric_drift(train: DataFrame, test: DataFrame, values: Mapping[str, str]) -> DataFrame:
     """Per column, both tables' missing share, mean and median, and the largest gap between their distributions.
 
@@ -30,16 +38,16 @@ def numeric_drift(train: DataFrame, test: DataFrame, values: Mapping[str, str])
     spark = train.sparkSession
     finite = [scalar.finite(value) for value in values.values()]
     both = stack_tables({"train": cells(train, finite), "test": cells(test, finite)}, "side")
-    cuts, *sizes = run_together(spark, lambda: range_cuts(both, "value"), train.count, test.count)
-    counts = both.groupBy("slot", "value").agg(*_rows_by_side())
+    by_value = both.groupBy("slot", "value").agg(*_rows_by_side())
+    counts, *sizes = run_together(spark, lambda: materialize(by_value), train.count, test.count)
     gap = "abs(try_divide(train_rows_so_far, train_rows_total) - try_divide(test_rows_so_far, test_rows_total))"
     compared = (
-        with_running_totals(counts, "value", ["train_rows", "test_rows"], ["slot"], cuts)
+        with_running_totals(counts, "value", ["train_rows", "test_rows"], ["slot"])
         .groupBy("slot")
         .agg(
             *(F.expr(f"sum({side}_rows) AS {side}_values") for side in SIDES),
             *(F.expr(f"try_divide(sum(value * {side}_rows), sum({side}_rows)) AS {side}_mean") for side in SIDES),
-            *(F.expr(f"{median_of_counts(side + '_rows')} AS {side}_median") for side in SIDES),
+            *(F.expr(f"{_median(side + '_rows')} AS {side}_median") for side in SIDES),
             F.expr(f"max({gap}) AS max_cdf_gap"),
         )
     )

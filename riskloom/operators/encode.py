@@ -6,17 +6,18 @@ result, and a projection that applies it. What was learned can be stored and app
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskloom.functions import sql
-from riskloom.operators.columns import cells, named_cells, stack_tables, text_columns, with_expressions
+from riskloom.operators.columns import cells, slot_name, stack_cells, text_columns, with_expressions
 from riskloom.operators.feature_matrix import FeatureMatrix
 from riskloom.operators.feature_table import FeatureTable
 from riskloom.operators.ranking import with_position
 from riskloom.operators.rows import has_level
+from riskloom.sources.workspace import materialize
 
 Levels = Mapping[str, Sequence[str]]
 
@@ -31,27 +32,27 @@ FLAG_STATES = {"False": 0, "True": 1, MISSING_LEVEL: None}
 
 
 def _collect_levels(levels: DataFrame) -> list[Row]:
-    rows = levels.coalesce(1).take(MAX_LEVELS + 1)
+    rows = levels.take(MAX_LEVELS + 1)
     if len(rows) > MAX_LEVELS:
         raise ValueError(f"More than {MAX_LEVELS} category levels; drop identifier and free-text columns first")
     return rows
 
 
-def _text_cells(df: DataFrame, columns: Iterable[str], keep: Sequence[str] = ()) -> DataFrame:
-    values = {column: sql.quoted(column) for column in columns}
-    return named_cells(df, values, "column_name", keep).withColumnRenamed("value", "category")
-
-
 def level_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The ``row_count`` of every non-null ``category`` of every text column of the tables."""
-    parts = {name: _text_cells(table, text_columns(table)) for name, table in tables.items() if text_columns(table)}
-    stacked = stack_tables(parts, "table_name")
-    return stacked.groupBy("table_name", "column_name", "category").agg(F.count("*").alias("row_count"))
+    texts = {name: text_columns(table) for name, table in tables.items() if text_columns(table)}
+    stacked = stack_cells((cells(tables[name], map(sql.quoted, own)), len(own)) for name, own in texts.items())
+    return stacked.groupBy("slot", "value").count().selectExpr(
+        f"{slot_name(name for name, own in texts.items() for _ in own)} AS table_name",
+        f"{slot_name(column for own in texts.values() for column in own)} AS column_name",
+        "value AS category",
+        "count AS row_count",
+    )
 
 
 def vocabulary(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``level_counts`` with each level's 0-based place in its column, in code point order."""
-    counts = level_counts(tables)
+    counts = materialize(level_counts(tables))
     ranked = with_position(counts, "category", "category_position", by=["table_name", "column_name"])
     return ranked.selectExpr("table_name", "column_name", "category", "CAST(category_position AS INT)", "row_count")
 
@@ -85,9 +86,9 @@ def one_hot(table: FeatureTable, levels: Levels, missing_indicator: bool = False
 
 def learn_codes(df: DataFrame, columns: Sequence[str], order: str) -> Levels:
     """The levels of each column in order of their first appearance by the ``order`` column."""
-    firsts = _text_cells(df, columns, [order]).groupBy("column_name", "category").agg(F.min(order).alias("first"))
-    rows = sorted(_collect_levels(firsts), key=lambda row: (row.first, row.category))
-    return {column: [row.category for row in rows if row.column_name == column] for column in columns}
+    firsts = cells(df, map(sql.quoted, columns), [order]).groupBy("slot", "value").agg(F.min(order).alias("first"))
+    rows = sorted(_collect_levels(firsts), key=lambda row: (row.first, row.value))
+    return {column: [row.value for row in rows if row.slot == slot] for slot, column in enumerate(columns)}
 
 
 def factorize(df: DataFrame, codes: Levels) -> DataFrame:

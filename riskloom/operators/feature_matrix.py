@@ -18,6 +18,7 @@ from riskloom.functions import scalar, sql
 from riskloom.functions.names import stored_layout
 from riskloom.operators.columns import VALUES, exploded, slot_name, with_expressions
 from riskloom.operators.joins import attach_summary
+from riskloom.sources.workspace import materialize
 
 
 def _doubles(values: Mapping[str, str]) -> str:
@@ -67,9 +68,13 @@ class FeatureMatrix:
             self.indicators.union(conditions),
         )
 
-    def finite_cells(self) -> DataFrame:
+    def materialized(self) -> FeatureMatrix:
+        """The matrix computed once, for use in several passes."""
+        return replace(self, frame=materialize(self.frame))
+
+    def finite_cells(self, keep: Sequence[str] = ()) -> DataFrame:
         """One row per finite ``value``, with the ``slot`` of its feature."""
-        return exploded(self.frame).where(f"abs(value) < {scalar.INFINITY}")
+        return exploded(self.frame, keep).where(f"abs(value) < {scalar.INFINITY}")
 
     def long(self, key: str, keep_missing: bool = False) -> DataFrame:
         """One row per key and feature, with its name in ``feature`` and its ``value``."""
@@ -81,13 +86,12 @@ class FeatureMatrix:
 
         With ``fills``, only the features that have one are kept, and it replaces every value that is not finite.
         """
-
-        def column(name: str) -> str:
-            if name in leading:
-                return leading[name]
-            if name in self.indicators:
-                return f"CAST({self.values[name]} = 1D AS TINYINT)"
-            return self.values[name] if fills is None else scalar.finite_or(self.values[name], fills[name])
-
+        frame = self.frame
+        if fills is not None:
+            by_slot = sql.array(sql.number(fills.get(name)) for name in self.features)
+            filled = f"zip_with({VALUES}, {by_slot}, (cell, fill) -> if(abs(cell) < {scalar.INFINITY}, cell, fill))"
+            frame = with_expressions(frame, {VALUES: filled})
+        indicators = {name: f"CAST({self.values[name]} = 1D AS TINYINT)" for name in self.indicators & {*self.features}}
+        columns = {**self.values, **indicators, **leading}
         layout = stored_layout(leading, self.features if fills is None else fills)
-        return self.frame.selectExpr(*(f"{column(raw)} AS {sql.quoted(stored)}" for raw, stored in layout.items()))
+        return frame.selectExpr(*(f"{columns[raw]} AS {sql.quoted(stored)}" for raw, stored in layout.items()))

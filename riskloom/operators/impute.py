@@ -9,16 +9,14 @@ from pyspark.sql import DataFrame
 from riskloom.functions import scalar, sql
 from riskloom.operators.columns import with_expressions
 from riskloom.operators.feature_matrix import FeatureMatrix
-from riskloom.operators.statistics import STATISTICS
+from riskloom.operators.statistics import feature_statistic
 
 Fills = Mapping[str, float | None]
 
 
 def learn_fills(train: FeatureMatrix, method: str = "median") -> dict[str, float | None]:
     """Each feature's ``mean``, ``median`` or ``mode`` over its finite values; None if it has no such value."""
-    if method not in STATISTICS:
-        raise ValueError(f"Unknown fill method {method!r}; choose from {', '.join(STATISTICS)}")
-    return {name: statistic.value for name, statistic in STATISTICS[method](train).items()}
+    return {name: statistic.value for name, statistic in feature_statistic(train, method).items()}
 
 
 def fill_gaps(df: DataFrame, fills: Fills) -> DataFrame:

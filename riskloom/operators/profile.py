@@ -41,7 +41,9 @@ def approximate_distinct_counts(df: DataFrame) -> DataFrame:
 
     def counts(name: str, kind: str) -> str:
         present = _is_present(name, kind)
-        sketch = f"hll_sketch_agg(CASE WHEN {present} THEN xxhash64({sql.quoted(name)}) END, {DISTINCT_SKETCH_BITS})"
+        # The sketch takes whole numbers as they are. It would skip the empty text, and takes no doubles.
+        item = sql.quoted(name) if kind in ("int", "bigint") else f"CASE WHEN {present} THEN xxhash64({sql.quoted(name)}) END"
+        sketch = f"hll_sketch_agg({item}, {DISTINCT_SKETCH_BITS})"
         return f"""named_struct(
             'column_name', {sql.text(name)}, 'value_count', {count_where(present)},
             'distinct_estimate', least(hll_sketch_estimate({sketch}), {count_where(present)}))"""

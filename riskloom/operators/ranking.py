@@ -65,7 +65,9 @@ def with_running_totals(
     )
     within = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     so_far = {f"{name}_so_far": F.col(f"{name}_offset") + F.sum(name).over(within) for name in amounts}
-    return ranged.join(offsets, part).withColumns(so_far).drop(RANGE, *(f"{name}_offset" for name in amounts))
+    # The join shuffles the rows by range, which is also what the window needs.
+    joined = ranged.join(offsets.hint("shuffle_hash"), part)
+    return joined.withColumns(so_far).drop(RANGE, *(f"{name}_offset" for name in amounts))
 
 
 def with_position(df: DataFrame, order: str, name: str, by: Sequence[str] = ()) -> DataFrame:

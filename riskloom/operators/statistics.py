@@ -5,18 +5,23 @@ Null, NaN and infinite values are skipped. What is collected grows with the feat
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.columns import slot_name, stack_tables
+from riskloom.functions import sql
+from riskloom.operators.columns import slot_name, stack_cells
 from riskloom.operators.feature_matrix import FeatureMatrix
-from riskloom.operators.ranking import with_running_totals
 from riskloom.operators.selection import OrderStatistics
+from riskloom.session import map_together
 from riskloom.sources.literal import literal_table
-from riskloom.sources.workspace import materialize
+
+# A sketch of this size takes about 200 KB, and is off by less than 0.04% of the values 99 times out of 100.
+SKETCH_SIZE = 8192
+_SKETCH_GROUPS = 120
 
 
 class Statistic(NamedTuple):
@@ -26,85 +31,85 @@ class Statistic(NamedTuple):
     rows: int = 0
 
 
-def _by_name(matrix: FeatureMatrix, results: Iterable[Sequence]) -> dict[str, Statistic]:
-    found = {slot: Statistic(value, rows) for slot, value, rows in results}
-    return {name: found.get(slot, Statistic()) for slot, name in enumerate(matrix.features)}
-
+def _by_slot(results: DataFrame) -> dict[int, Statistic]:
+    return {slot: Statistic(value, rows) for slot, value, rows in results.collect()}
 
-def finite_counts(matrix: FeatureMatrix) -> dict[str, int]:
-    """The number of finite values of each feature."""
-    counts = dict(matrix.finite_cells().groupBy("slot").count().collect())
-    return {name: counts.get(slot, 0) for slot, name in enumerate(matrix.features)}
 
+def _means(cells: DataFrame) -> dict[int, Statistic]:
+    return _by_slot(cells.groupBy("slot").agg(F.avg("value"), F.count("*")))
 
-def means(matrix: FeatureMatrix) -> dict[str, Statistic]:
-    """The mean of each feature."""
-    return _by_name(matrix, matrix.finite_cells().groupBy("slot").agg(F.avg("value"), F.count("*")).collect())
 
-
-def modes(matrix: FeatureMatrix) -> dict[str, Statistic]:
-    """The most frequent value of each feature, the smallest on ties."""
-    counts = matrix.finite_cells().groupBy("slot", "value").agg(F.count("*").alias("times"))
+def _modes(cells: DataFrame) -> dict[int, Statistic]:
+    counts = cells.groupBy("slot", "value").agg(F.count("*").alias("times"))
     by_frequency = counts.groupBy("slot", "times").agg(F.min("value").alias("value"), F.sum("times").alias("rows"))
-    return _by_name(matrix, by_frequency.groupBy("slot").agg(F.max_by("value", "times"), F.sum("rows")).collect())
+    return _by_slot(by_frequency.groupBy("slot").agg(F.max_by("value", "times"), F.sum("rows")))
 
 
-def medians(matrix: FeatureMatrix) -> dict[str, Statistic]:
-    """The exact median of each feature: the middle value, or the mean of the middle two."""
-    order = OrderStatistics(matrix.finite_cells())
-    middles = {slot: ((rows - 1) // 2, rows // 2) for slot, rows in order.counts.items()}
-    found = order.values_at((slot, rank) for slot, ranks in middles.items() for rank in ranks)
-    results = {slot: _halfway(found[slot, low], found[slot, high]) for slot, (low, high) in middles.items()}
-    return _by_name(matrix, ((slot, median, order.counts[slot]) for slot, median in results.items()))
+def _medians(cells: DataFrame) -> dict[int, Statistic]:
+    order = OrderStatistics(cells)
+    middles = {slot: [(slot, (rows - 1) // 2), (slot, rows // 2)] for slot, rows in order.counts.items()}
+    found = order.values_at(chain.from_iterable(middles.values()))
+    return {slot: Statistic(_halfway(*map(found.get, pair)), order.counts[slot]) for slot, pair in middles.items()}
 
 
 def _halfway(low: float, high: float) -> float:
     return low if low == high else low / 2 + high / 2
 
 
-STATISTICS = {"mean": means, "median": medians, "mode": modes}
+STATISTICS = {"mean": _means, "median": _medians, "mode": _modes}
 
 
-def median_of_counts(rows: str) -> str:
-    """An aggregate over each ``value`` and its ``rows`` with running totals: the mean of the two middle values."""
-    lower, upper = (
-        f"min(CASE WHEN {rows} > 0 AND 2 * {rows}_so_far {test} {rows}_total THEN value END)" for test in (">=", ">")
-    )
-    return f"{lower} / 2 + {upper} / 2"
+def feature_statistic(matrix: FeatureMatrix, name: str) -> dict[str, Statistic]:
+    """The exact ``mean``, ``median`` or ``mode`` of each feature.
 
+    With an even count the median is the mean of the middle two. Of equally frequent values the smallest is the mode.
+    """
+    if name not in STATISTICS:
+        raise ValueError(f"Unknown statistic {name!r}; choose from {', '.join(STATISTICS)}")
+    found = STATISTICS[name](matrix.finite_cells())
+    return {feature: found.get(slot, Statistic()) for slot, feature in enumerate(matrix.features)}
 
-def summary_statistics(matrices: Mapping[str, FeatureMatrix]) -> DataFrame:
-    """The count, mean, median and mode of every feature of several tables.
 
-    The mode needs the frequency of every value, so the other statistics are read from those frequencies too.
-    """
-    column = ["table_name", "slot"]
-    values = stack_tables({name: matrix.finite_cells() for name, matrix in matrices.items()}, "table_name")
-    counts = materialize(values.groupBy(*column, "value").agg(F.count("*").alias("rows")))
-    summary = (
-        with_running_totals(counts, "value", ["rows"], column)
-        .groupBy(*column)
-        .agg(
-            F.expr("sum(rows) AS value_count"),
-            F.expr("sum(value * rows) / sum(rows) AS mean_value"),
-            F.expr(f"{median_of_counts('rows')} AS median_value"),
-            F.expr("min_by(value, struct(-rows, value)) AS mode_value"),
-        )
-    )
-    names = literal_table(
-        counts.sparkSession,
-        ((name, *slot) for name, matrix in matrices.items() for slot in enumerate(matrix.features)),
-        "table_name string, slot int, column_name string",
+def finite_counts(matrix: FeatureMatrix) -> dict[str, int]:
+    """The number of finite values of each feature."""
+    counts = dict(matrix.finite_cells().groupBy("slot").count().collect())
+    return {name: counts.get(slot, 0) for slot, name in enumerate(matrix.features)}
+
+
+def summary_statistics(matrices: Mapping[str, FeatureMatrix]) -> DataFrame:
+    """The count, mean, median and mode of every feature of several tables, which all share the same passes."""
+    cells = stack_cells((matrix.finite_cells(), len(matrix.features)) for matrix in matrices.values())
+    found = map_together(cells.sparkSession, lambda statistic: statistic(cells), STATISTICS.values())
+    names = [(table, feature) for table, matrix in matrices.items() for feature in matrix.features]
+    results = ([by_slot.get(slot, Statistic()) for by_slot in found] for slot in range(len(names)))
+    return literal_table(
+        cells.sparkSession,
+        ((*name, mean.rows, mean.value, median.value, mode.value) for name, (mean, median, mode) in zip(names, results)),
+        "table_name string, column_name string, value_count bigint, "
+        "mean_value double, median_value double, mode_value double",
     )
-    return names.join(summary, column, "left").fillna(0, ["value_count"]).drop("slot")
 
 
-def approximate_medians(matrix: FeatureMatrix, rank_error: float = 0.0005) -> DataFrame:
-    """In one pass, each non-empty feature's exact ``value_count`` and a value within ``rank_error`` of the middle."""
-    estimate = F.percentile_approx("value", 0.5, int(1 / rank_error))
+def approximate_medians(matrix: FeatureMatrix) -> DataFrame:
+    """In one pass, each non-empty feature's exact ``value_count`` and a ``median_estimate`` from a KLL sketch."""
+    # Sketch aggregates fall back to sorting all rows beyond 128 groups, so neighbouring features share a group.
+    size = len(matrix.features) // _SKETCH_GROUPS + 1
+    sketches = sql.array(
+        f"""struct(
+            count(1) FILTER (WHERE slot % {size} = {place}) AS value_count,
+            kll_sketch_agg_double(value, {SKETCH_SIZE}) FILTER (WHERE slot % {size} = {place}) AS sketch)"""
+        for place in range(size)
+    )
     return (
         matrix.finite_cells()
-        .groupBy("slot")
-        .agg(F.count("*").alias("value_count"), estimate.alias("median_estimate"))
-        .selectExpr(f"{slot_name(matrix.features)} AS feature", "value_count", "median_estimate")
+        .groupBy(F.expr(f"slot - slot % {size}").alias("first_slot"))
+        .agg(F.expr(f"{sketches} AS sketches"))
+        .selectExpr("first_slot", "posexplode_outer(sketches) AS (place, found)")
+        .where("found.value_count > 0")
+        .selectExpr("first_slot + place AS slot", "found.*")
+        .selectExpr(
+            f"{slot_name(matrix.features)} AS feature",
+            "value_count",
+            "kll_sketch_get_quantile_double(sketch, 0.5D) AS median_estimate",
+        )
     )

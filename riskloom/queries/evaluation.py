@@ -11,6 +11,7 @@ from riskloom.functions import scalar
 from riskloom.operators import auc, thresholds
 from riskloom.operators.columns import named_cells, text_columns
 from riskloom.operators.drift import categories
+from riskloom.operators.feature_matrix import FeatureMatrix
 from riskloom.operators.joins import attach_summary
 from riskloom.operators.ranking import range_cuts
 from riskloom.operators.sampling import FOLDS, stratified_folds
@@ -18,7 +19,6 @@ from riskloom.plans import history
 from riskloom.sources.literal import literal_table
 from riskloom.sources.schemas import KEY, LABEL
 from riskloom.sources.tables import read_labelled, read_table
-from riskloom.sources.workspace import materialize
 
 # The risk scores bought from outside agencies, and the one that nearly every applicant has.
 AGENCY_SCORES = ("ext_score_1", "ext_score_2", "ext_score_3")
@@ -102,14 +102,13 @@ def feature_auc_ranking(spark: SparkSession, folder: str) -> DataFrame:
     ):
         joined = attach_summary(joined, block.frame, KEY)
     features = joined.drop(KEY, "label").columns
+    values = FeatureMatrix.of(joined, features, keep=["label"]).materialized().finite_cells(keep=["label"])
     # Six decimals, so that the order in which a sum was taken cannot break a tie.
-    values = (f"round({scalar.finite(name)}, 6) AS {name}" for name in features)
-    rounded = materialize(joined.selectExpr("label", *values))
-    scores = named_cells(rounded, {name: name for name in features}, "feature", ["label"])
-    aucs = auc.roc_auc(scores.withColumnRenamed("value", "score"), ["feature"])
+    aucs = auc.roc_auc(values.selectExpr("slot", "label", f"{scalar.to_decimals('value', 6)} AS score"), ["slot"])
     strengths = (
-        literal_table(spark, zip(features), "feature string")
-        .join(aucs, "feature", "left")
+        literal_table(spark, enumerate(features), "slot int, feature string")
+        .join(aucs, "slot", "left")
+        .drop("slot")
         .fillna(0, ["positives", "negatives"])
         .withColumn("strength", F.expr("greatest(auc, 1 - auc)"))
     )

@@ -16,6 +16,7 @@ from riskloom.sources.csv_files import DECIMAL_NUMBER, narrowest_type, without_m
 
 # A field is wholly quoted, with inner quotes doubled, or free of quotes. Possessive loops keep matching linear.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
+_LINE = rf"\A(?:,(?:{_FIELD}))++\z"
 _KEY = r"\A[0-9]{1,18}\z"
 
 
@@ -42,15 +43,18 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_records(lines: DataFrame, width: int) -> DataFrame:
     """Drop headers and empty lines, and add ``fields`` (``width`` nullable texts) and the ``problem`` of the layout."""
-    text = F.concat(F.lit(","), "line_text")
+    line, has_quotes = "concat(',', line_text)", """contains(line_text, '"')"""
     unquoted = """if(startswith(token, '"'), replace(substring(token, 2, length(token) - 2), '""', '"'), token)"""
-    padded = sql.array(without_missing_words(f"get(texts, {position})") for position in range(width))
-    problem = F.when(~text.rlike(rf"\A(?:,(?:{_FIELD}))++\z"), "quoting").when(F.size("texts") > width, "extra_fields")
+    quoted_texts = f"transform(regexp_extract_all({line}, {sql.text(f',({_FIELD})')}), token -> {unquoted})"
+    fields = f"""transform(
+        slice(concat(texts, array_repeat('', {width})), 1, {width}), text -> {without_missing_words("text")})"""
+    problem = f"""CASE
+        WHEN {has_quotes} AND {line} NOT RLIKE {sql.text(_LINE)} THEN 'quoting'
+        WHEN size(texts) > {width} THEN 'extra_fields' END"""
     return (
         lines.where("line_no != 0 AND line_text != ''")
-        .withColumn("tokens", F.regexp_extract_all(text, F.lit(f",({_FIELD})"), 1))
-        .withColumn("texts", F.expr(f"transform(tokens, token -> {unquoted})"))
-        .select(*lines.columns, F.expr(padded).alias("fields"), problem.alias("problem"))
+        .selectExpr("*", f"if({has_quotes}, {quoted_texts}, split(line_text, ',')) AS texts")
+        .selectExpr(*lines.columns, f"{fields} AS fields", f"{problem} AS problem")
     )
 
 

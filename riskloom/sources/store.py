@@ -67,9 +67,9 @@ class StoredTable:
         """Whether any write has finished."""
         return bool(self._versions.numbers())
 
-    def replace(self, df: DataFrame) -> None:
+    def replace(self, df: DataFrame, parquet_options: Mapping[str, str] | None = None) -> None:
         """Make ``df`` the content of the table."""
-        self._versions.publish({"schema": df.schema.jsonValue(), "parts": [self._write_part(df)]})
+        self._versions.publish({"schema": df.schema.jsonValue(), "parts": [self._write_part(df, parquet_options)]})
 
     def read(self) -> DataFrame:
         """The current content."""
@@ -91,12 +91,12 @@ class StoredTable:
             raise FileNotFoundError(f"Nothing is stored at {self.path}")
         return record
 
-    def _write_part(self, df: DataFrame) -> str:
+    def _write_part(self, df: DataFrame, parquet_options: Mapping[str, str] | None = None) -> str:
         part = f"data-{uuid.uuid4().hex}"
         if self.is_csv:
             write_csv(df, f"{self.path}/{part}")
         else:
-            df.write.parquet(f"{self.path}/{part}")
+            df.write.options(**parquet_options or {}).parquet(f"{self.path}/{part}")
         return part
 
     def _read_part(self, record: Mapping[str, Any], part: str) -> DataFrame:

@@ -12,7 +12,7 @@ from riskloom.operators import selection
 from riskloom.operators.feature_matrix import FeatureMatrix
 from riskloom.operators.impute import impute
 from riskloom.operators.ranking import with_position, with_running_totals
-from riskloom.operators.statistics import approximate_medians, medians
+from riskloom.operators.statistics import approximate_medians, feature_statistic
 from riskloom.queries import datasets, datasets_sql, quality, quality_sql
 from tests.support import rows_of, run_sql
 
@@ -34,7 +34,7 @@ def hard_columns(rows):
 def test_medians_are_exact_however_many_passes_they_take(spark, monkeypatch, count_by_value_rows):
     monkeypatch.setattr(selection, "COUNT_BY_VALUE_ROWS", count_by_value_rows)
     data = hard_columns(20_000)
-    found = medians(FeatureMatrix.of(spark.createDataFrame(data), list(data)))
+    found = feature_statistic(FeatureMatrix.of(spark.createDataFrame(data), list(data)), "median")
     assert {name: median.value for name, median in found.items()} == data.median().to_dict()
 
 
@@ -88,7 +88,7 @@ def test_only_columns_that_are_empty_in_train_are_dropped(spark):
 
 
 def test_unknown_fill_method_is_rejected(spark):
-    with pytest.raises(ValueError, match="Unknown fill method"):
+    with pytest.raises(ValueError, match="Unknown statistic"):
         impute(column(spark, [1.0]), columns=["x"], missing="zero")
 
 
