@@ -12,6 +12,7 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache, reduce
+from itertools import chain
 from operator import add
 from typing import Any
 
@@ -73,7 +74,7 @@ class Blocks:
 
     def rows(self, expand: Callable[[Any], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
         """Ordinary rows made from every block."""
-        return self._frame.mapInArrow(lambda batches: (b for block in _blocks_in(batches) for b in expand(block)), schema)
+        return self._frame.mapInArrow(lambda batches: chain.from_iterable(map(expand, _blocks_in(batches))), schema)
 
     def aggregate(
         self, measure: Callable[[Any], Iterable[tuple[int, Any]]], conclude: Callable[[int, Any], Any]

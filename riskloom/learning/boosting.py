@@ -17,7 +17,7 @@ import numpy as np
 
 from riskloom.learning.splits import Frontier, Histogram, Rules, Splits
 from riskloom.learning.training import MODEL_SEED, Block, Fit, Settings, sigmoid
-from riskloom.learning.trees import Grove, TreeModel, TreeTrainer, frontier_of, random_menus
+from riskloom.learning.trees import Grove, TreeModel, TreeTrainer, random_menus
 
 # Finished trees are replayed in every pass until their values are added to the margins stored with the blocks.
 PASSES_PER_CHECKPOINT = 16
@@ -93,7 +93,7 @@ class _Booster:
         settled = np.flatnonzero((recent["tree"] == self.finished) & (recent["step"] == 0) & ~recent["is_open"])
         watched = np.concatenate([leaves, self._start + settled])
         menu_of = grove.nodes["tree"][leaves] - self.finished
-        frontier = frontier_of(grove, growing, watched, self._menus[growing], menu_of, self._start)
+        frontier = grove.frontier(growing, watched, self._menus[growing], menu_of, self._start)
         return _Request(self.subset, self.base_margin, grove.roots[self.stored : self.finished] - self._start, frontier)
 
     def grow(self, frontier: Frontier, splits: Splits) -> None:
@@ -107,6 +107,9 @@ class _Booster:
         if self.finished not in unfinished:
             self.finished += 1
 
+    def model(self, edges: np.ndarray) -> TreeModel:
+        return self.grove.model(edges, is_boosted=True, base_margin=self.base_margin)
+
 
 def _margins(request: _Request, stored: np.ndarray | float, bins: np.ndarray) -> np.ndarray:
     return stored + request.frontier.nodes.summed_values(bins, request.unstored_roots)
@@ -118,7 +121,8 @@ def _measure(requests: Mapping[int, _Request], state: _State) -> Iterator[tuple[
         rows = block.members(request.subset)
         bins = block.values[rows]
         scores = sigmoid(request.base_margin + _margins(request, stored.get(number, 0.0), bins))
-        yield number, request.frontier.measure(block.ids[rows], bins, block.labels[rows] - scores, scores * (1 - scores))
+        residuals, curvatures = block.labels[rows] - scores, scores * (1 - scores)
+        yield number, request.frontier.measure(block.ids[rows], bins, residuals, curvatures)
 
 
 def _conclude(requests: Mapping[int, _Request], number: int, histogram: Histogram) -> Splits:
@@ -148,7 +152,8 @@ class BoostingTrainer(TreeTrainer):
         state, passes = self.blocks.map(lambda block: (block, {})), 0
         try:
             while requests := {n: request for n, booster in enumerate(boosters) if (request := booster.request())}:
-                for number, splits in state.aggregate(partial(_measure, requests), partial(_conclude, requests)).items():
+                outcomes = state.aggregate(partial(_measure, requests), partial(_conclude, requests))
+                for number, splits in outcomes.items():
                     boosters[number].grow(requests[number].frontier, splits)
                 passes += 1
                 if passes % PASSES_PER_CHECKPOINT == 0:
@@ -158,7 +163,7 @@ class BoostingTrainer(TreeTrainer):
                         boosters[number].stored += len(request.unstored_roots)
         finally:
             state.release()
-        return [booster.grove.model(self.edges, is_boosted=True, base_margin=booster.base_margin) for booster in boosters]
+        return [booster.model(self.edges) for booster in boosters]
 
     def _start(self, fit: Fit) -> _Booster:
         self.training.require_both_classes(fit.subset)

@@ -10,7 +10,7 @@ import numpy as np
 
 from riskloom.learning.splits import Frontier, Histogram, Rules, Splits
 from riskloom.learning.training import MODEL_SEED, Block, Fit
-from riskloom.learning.trees import Grove, TreeModel, TreeTrainer, frontier_of, random_menus
+from riskloom.learning.trees import Grove, TreeModel, TreeTrainer, random_menus
 
 # Each split takes its candidate features from one of this many random choices.
 _MENUS = 1024
@@ -31,7 +31,8 @@ class _Forest:
         bootstrap: bool = True,
         seed: int = MODEL_SEED,
     ):
-        self.grove = Grove(Rules(seed, max_depth, max_leaf_nodes, min_samples_leaf, min_samples_split, bootstrap=bootstrap))
+        rules = Rules(seed, max_depth, max_leaf_nodes, min_samples_leaf, min_samples_split, bootstrap=bootstrap)
+        self.grove = Grove(rules)
         self.grove.plant(n_estimators)
         self._chance = np.random.default_rng(seed)
         self._menus = random_menus(self._chance, _MENUS, width, max_features or math.isqrt(width))
@@ -41,15 +42,19 @@ class _Forest:
         if not len(leaves):
             return None
         trees = np.unique(self.grove.nodes["tree"][leaves])
-        return frontier_of(self.grove, trees, leaves, self._menus, self._chance.integers(_MENUS, size=len(leaves), dtype=np.int16))
+        menu_of = self._chance.integers(_MENUS, size=len(leaves), dtype=np.int16)
+        return self.grove.frontier(trees, leaves, self._menus, menu_of)
 
     def grow(self, frontier: Frontier, splits: Splits) -> None:
         self.grove.grow(frontier.watched, len(frontier.watched), splits)
         nodes = self.grove.nodes
-        nodes["is_open"] &= (nodes["depth"] == 0) | ((0 < nodes["value"]) & (nodes["value"] < 1))
+        has_both_classes = (0 < nodes["value"]) & (nodes["value"] < 1)
+        nodes["is_open"] &= has_both_classes | (nodes["depth"] == 0)
 
 
-def _measure(frontiers: Mapping[int, Frontier], subsets: Sequence[int], block: Block) -> Iterator[tuple[int, Histogram]]:
+def _measure(
+    frontiers: Mapping[int, Frontier], subsets: Sequence[int], block: Block
+) -> Iterator[tuple[int, Histogram]]:
     for number, frontier in frontiers.items():
         rows = block.members(subsets[number])
         yield number, frontier.measure(block.ids[rows], block.values[rows], block.labels[rows], np.ones(len(rows)))

@@ -135,7 +135,12 @@ class LogisticTrainer(Trainer):
         return [LogisticModel(end.point[:-1], float(end.point[-1])) for end in ends]
 
     def _start(
-        self, subset: int, c: float = 1.0, class_weight: str = "none", fit_intercept: bool = True, tolerance: float = 0.0
+        self,
+        subset: int,
+        c: float = 1.0,
+        class_weight: str = "none",
+        fit_intercept: bool = True,
+        tolerance: float = 0.0,
     ) -> _Descent:
         if class_weight not in CLASS_WEIGHTS:
             raise ValueError(f"Unknown class weight {class_weight!r}; choose from {', '.join(CLASS_WEIGHTS)}")

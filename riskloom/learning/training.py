@@ -17,8 +17,8 @@ from riskloom.sources.workspace import ship_package
 MODEL_SEED = 42
 MAX_SUBSETS = 63
 
-# Feature values per partition: enough to outweigh the cost of a task, and at most 128 MB.
-MIN_PARTITION_CELLS = 2_000_000
+# A partition needs enough rows to outweigh what it sends to the shuffle, and holds at most 128 MB of feature values.
+MIN_PARTITION_ROWS = 10_000
 MAX_PARTITION_CELLS = 16_000_000
 
 Settings = Mapping[str, Any]
@@ -91,9 +91,8 @@ class TrainingSet:
         self.blocks = Blocks.of(rows, partitions or self._partitions(), _pack)
 
     def _partitions(self) -> int:
-        cells = self.rows * self.width
-        worthwhile = min(self.spark.sparkContext.defaultParallelism, cells // MIN_PARTITION_CELLS)
-        return max(1, worthwhile, math.ceil(cells / MAX_PARTITION_CELLS))
+        worthwhile = min(self.spark.sparkContext.defaultParallelism, self.rows // MIN_PARTITION_ROWS)
+        return max(1, worthwhile, math.ceil(self.rows * self.width / MAX_PARTITION_CELLS))
 
     def require_both_classes(self, subset: int) -> None:
         """Fail unless a subset has rows of both classes."""

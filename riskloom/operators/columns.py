@@ -47,7 +47,8 @@ def booleans_to_integers(df: DataFrame) -> DataFrame:
 
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Turn NaN into null in every double column."""
-    return with_expressions(df, {name: scalar.measure(sql.quoted(name)) for name, kind in df.dtypes if kind == "double"})
+    doubles = [name for name, kind in df.dtypes if kind == "double"]
+    return with_expressions(df, {name: scalar.measure(sql.quoted(name)) for name in doubles})
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,11 @@ def _is_present(name: str, kind: str) -> str:
     return f"{scalar.measure(column) if kind in ('float', 'double') else column} IS NOT NULL"
 
 
+def _per_column(df: DataFrame, aggregates: Callable[[str, str], str]) -> DataFrame:
+    """One row per column from a single scan, given the struct of aggregates for a column's name and type."""
+    return df.selectExpr(f"{sql.array(starmap(aggregates, df.dtypes))} AS columns").select(F.inline("columns"))
+
+
 def null_census(df: DataFrame, sentinels: Mapping[str, float] | None = None) -> DataFrame:
     """Per column, the cells that are missing (null or NaN), infinite, or equal to the column's marker for unknown."""
     sentinels = sentinels or {}
@@ -32,23 +38,22 @@ def null_census(df: DataFrame, sentinels: Mapping[str, float] | None = None) ->
             'missing_cells', count(1) - {count_where(_is_present(name, kind))},
             'infinite_cells', {infinite}, 'sentinel_cells', {marked})"""
 
-    census = df.selectExpr(f"{sql.array(counts(*column) for column in df.dtypes)} AS columns").select(F.inline("columns"))
-    return census.selectExpr("*", "missing_cells = row_count AS is_empty")
+    return _per_column(df, counts).selectExpr("*", "missing_cells = row_count AS is_empty")
 
 
 def approximate_distinct_counts(df: DataFrame) -> DataFrame:
     """Per column, the exact number of values and a HyperLogLog estimate of how many are distinct."""
 
     def counts(name: str, kind: str) -> str:
-        present = _is_present(name, kind)
+        column, present = sql.quoted(name), _is_present(name, kind)
         # The sketch takes whole numbers as they are. It would skip the empty text, and takes no doubles.
-        item = sql.quoted(name) if kind in ("int", "bigint") else f"CASE WHEN {present} THEN xxhash64({sql.quoted(name)}) END"
+        item = column if kind in ("int", "bigint") else f"CASE WHEN {present} THEN xxhash64({column}) END"
         sketch = f"hll_sketch_agg({item}, {DISTINCT_SKETCH_BITS})"
         return f"""named_struct(
             'column_name', {sql.text(name)}, 'value_count', {count_where(present)},
             'distinct_estimate', least(hll_sketch_estimate({sketch}), {count_where(present)}))"""
 
-    return df.selectExpr(f"{sql.array(counts(*column) for column in df.dtypes)} AS columns").select(F.inline("columns"))
+    return _per_column(df, counts)
 
 
 def rows_per_key(df: DataFrame, key: str, name: str = "row_count") -> DataFrame:

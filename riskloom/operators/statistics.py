@@ -81,10 +81,13 @@ def summary_statistics(matrices: Mapping[str, FeatureMatrix]) -> DataFrame:
     cells = stack_cells((matrix.finite_cells(), len(matrix.features)) for matrix in matrices.values())
     found = map_together(cells.sparkSession, lambda statistic: statistic(cells), STATISTICS.values())
     names = [(table, feature) for table, matrix in matrices.items() for feature in matrix.features]
-    results = ([by_slot.get(slot, Statistic()) for by_slot in found] for slot in range(len(names)))
+    rows = []
+    for slot, name in enumerate(names):
+        mean, median, mode = (by_slot.get(slot, Statistic()) for by_slot in found)
+        rows.append((*name, mean.rows, mean.value, median.value, mode.value))
     return literal_table(
         cells.sparkSession,
-        ((*name, mean.rows, mean.value, median.value, mode.value) for name, (mean, median, mode) in zip(names, results)),
+        rows,
         "table_name string, column_name string, value_count bigint, "
         "mean_value double, median_value double, mode_value double",
     )

@@ -5,8 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from riskloom.functions import sql
 from riskloom.learning.learners import fit_model
 from riskloom.learning.scoring import Preparation, Scorer
 from riskloom.operators.sampling import undersample_conditions
@@ -33,7 +33,7 @@ class DecisionRun:
 
 def with_refusals(scores: DataFrame, threshold: float) -> DataFrame:
     """Add the ``threshold``, and ``refuse`` for scores that reach it."""
-    return scores.selectExpr("*", f"{sql.number(threshold)} AS threshold", f"score >= {sql.number(threshold)} AS refuse")
+    return scores.withColumns({"threshold": F.lit(threshold), "refuse": F.col("score") >= threshold})
 
 
 def train_and_decide(tables: Tables, output: str, learner: str = "logistic", **settings) -> DecisionRun:

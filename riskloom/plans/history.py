@@ -158,7 +158,7 @@ def installment_features(payments: DataFrame, levels: Levels | None = None) -> F
 
 
 def card_status_statistics(levels: Levels, names: tuple[str, ...] = FIVE_STATISTICS) -> dict[str, str]:
-    """Statistics of every card category indicator. Their names are in upper case, so case does not tell levels apart."""
+    """Statistics of every card category indicator. Levels that differ only in case count as one."""
     spellings = defaultdict(list)
     for name, condition in indicators(levels, MISSING_LEVEL).items():
         spellings[name.upper()].append(condition)

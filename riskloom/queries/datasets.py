@@ -47,7 +47,7 @@ def feature_column_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_feature_medians(spark: SparkSession, folder: str) -> DataFrame:
-    """A one-pass estimate of every feature's median, off by at most 0.05% of its values."""
+    """A one-pass estimate of every feature's median, well within 0.1% of its values from the middle."""
     return approximate_medians(labelled_matrix(spark, folder))
 
 
@@ -77,7 +77,7 @@ def train_test_datasets(spark: SparkSession, folder: str) -> DataFrame:
 def _spot_check(dataset: SavedDataset) -> DataFrame:
     missing = f"size({VALUES}) - size(filter({VALUES}, cell -> abs(cell) < {scalar.INFINITY}))"
     gaps = dataset.matrix.frame.selectExpr(KEY, f"CAST({missing} AS BIGINT) AS missing_cells")
-    layout = dataset.recipe.layout
+    saved = {raw: sql.quoted(name) for raw, name in dataset.recipe.layout.items()}
     shown = {**LEADING, **{name: name.lower() for name in SPOT_CHECK_FEATURES}}
-    columns = (f"{sql.quoted(layout[raw]) if raw in layout else sql.number(None)} AS {name}" for raw, name in shown.items())
+    columns = (f"{saved.get(raw, sql.number(None))} AS {name}" for raw, name in shown.items())
     return dataset.table.read().selectExpr(*columns).join(gaps, KEY)

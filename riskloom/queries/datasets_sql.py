@@ -40,7 +40,8 @@ def _cells(side):
     UNION ALL SELECT * FROM ({application_indicators(side)})
     UNION ALL SELECT sk_id_curr, feature, value FROM attached WHERE NOT is_gapped_flag
     UNION ALL SELECT sk_id_curr, feature || '_' || seen, (state = seen)::DOUBLE
-        FROM attached JOIN (SELECT DISTINCT feature, state AS seen FROM attached WHERE is_gapped_flag) USING (feature)"""
+        FROM attached
+        JOIN (SELECT DISTINCT feature, state AS seen FROM attached WHERE is_gapped_flag) USING (feature)"""
 
 
 def _named(features, first_position):

@@ -87,7 +87,8 @@ METRICS_BY_SEGMENT = f"""
 WITH segments AS ({each(_SEGMENT, TEXT_COLUMNS["application_train"], UNION)})
 SELECT column_name, category, positives + negatives AS row_count, positives, auc, fp, fn, fp + 10 * fn AS cost
 FROM {_auc("segments", "column_name, category")}
-JOIN (SELECT column_name, category, {_CONFUSION.format(0.5)} FROM segments GROUP BY ALL) USING (column_name, category)"""
+JOIN (SELECT column_name, category, {_CONFUSION.format(0.5)} FROM segments GROUP BY ALL)
+    USING (column_name, category)"""
 
 _LOAN_FEATURES = f"""
     SELECT * FROM (SELECT sk_id_curr FROM application_train)

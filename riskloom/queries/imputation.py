@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions import sql
-from riskloom.operators.columns import cells, slot_name, stack_tables
+from riskloom.operators.columns import cells, slot_name, stack_tables, with_expressions
 from riskloom.operators.feature_matrix import FeatureMatrix
 from riskloom.operators.impute import impute, infinity_replaced, learn_fills
 from riskloom.operators.statistics import STATISTICS
@@ -26,8 +26,8 @@ def _imputed(spark: SparkSession, folder: str, method: str) -> DataFrame:
     values = {**applications.measures(tables["train"]), "payment_rate": applications.ratios()["payment_rate"]}
     numbers = [table.selectExpr(KEY, *(f"{v} AS {name}" for name, v in values.items())) for table in tables.values()]
     both = stack_tables(dict(zip(tables, impute(*numbers, columns=list(values), missing=method))), "dataset")
-    kept = set(both.columns)
-    return both.selectExpr("dataset", KEY, *(name if name in kept else f"{sql.number(None)} AS {name}" for name in values))
+    dropped = dict.fromkeys(values.keys() - set(both.columns), sql.number(None))
+    return with_expressions(both, dropped).selectExpr("dataset", KEY, *values)
 
 
 def impute_median(spark: SparkSession, folder: str) -> DataFrame:

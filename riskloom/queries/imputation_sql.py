@@ -3,7 +3,8 @@
 from riskloom.queries.applications_sql import NUMBERS, SIDES, UNION, cleaned, each, quotient
 from riskloom.queries.quality_sql import statistics_of
 
-_BOTH = "(" + each(f"SELECT '{{0}}' AS dataset, sk_id_curr, {', '.join(NUMBERS)} FROM application_{{0}}", SIDES, UNION) + ")"
+_SIDE = f"SELECT '{{0}}' AS dataset, sk_id_curr, {', '.join(NUMBERS)} FROM application_{{0}}"
+_BOTH = f"({each(_SIDE, SIDES, UNION)})"
 _RATIOS = {
     "income_credit_perc": quotient("amt_income_total", "amt_credit"),
     "income_per_person": quotient("amt_income_total", "cnt_fam_members"),

@@ -63,9 +63,9 @@ def column_statistics(spark: SparkSession, folder: str) -> DataFrame:
 
 def numeric_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How far each numeric column of the new applications has moved from the labelled ones."""
-    tables = read_applications(spark, folder)
-    shared = {name: value for name, value in applications.measures(tables["train"]).items() if name in tables["test"].columns}
-    return drift.numeric_drift(tables["train"], tables["test"], shared)
+    train, test = read_applications(spark, folder).values()
+    shared = {name: value for name, value in applications.measures(train).items() if name in test.columns}
+    return drift.numeric_drift(train, test, shared)
 
 
 def category_drift(spark: SparkSession, folder: str) -> DataFrame:

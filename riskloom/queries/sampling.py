@@ -19,7 +19,8 @@ NEIGHBOUR_SLACK = 0.5
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     """Each applicant's side of a 70/30 split with exact sizes and the same class balance on both sides."""
     train = read_labelled(spark, folder)
-    return train.selectExpr(KEY, LABEL, f"if({sampling.train_condition(train, KEY, LABEL)}, 'train', 'test') AS dataset")
+    in_train = sampling.train_condition(train, KEY, LABEL)
+    return train.selectExpr(KEY, LABEL, f"if({in_train}, 'train', 'test') AS dataset")
 
 
 def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,7 +30,8 @@ def stream_balance_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def stream_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """The decision on every arriving application, by a class-weighted logistic model that was saved beforehand."""
     registry, settings = ModelRegistry(spark, scratch_path(spark, "models")), {"class_weight": "balanced"}
-    registry.register("logistic", fit_application_scorer(read_labelled(spark, folder), "logistic", **settings), settings)
+    fitted = fit_application_scorer(read_labelled(spark, folder), "logistic", **settings)
+    registry.register("logistic", fitted, settings)
     applications = replay_table(spark, folder, "application_test")
     decisions = append_decisions(applications, registry.load("logistic").scorer, scratch_path(spark, "decisions"))
     return decisions.select(KEY, "score", "refuse")

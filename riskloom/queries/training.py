@@ -30,8 +30,8 @@ VERSIONED_PENALTIES = (0.1, 1.0, 10.0)
 def train_logistic(spark: SparkSession, folder: str) -> DataFrame:
     """The converged weights of an L2 logistic regression, beside the value that fills each feature's gaps."""
     scorer = fit_application_scorer(read_labelled(spark, folder), "logistic")
-    terms = [(*fill, float(weight)) for fill, weight in zip(scorer.preparation.fills.items(), scorer.model.coefficients)]
-    rows = [*terms, ("intercept", None, scorer.model.intercept)]
+    fills, model = scorer.preparation.fills, scorer.model
+    rows = [*zip(fills, fills.values(), model.coefficients.tolist()), ("intercept", None, model.intercept)]
     return literal_table(spark, rows, "term string, fill_value double, coefficient double")
 
 
@@ -66,7 +66,8 @@ def batch_score(spark: SparkSession, folder: str) -> DataFrame:
     tables = read_applications(spark, folder)
     registry = ModelRegistry(spark, scratch_path(spark, "models"))
     registry.register("logistic", fit_application_scorer(tables["train"], "logistic", c=1.0), {"c": 1.0})
-    return registry.load("logistic").scorer.score(tables["test"]).selectExpr(KEY, "score", f"{PREDICTION} AS prediction")
+    scored = registry.load("logistic").scorer.score(tables["test"])
+    return scored.selectExpr(KEY, "score", f"{PREDICTION} AS prediction")
 
 
 def model_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,7 +76,8 @@ def model_versions(spark: SparkSession, folder: str) -> DataFrame:
     preparation = learn_preparation(train)
     examples = preparation.examples(train, KEY, LABEL)
     with TrainingSet(examples) as training:
-        models = dict(zip(VERSIONED_PENALTIES, LogisticTrainer(training).fit([Fit({"c": c}) for c in VERSIONED_PENALTIES])))
+        fitted = LogisticTrainer(training).fit([Fit({"c": c}) for c in VERSIONED_PENALTIES])
+    models = dict(zip(VERSIONED_PENALTIES, fitted))
     scores = stack_tables({str(c): score_examples(examples, model) for c, model in models.items()}, "c")
     quality = {row.c: row for row in auc_and_accuracy(materialize(scores), ["c"]).collect()}
 
@@ -126,8 +128,9 @@ def compare_balancing(spark: SparkSession, folder: str) -> DataFrame:
     fits = {"undersample": Fit({}, 0), "smote": Fit({}, 1), "weights": Fit({"class_weight": "balanced"}, 2)}
     with TrainingSet(grown, [sampled, with_synthetic, pool]) as training:
         models = LogisticTrainer(training).fit(list(fits.values()))
+    held_out = examples.where("fold = 0")
     parts = {
-        name: score_examples(examples.where("fold = 0"), model).selectExpr("*", f"{sum(counts.values())}L AS fitted_rows")
+        name: score_examples(held_out, model).selectExpr("*", f"{sum(counts.values())}L AS fitted_rows")
         for name, model, counts in zip(fits, models, training.class_counts)
     }
     scores = materialize(stack_tables(parts, "balancing"))

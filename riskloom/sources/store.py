@@ -29,6 +29,7 @@ class Versions:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._highest_seen = 0
 
     def numbers(self) -> list[int]:
         """The published numbers in ascending order."""
@@ -41,15 +42,22 @@ class Versions:
 
     def latest(self) -> dict[str, Any] | None:
         """The record with the highest number, if there is any."""
-        numbers = self.numbers()
-        return self.read(numbers[-1]) if numbers else None
+        number = self._highest()
+        return self.read(number) if number else None
 
     def publish(self, record: Mapping[str, Any]) -> int:
         """Store a record under the highest number plus one, and return that number."""
-        number = max(self.numbers(), default=0) + 1
+        number = self._highest() + 1
         files.create_file(self.spark, self._path(number), json.dumps(record).encode())
         return number
 
+    def _highest(self) -> int:
+        """Only the first call lists the folder, which a long search or stream fills with thousands of records."""
+        self._highest_seen = self._highest_seen or max(self.numbers(), default=0)
+        while files.exists(self.spark, self._path(self._highest_seen + 1)):
+            self._highest_seen += 1
+        return self._highest_seen
+
     def _path(self, number: int) -> str:
         return f"{self.folder}/version-{number:06d}.json"
 
@@ -63,10 +71,6 @@ class StoredTable:
         self.is_csv = path.endswith(".csv")
         self._versions = Versions(spark, f"{path}/_versions")
 
-    def exists(self) -> bool:
-        """Whether any write has finished."""
-        return bool(self._versions.numbers())
-
     def replace(self, df: DataFrame, parquet_options: Mapping[str, str] | None = None) -> None:
         """Make ``df`` the content of the table."""
         self._versions.publish({"schema": df.schema.jsonValue(), "parts": [self._write_part(df, parquet_options)]})

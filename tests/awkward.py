@@ -11,7 +11,7 @@ from riskloom.sources.schemas import SCHEMAS
 UNIQUE_KEY_TABLES = ("application_train", "application_test", "bureau", "previous_application")
 NUMBERS = (None, None, math.nan, math.inf, -math.inf, 0.0, -1.5, 365243.0)
 WHOLE_NUMBERS = (None, None, 0, -7, 365243)
-TEXTS = (None, None, "", " ", "nan", "NA", "open", "a`b.c", "it's", 'say "x", y', "back\\slash", "two\nlines", "${x}", "é")
+TEXTS = (None, None, "", " ", "nan", "NA", "open", "a`b.c", "it's", 'say "x", y', "a\\b", "two\nlines", "${x}", "é")
 LINES = (
     "",
     " ",

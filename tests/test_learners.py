@@ -163,7 +163,7 @@ def test_trees_generalise_and_do_not_depend_on_the_partitioning(spark, training,
 
 @pytest.mark.parametrize("learner", LEARNERS)
 def test_constant_features_and_blocks_without_members_give_the_base_rate(spark, learner):
-    settings = {"logistic": {}, "random_forest": {"n_estimators": 2, "bootstrap": False}}.get(learner, {"n_estimators": 2})
+    settings = {"logistic": {}, "random_forest": {"bootstrap": False}}.get(learner, {"n_estimators": 2})
     examples = as_examples(spark, np.ones((30, 2)), [0, 0, 0, 1] * 7 + [0, 0])
     with TrainingSet(examples, ["id < 4", "true"], partitions=8) as sparse:
         assert fit_one(sparse, learner, **settings).predict(np.ones((1, 2))) == pytest.approx(0.25, abs=1e-4)
@@ -174,7 +174,7 @@ def test_a_loaded_model_scores_exactly_like_the_fitted_one(spark, training, tmp_
     preparation = Preparation(dict.fromkeys("abcd", "double"), {"a": 99}, dict.fromkeys("abcd", 4.0))
     scorer, registry = Scorer(preparation, fit_one(training, learner, **settings)), ModelRegistry(spark, str(tmp_path))
     registry.register("m", scorer, settings)
-    rows = spark.createDataFrame([(1.0, 9.0, 2.0, 3.0), (None, 8.0, 8.0, 99.0)], "d double, c double, b double, a double")
+    rows = spark.createDataFrame([(1.0, 9.0, 2.0, 3.0), (None, 8.0, 8.0, 99.0)], list("dcba"))
     scores = [row.score for row in registry.load("m").scorer.score(rows).collect()]
     assert scores == [row.score for row in scorer.score(rows).collect()]
     assert scores == pytest.approx(scorer.model.predict(np.array([[3.0, 2, 9, 1], [4, 8, 8, 4]])))

@@ -41,10 +41,13 @@ def test_logistic_weights_minimise_the_objective(spark, folder):
     data = arrays(run_sql(folder, sampling_sql.FILLED_FEATURES).to_pandas())
     terms = training.train_logistic(spark, folder).toPandas()
     assert terms.term.tolist() == [*FEATURES, "intercept"]
-    assert logistic_objective(terms.coefficient.values, *data) <= logistic_objective(solve_logistic(*data), *data) * (1 + 1e-9)
+    minimum = logistic_objective(solve_logistic(*data), *data)
+    assert logistic_objective(terms.coefficient.values, *data) <= minimum * (1 + 1e-9)
 
 
-@pytest.mark.parametrize(("query", "class_weight"), [(training.batch_score, "none"), (streams.stream_scoring, "balanced")])
+@pytest.mark.parametrize(
+    ("query", "class_weight"), [(training.batch_score, "none"), (streams.stream_scoring, "balanced")]
+)
 def test_new_applicants_are_scored_with_the_training_fills(spark, small_folder, applicants, query, class_weight):
     known, new = (
         pd.read_parquet(f"{small_folder}/application_{side}.parquet", columns=["sk_id_curr", *FEATURES])
@@ -73,7 +76,8 @@ def test_trees_rank_held_out_applicants_about_as_well_as_the_main_score(spark, s
 
 def test_registered_versions_carry_their_metrics(spark, small_folder, applicants):
     versions = training.model_versions(spark, small_folder).collect()
-    assert [row[:5] for row in versions] == [(n, c, 20, len(applicants), n == 3) for n, c in ((1, 0.1), (2, 1), (3, 10))]
+    expected = [(version, c, 20, len(applicants), version == 3) for version, c in ((1, 0.1), (2, 1), (3, 10))]
+    assert [row[:5] for row in versions] == expected
     for row in versions:
         scores = logistic_scores(solve_logistic(*arrays(applicants), row.c), applicants[FEATURES].values)
         assert row.auc_train == pytest.approx(brute_force_auc(applicants.target, scores))
@@ -103,7 +107,8 @@ def test_ways_of_balancing_are_compared_on_the_same_fold(spark, small_folder, ap
 
 
 def test_the_grid_gives_the_same_trials_with_and_without_a_stop(spark, small_folder, applicants):
-    trials, resumed = (query(spark, small_folder).toPandas() for query in (searches.grid_search, searches.search_resume))
+    trials = searches.grid_search(spark, small_folder).toPandas()
+    resumed = searches.search_resume(spark, small_folder).toPandas()
     assert_best_is_marked(trials)
     assert trials.iloc[5, 1:4].tolist() == [1.0, "none", False]
     assert trials.mean_auc.tolist() == pytest.approx([five_fold_auc(applicants, row) for row in trials.itertuples()])

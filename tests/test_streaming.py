@@ -69,7 +69,8 @@ def test_a_stream_that_is_stopped_around_its_write_counts_every_row_once(spark,
 
 
 def test_decisions_are_appended_once_across_restarts(spark, tiny_folder, tmp_path):
-    scorer = Scorer(Preparation({"ext_score_1": "double"}, fills={"ext_score_1": 0.5}), LogisticModel(np.array([2.0]), -1))
+    preparation = Preparation({"ext_score_1": "double"}, fills={"ext_score_1": 0.5})
+    scorer = Scorer(preparation, LogisticModel(np.array([2.0]), -1))
     for half in (0, 1, 1):
         deliver_half(tiny_folder, "application_test", tmp_path / "in", half)
         stream = read_arrivals(spark, str(tmp_path / "in"), "application_test")
