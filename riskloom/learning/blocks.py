@@ -11,8 +11,8 @@ import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache, reduce
-from itertools import chain
+from functools import cache, partial, reduce
+from itertools import chain, groupby
 from operator import add
 from typing import Any
 
@@ -26,6 +26,7 @@ from riskloom.sources.workspace import materialize
 
 # No task adds up more partial results than this; with more partitions they are merged in several stages.
 FAN_IN = 32
+TASKS_PER_CORE = 2
 
 _BLOCKS = StructType().add("block", BinaryType())
 _PARTIALS = StructType().add("model", LongType()).add("source", LongType()).add("content", BinaryType())
@@ -50,10 +51,6 @@ def _blocks_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
     return (block for batch in batches for block in _unpack(batch["block"]))
 
 
-def _partial(model: int, source: int, content: Any) -> dict[str, list]:
-    return {"model": [model], "source": [source], "content": [pickle.dumps(content)]}
-
-
 class Blocks:
     """A DataFrame with one block per row. It is checkpointed, so a lost executor only has to reload its blocks."""
 
@@ -80,12 +77,16 @@ class Blocks:
         self, measure: Callable[[Any], Iterable[tuple[int, Any]]], conclude: Callable[[int, Any], Any]
     ) -> dict[int, Any]:
         """Add up what ``measure`` yields per model over all blocks, and collect ``conclude(model, total)``."""
-        sources = self.partitions
-        partials = self._frame.mapInArrow(_measurer(measure, conclude if sources == 1 else None), _PARTIALS)
+        # A measurement can be larger than a partition, so their number follows the cluster and not the data.
+        sources = min(self.partitions, TASKS_PER_CORE * self._frame.sparkSession.sparkContext.defaultParallelism)
+        blocks = self._frame.coalesce(sources) if sources < self.partitions else self._frame
+        partials = blocks.mapInArrow(partial(_measure, measure, conclude if sources == 1 else None), _PARTIALS)
         while sources > 1:
             sources = math.ceil(sources / FAN_IN)
-            groups = partials.groupBy("model", F.expr(f"source DIV {FAN_IN}").alias("merged_source"))
-            partials = groups.applyInArrow(_merger(conclude if sources == 1 else None), _PARTIALS)
+            # A fixed order of addition makes floating-point totals repeatable.
+            gathered = partials.repartition("model", F.expr(f"source DIV {FAN_IN}"))
+            ordered = gathered.sortWithinPartitions("model", "source")
+            partials = ordered.mapInArrow(partial(_merge, FAN_IN, conclude if sources == 1 else None), _PARTIALS)
         return {model: pickle.loads(content) for model, _, content in partials.collect()}
 
     def release(self) -> None:
@@ -93,24 +94,21 @@ class Blocks:
         self._frame.unpersist()
 
 
-def _measurer(measure, conclude):
-    def measure_partition(batches):
-        totals = {}
-        for block in _blocks_in(batches):
-            for model, part in measure(block):
-                totals[model] = totals[model] + part if model in totals else part
-        source = TaskContext.get().partitionId()
-        for model, total in totals.items():
-            yield pa.record_batch(_partial(model, source, conclude(model, total) if conclude else total))
+def _partial(model: int, source: int, total: Any, conclude) -> pa.RecordBatch:
+    content = pickle.dumps(conclude(model, total) if conclude else total)
+    return pa.record_batch({"model": [model], "source": [source], "content": [content]})
 
-    return measure_partition
 
+def _measure(measure, conclude, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = {}
+    for block in _blocks_in(batches):
+        for model, part in measure(block):
+            totals[model] = totals[model] + part if model in totals else part
+    for model, total in totals.items():
+        yield _partial(model, TaskContext.get().partitionId(), total, conclude)
 
-def _merger(conclude):
-    def merge_partials(key, partials):
-        model, source = (part.as_py() for part in key)
-        # A fixed order of addition makes floating-point totals repeatable.
-        total = reduce(add, _unpack(partials.sort_by("source")["content"]))
-        return pa.table(_partial(model, source, conclude(model, total) if conclude else total))
 
-    return merge_partials
+def _merge(fan_in: int, conclude, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in zip(*batch.columns))
+    for (model, source), run in groupby(rows, lambda row: (row[0].as_py(), row[1].as_py() // fan_in)):
+        yield _partial(model, source, reduce(add, _unpack(content for _, _, content in run)), conclude)

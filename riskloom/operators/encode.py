@@ -15,7 +15,7 @@ from riskloom.functions import sql
 from riskloom.operators.columns import cells, slot_name, stack_cells, text_columns, with_expressions
 from riskloom.operators.feature_matrix import FeatureMatrix
 from riskloom.operators.feature_table import FeatureTable
-from riskloom.operators.ranking import with_position
+from riskloom.operators.ranking import with_running_totals
 from riskloom.operators.rows import has_level
 from riskloom.sources.workspace import materialize
 
@@ -52,9 +52,11 @@ def level_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def vocabulary(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``level_counts`` with each level's 0-based place in its column, in code point order."""
-    counts = materialize(level_counts(tables))
-    ranked = with_position(counts, "category", "category_position", by=["table_name", "column_name"])
-    return ranked.selectExpr("table_name", "column_name", "category", "CAST(category_position AS INT)", "row_count")
+    column = ["table_name", "column_name"]
+    counts = materialize(level_counts(tables)).withColumn("levels", F.lit(1))
+    return with_running_totals(counts, "category", ["levels"], column).selectExpr(
+        *column, "category", "CAST(levels_so_far - 1 AS INT) AS category_position", "row_count"
+    )
 
 
 def learn_levels(tables: Mapping[str, DataFrame], stored: DataFrame | None = None) -> dict[str, Levels]:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from riskloom.functions import scalar, sql
 from riskloom.operators.columns import with_expressions
 from riskloom.operators.feature_matrix import FeatureMatrix
-from riskloom.operators.statistics import feature_statistic
+from riskloom.operators.statistics import feature_statistic, finite_counts
 
 Fills = Mapping[str, float | None]
 
@@ -20,9 +20,9 @@ def learn_fills(train: FeatureMatrix, method: str = "median") -> dict[str, float
 
 
 def fill_gaps(df: DataFrame, fills: Fills) -> DataFrame:
-    """Put each column's fill in its null, NaN and infinite cells. Columns without a fill are dropped."""
-    filled = {name: scalar.finite_or(sql.quoted(name), fill) for name, fill in fills.items() if fill is not None}
-    return with_expressions(df, filled, drop=fills.keys() - filled.keys())
+    """Put each column's fill in its null and NaN cells."""
+    filled = {name: f"coalesce({scalar.measure(sql.quoted(name))}, {sql.number(by)})" for name, by in fills.items()}
+    return with_expressions(df, filled)
 
 
 def infinity_replaced(value: str, replacement: str) -> str:
@@ -37,15 +37,25 @@ def replace_infinities(df: DataFrame, replacements: Fills) -> DataFrame:
 
 
 def impute(
-    train: DataFrame, *others: DataFrame, columns: list[str], missing: str = "median", infinite: str | None = None
+    train: DataFrame,
+    *others: DataFrame,
+    columns: list[str],
+    missing: str | None = "median",
+    infinite: str | None = "missing",
 ) -> list[DataFrame]:
     """Fill ``train`` and the other tables from ``train``, and drop the columns that are empty there from all of them.
 
-    Infinities count as missing, unless ``infinite`` names a statistic of their own.
+    Infinities first become ``missing`` or get a statistic of their own; gaps then get the statistic named by
+    ``missing``. None skips either step.
     """
-    tables = [train, *others]
+    tables, matrix = [train, *others], FeatureMatrix.of(train, columns)
     if infinite is not None:
-        replacements = learn_fills(FeatureMatrix.of(train, columns), infinite)
-        tables = [replace_infinities(table, replacements) for table in tables]
-    fills = learn_fills(FeatureMatrix.of(train, columns), missing)
-    return [fill_gaps(table, fills) for table in tables]
+        by = dict.fromkeys(columns) if infinite == "missing" else learn_fills(matrix, infinite)
+        tables = [replace_infinities(table, by) for table in tables]
+    if missing is None:
+        empty = [name for name, count in finite_counts(matrix).items() if not count]
+    else:
+        fills = learn_fills(matrix, missing)
+        tables = [fill_gaps(table, fills) for table in tables]
+        empty = [name for name, fill in fills.items() if fill is None]
+    return [with_expressions(table, {}, drop=empty) for table in tables]

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
@@ -38,10 +39,11 @@ def with_range(df: DataFrame, column: str, cuts: Iterable[float]) -> DataFrame:
     """Add ``RANGE``, the number of cuts at or below the column's value, which must not be missing."""
     splits = sorted({-math.inf, *cuts, math.inf})
     if len(splits) == 2:
-        return df.withColumn(RANGE, F.lit(0.0))
+        return df.withColumn(RANGE, F.lit(0))
     # Adding zero turns -0.0 into 0.0, so that equal values share a range.
     numbered = df.withColumn("_number", F.expr(f"{_sort_number(df, column)} + 0D"))
-    return Bucketizer(splits=splits, inputCol="_number", outputCol=RANGE).transform(numbered).drop("_number")
+    bucketed = Bucketizer(splits=splits, inputCol="_number", outputCol="_bucket").transform(numbered)
+    return bucketed.selectExpr("* EXCEPT (_number, _bucket)", f"CAST(_bucket AS INT) AS {RANGE}")
 
 
 def with_running_totals(
@@ -70,7 +72,12 @@ def with_running_totals(
     return joined.withColumns(so_far).drop(RANGE, *(f"{name}_offset" for name in amounts))
 
 
-def with_position(df: DataFrame, order: str, name: str, by: Sequence[str] = ()) -> DataFrame:
-    """Add each row's 0-based position in its group by the ``order`` column, which must be unique and not null."""
-    counted = with_running_totals(df.withColumn("_row", F.lit(1)), order, ["_row"], by)
-    return counted.withColumn(name, F.col("_row_so_far") - 1).drop("_row", "_row_so_far", "_row_total")
+def with_position(df: DataFrame, order: str, name: str) -> DataFrame:
+    """Add each row's 0-based position by the ``order`` column, which must be unique and not null."""
+    cuts = range_cuts(df, order)
+    ranged = with_range(df, order, cuts)
+    sizes = dict(ranged.groupBy(RANGE).count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(len(cuts))), initial=0)
+    start = F.expr(f"{sql.array(f'{rows}L' for rows in starts)}[{RANGE}]")
+    within = F.row_number().over(Window.partitionBy(RANGE).orderBy(order)) - 1
+    return ranged.withColumn(name, start + within).drop(RANGE)

@@ -46,10 +46,10 @@ def test_every_rank_of_any_bigints(spark, values):
     assert list(found.values()) == sorted(values)
 
 
-def test_positions_per_group_match_a_plain_sort(spark):
-    data = pd.DataFrame({"key": np.random.default_rng(1).permutation(3000) ** 3 + 2**60, "part": np.arange(3000) % 3})
-    ranked = with_position(spark.createDataFrame(data), "key", "place", by=["part"]).toPandas().sort_values("key")
-    assert ranked.place.tolist() == ranked.groupby("part").cumcount().tolist()
+@pytest.mark.parametrize("rows", [0, 1, 3000])
+def test_positions_match_a_plain_sort_even_for_keys_that_doubles_cannot_tell_apart(spark, rows):
+    keys = spark.range(rows).selectExpr(f"id * id * id + {2**60} AS key", "id").repartition(5)
+    assert rows_of(with_position(keys, "key", "place").drop("key")) == [(n, n) for n in range(rows)]
 
 
 @pytest.mark.parametrize("cuts", [(), (0.0,), (-5.0, 1.0, 2.5, 99.0)])
@@ -81,6 +81,12 @@ def test_infinities_can_get_a_statistic_of_their_own(spark):
     assert filled(impute(train, columns=["x"], missing="mode", infinite="mean")) == [[1, 1, 10, 4, 1]]
 
 
+def test_either_step_can_be_skipped(spark):
+    train = column(spark, [1.0, math.inf, None])
+    assert filled(impute(train, columns=["x"], infinite=None)) == [[1, math.inf, 1]]
+    assert filled(impute(train, columns=["x"], missing=None)) == [[1, None, None]]
+
+
 def test_only_columns_that_are_empty_in_train_are_dropped(spark):
     train = spark.createDataFrame([(None, 4)], "a int, b int")
     test = spark.createDataFrame([(7, None)], "a int, b int")
