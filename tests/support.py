@@ -1,6 +1,7 @@
 """Helpers for comparing results with DuckDB and with brute force."""
 
 from contextlib import contextmanager
+from functools import cache
 
 import duckdb
 import numpy as np
@@ -10,6 +11,7 @@ import pyarrow.compute as pc
 from riskloom.sources.schemas import SCHEMAS
 
 
+@cache
 def run_sql(folder, statement):
     """The result of a DuckDB statement over the input tables, as an Arrow table."""
     with duckdb.connect() as connection:
@@ -91,7 +93,10 @@ def solve_logistic(values, labels, c=1.0, class_weight="none", fit_intercept=Tru
         rows = np.vstack([design * (roots / (odds + 1 / odds))[:, None], penalty])
         step = np.linalg.lstsq(rows / scale, np.concatenate([-signs * roots * odds, -terms[:-1]]))[0] / scale
         tries = [terms + step / 2**halvings for halvings in range(8)]
-        terms = min(tries, key=lambda point: logistic_objective(point, values, labels, c, class_weight, fit_intercept))
+        best = min([terms, *tries], key=lambda t: logistic_objective(t, values, labels, c, class_weight, fit_intercept))
+        if best is terms:
+            break
+        terms = best
     return terms
 
 
