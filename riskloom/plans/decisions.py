@@ -13,7 +13,7 @@ from riskloom.operators.sampling import undersample_conditions
 from riskloom.operators.thresholds import best_threshold, threshold_curve
 from riskloom.plans.datasets import DRIFT_TEST, DRIFT_TRAIN, LEADING, Recipe, build_datasets
 from riskloom.plans.matrix import LABELLED, Tables, matrix_like_training
-from riskloom.plans.tuning import model_registry
+from riskloom.plans.tuning import WIDE_SETTINGS, model_registry
 from riskloom.sources.schemas import KEY, LABEL
 from riskloom.sources.store import StoredTable
 from riskloom.sources.workspace import materialize
@@ -43,6 +43,7 @@ def train_and_decide(tables: Tables, output: str, learner: str = "logistic", **s
     loans. The model is registered with it and with the recipe of its features.
     """
     spark = tables[LABELLED].sparkSession
+    settings = {**WIDE_SETTINGS.get(learner, {}), **settings}
     datasets = build_datasets(tables, output, drift=True)
     features = datasets[DRIFT_TRAIN].table.read()
     labels = tables[LABELLED].select(KEY, LABEL)

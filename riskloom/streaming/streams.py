@@ -25,13 +25,14 @@ def read_arrivals(spark: SparkSession, path: str, table: str, files_per_batch: i
 def replay_table(spark: SparkSession, folder: str, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored input table as a stream of several batches, to backfill a streaming job.
 
-    The table is read in place. Only if it has fewer files than batches is it first cut into that many.
+    The table is read in place. Only if it has fewer files than batches is it first copied into smaller ones.
     """
     stored, path = read_table(spark, folder, table), table_path(folder, table)
     file_count = len(stored.inputFiles())
     if file_count < batches:
-        path, file_count = scratch_path(spark, "replay"), batches
-        stored.repartition(batches).write.parquet(path)
+        path = scratch_path(spark, "replay")
+        stored.write.option("maxRecordsPerFile", math.ceil(stored.count() / batches)).parquet(path)
+        file_count = len(spark.read.schema(stored.schema).parquet(path).inputFiles())
     return read_arrivals(spark, path, table, math.ceil(file_count / batches))
 
 

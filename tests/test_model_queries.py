@@ -6,8 +6,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from riskloom.learning.spaces import default_space, one_of
+from riskloom.learning.strategies import GridSearch
+from riskloom.plans.application_models import search_application_model
+from riskloom.plans.tuning import model_registry
 from riskloom.queries import sampling_sql, searches, streams, training
 from riskloom.queries.applications_sql import NUMBERS
+from riskloom.sources.tables import read_labelled
 from tests.support import brute_force_auc, logistic_objective, logistic_scores, run_sql, solve_logistic
 
 FEATURES = list(NUMBERS)
@@ -129,3 +134,12 @@ def test_random_search_finds_a_useful_forest(spark, small_folder, applicants):
     assert_best_is_marked(trials)
     assert len(trials) == 10 and trials.max_depth.between(3, 20).all() and trials.n_estimators.between(100, 300).all()
     assert trials.mean_auc.max() >= brute_force_auc(applicants.target, applicants.ext_score_2) - 0.05
+
+
+@pytest.mark.parametrize("learner", ["random_forest", "boosted_depthwise", "boosted_leaf_limited"])
+def test_a_corner_of_each_tree_grid_is_searched_and_its_winner_registered(spark, tiny_folder, tmp_path, learner):
+    corner = {name: one_of(options.values[-1]) for name, options in default_space(learner, "grid").items()}
+    grid = GridSearch(corner | {"n_estimators": one_of(2), "max_depth": one_of(None, 2)})
+    trials = search_application_model(read_labelled(spark, tiny_folder), learner, grid, str(tmp_path)).toPandas()
+    assert_best_is_marked(trials)
+    assert model_registry(spark, str(tmp_path)).load(learner).metrics == {"auc_test_cv": trials.mean_auc.max()}
