@@ -161,6 +161,27 @@ def test_trees_generalise_and_do_not_depend_on_the_partitioning(spark, training,
     assert brute_force_auc(outcomes, scores) > 0.83
 
 
+def test_boosting_survives_losing_its_cached_blocks_before_every_pass(spark, training, monkeypatch):
+    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 3)
+    settings, aggregate = {"n_estimators": 6, "max_depth": 2}, blocks.Blocks.aggregate
+    expected = fit_one(training, "boosted_depthwise", **settings).predict(VALUES)
+
+    def aggregate_without_cache(self, measure, conclude):
+        self.release()
+        return aggregate(self, measure, conclude)
+
+    monkeypatch.setattr(blocks.Blocks, "aggregate", aggregate_without_cache)
+    more_than_the_tasks_of_a_pass = blocks.TASKS_PER_CORE * spark.sparkContext.defaultParallelism + 1
+    with TrainingSet(as_examples(spark, VALUES, LABELS), partitions=more_than_the_tasks_of_a_pass) as spread:
+        np.testing.assert_array_equal(fit_one(spread, "boosted_depthwise", **settings).predict(VALUES), expected)
+
+
+def test_a_model_that_outgrows_its_bound_is_refused(training, monkeypatch):
+    monkeypatch.setattr(trees, "MAX_NODES", 200)
+    with pytest.raises(ValueError, match="outgrew"):
+        fit_one(training, "random_forest")
+
+
 @pytest.mark.parametrize("learner", LEARNERS)
 def test_constant_features_and_blocks_without_members_give_the_base_rate(spark, learner):
     settings = {"logistic": {}, "random_forest": {"bootstrap": False}}.get(learner, {"n_estimators": 2})
