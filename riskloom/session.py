@@ -24,16 +24,25 @@ DEFAULT_SETTINGS = {
 }
 MAX_CONCURRENT_ACTIONS = 8
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 def create_session(name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. Without ``master``, the one given to ``spark-submit`` applies."""
+    """Start a session. Without ``master``, the one given to ``spark-submit`` applies.
+
+    On a single machine a shuffle gets one partition per core, unless the settings say otherwise.
+    """
     builder = SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and not context.getConf().contains(_PARTITIONS_SETTING):
+        spark.conf.set(_PARTITIONS_SETTING, context.defaultParallelism)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions the session wants after a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_PARTITIONS_SETTING))
 
 
 def map_together(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
