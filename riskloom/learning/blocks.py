@@ -64,11 +64,6 @@ class Blocks:
         spread = rows.repartition(partitions, "id").sortWithinPartitions("id")
         return cls(spread.mapInArrow(lambda batches: _pack(map(pack, filter(len, batches))), _BLOCKS), partitions)
 
-    def map(self, change: Callable[[Any], Any]) -> Blocks:
-        """New blocks, each made from one of these."""
-        changed = self._frame.mapInArrow(lambda batches: _pack(map(change, _blocks_in(batches))), _BLOCKS)
-        return Blocks(changed, self.partitions)
-
     def rows(self, expand: Callable[[Any], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
         """Ordinary rows made from every block."""
         return self._frame.mapInArrow(lambda batches: chain.from_iterable(map(expand, _blocks_in(batches))), schema)

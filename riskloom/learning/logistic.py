@@ -8,22 +8,20 @@ square of the feature count, so it suits up to a few thousand features.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import groupby
 
 import numpy as np
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import sql
 from riskloom.learning.training import Block, Fit, Trainer, TrainingSet, sigmoid
 from riskloom.operators.sampling import balanced_weights
 
-log = logging.getLogger(__name__)
-
 CLASS_WEIGHTS = ("none", "balanced")
 MAX_PASSES = 500
 
@@ -52,6 +50,23 @@ class LogisticModel:
         terms = F.zip_with(features, weights, lambda value, weight: value * weight)
         return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(float(self.intercept)), lambda total, term: total + term)))
 
+    def with_score(self, df: DataFrame, features: Column) -> DataFrame:
+        """Add ``score``, the probability of class 1 for an ``array<double>`` column."""
+        return df.withColumn("score", self.score(features))
+
+    def save(self, path: str) -> dict:
+        """The whole model as JSON data. It needs no folder."""
+        return {"coefficients": self.coefficients.tolist(), "intercept": self.intercept}
+
+    @classmethod
+    def load(cls, path: str, record: dict) -> LogisticModel:
+        """The inverse of ``save``."""
+        return cls(np.array(record["coefficients"]), record["intercept"])
+
+
+class ConvergenceError(RuntimeError):
+    """A fit did not reach its minimum."""
+
 
 @dataclass(frozen=True, eq=False)
 class _Descent:
@@ -60,7 +75,6 @@ class _Descent:
     subset: int
     loss_weights: np.ndarray
     fit_intercept: bool
-    least_gain: float
     point: np.ndarray
     step: np.ndarray
     objective: float = np.inf
@@ -104,13 +118,20 @@ def _advance(descents: Mapping[int, _Descent], number: int, totals: np.ndarray)
     promised = abs(gradient @ step) / 2
     if promised <= PRECISION * objective:
         return replace(descent, point=tried + step, converged=True)
-    return replace(descent, point=tried, step=step, objective=objective, converged=promised <= descent.least_gain)
+    return replace(descent, point=tried, step=step, objective=objective)
+
+
+def _score_subsets(models: Sequence[LogisticModel], subsets: Sequence[int], block: Block) -> Iterator[pa.RecordBatch]:
+    for number, (model, subset) in enumerate(zip(models, subsets)):
+        rows = block.members(subset)
+        scores = model.predict(block.values[rows])
+        yield pa.record_batch({"fit": np.full(len(rows), number), "label": block.labels[rows], "score": scores})
 
 
 class LogisticTrainer(Trainer):
-    """Settings: ``c`` (1), ``class_weight`` (``none`` or ``balanced``), ``fit_intercept`` (true) and ``tolerance``.
+    """Settings: ``c`` (1), ``class_weight`` (``none`` or ``balanced``) and ``fit_intercept`` (true).
 
-    A fit runs to its minimum, unless a step promises less than ``tolerance`` (0) of log loss per row.
+    Every fit runs to its minimum, or fails with a ``ConvergenceError``.
     """
 
     name = "logistic"
@@ -134,14 +155,11 @@ class LogisticTrainer(Trainer):
         ends = self._descend([self._start(fit.subset, **fit.settings) for fit in fits])
         return [LogisticModel(end.point[:-1], float(end.point[-1])) for end in ends]
 
-    def _start(
-        self,
-        subset: int,
-        c: float = 1.0,
-        class_weight: str = "none",
-        fit_intercept: bool = True,
-        tolerance: float = 0.0,
-    ) -> _Descent:
+    def scores(self, models: Sequence[LogisticModel], subsets: Sequence[int]) -> DataFrame:
+        score = partial(_score_subsets, models, subsets)
+        return self.training.blocks.rows(score, "fit bigint, label int, score double")
+
+    def _start(self, subset: int, c: float = 1.0, class_weight: str = "none", fit_intercept: bool = True) -> _Descent:
         if class_weight not in CLASS_WEIGHTS:
             raise ValueError(f"Unknown class weight {class_weight!r}; choose from {', '.join(CLASS_WEIGHTS)}")
         if c <= 0:
@@ -149,19 +167,17 @@ class LogisticTrainer(Trainer):
         self.training.require_both_classes(subset)
         counts = self.training.class_counts[subset]
         weights = balanced_weights(counts) if class_weight == "balanced" else {0: 1.0, 1: 1.0}
-        origin, least_gain = np.zeros(self.training.width + 1), tolerance * c * sum(counts.values())
-        start = _Descent(subset, c * np.array([weights[0], weights[1]]), fit_intercept, least_gain, origin, origin)
+        origin = np.zeros(self.training.width + 1)
+        start = _Descent(subset, c * np.array([weights[0], weights[1]]), fit_intercept, origin, origin)
         return replace(start, point=self._anchors.get(_family(start), origin))
 
     def _descend(self, starts: Sequence[_Descent]) -> list[_Descent]:
-        descents = dict(enumerate(starts))
-        for _ in range(MAX_PASSES):
-            active = {number: descent for number, descent in descents.items() if not descent.converged}
-            if not active:
-                break
+        descents, passes = dict(enumerate(starts)), 0
+        while active := {number: descent for number, descent in descents.items() if not descent.converged}:
+            if passes == MAX_PASSES:
+                raise ConvergenceError(f"{len(active)} logistic fits did not converge in {passes} passes")
             descents |= self.training.blocks.aggregate(partial(_measure, active), partial(_advance, active))
-        else:
-            log.warning("%d logistic fits did not converge in %d passes", len(active), MAX_PASSES)
+            passes += 1
         return list(descents.values())
 
 

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import io
+import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
 from typing import Any
 
-import numpy as np
 from pyspark.sql import SparkSession
 
 from riskloom.learning.logistic import LogisticModel
@@ -18,6 +17,8 @@ from riskloom.learning.trees import TreeModel
 from riskloom.sources import files
 from riskloom.sources.store import Versions
 
+Metrics = Mapping[str, float]
+
 _MODEL_TYPES = {kind.__name__: kind for kind in (LogisticModel, TreeModel)}
 
 
@@ -29,34 +30,41 @@ class ModelVersion:
     version: int
     scorer: Scorer
     settings: Settings
-    metrics: Mapping[str, float]
+    metrics: Metrics
     notes: Mapping[str, Any]
 
 
 class ModelRegistry:
-    """A folder of models by name. They are stored as JSON and plain arrays, so loading one never runs stored code."""
+    """A folder of models by name. They are stored as JSON and Parquet, so loading one never runs stored code."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
     def register(
-        self, name: str, scorer: Scorer, settings: Settings, metrics: Mapping[str, float] | None = None, **notes: Any
+        self,
+        name: str,
+        scorer: Scorer,
+        settings: Settings,
+        metrics: Metrics | Callable[[Scorer], Metrics] | None = None,
+        **notes: Any,
     ) -> int:
-        """Store a model as the next version of a name and return its number. Earlier versions stay as they are."""
-        arrays, file_name = io.BytesIO(), f"model-{uuid.uuid4().hex}.npz"
-        np.savez_compressed(arrays, **vars(scorer.model))
-        files.create_file(self.spark, f"{self.folder}/{name}/{file_name}", arrays.getvalue())
-        return self._versions(name).publish(
-            {
-                "model_type": type(scorer.model).__name__,
-                "model_file": file_name,
-                "preparation": asdict(scorer.preparation),
-                "settings": dict(settings),
-                "metrics": dict(metrics or {}),
-                "notes": notes,
-            }
-        )
+        """Store a model as the next version of a name and return its number. Earlier versions stay as they are.
+
+        If ``metrics`` is a function, it measures the model as it is read back from its stored form.
+        """
+        model_folder = f"model-{uuid.uuid4().hex}"
+        record = {
+            "model_type": type(scorer.model).__name__,
+            "model_folder": model_folder,
+            "preparation": asdict(scorer.preparation),
+            "settings": dict(settings),
+            "notes": notes,
+        }
+        path = f"{self.folder}/{name}/{model_folder}"
+        files.create_file(self.spark, f"{path}.json", json.dumps(scorer.model.save(path)).encode())
+        measured = metrics(self._scorer(name, record)) if callable(metrics) else metrics
+        return self._versions(name).publish({**record, "metrics": dict(measured or {})})
 
     def versions(self, name: str) -> list[int]:
         """The stored version numbers of a name, in ascending order."""
@@ -69,11 +77,13 @@ class ModelRegistry:
             raise LookupError(f"{self.folder} has no {name!r} model" + (f" with version {version}" if stored else ""))
         version = version or stored[-1]
         record = self._versions(name).read(version)
-        content = files.read_bytes(self.spark, f"{self.folder}/{name}/{record['model_file']}")
-        with np.load(io.BytesIO(content)) as arrays:
-            fields = {field: array if array.ndim else array.item() for field, array in arrays.items()}
-        scorer = Scorer(Preparation(**record["preparation"]), _MODEL_TYPES[record["model_type"]](**fields))
+        scorer = self._scorer(name, record)
         return ModelVersion(name, version, scorer, record["settings"], record["metrics"], record["notes"])
 
+    def _scorer(self, name: str, record: Mapping[str, Any]) -> Scorer:
+        path = f"{self.folder}/{name}/{record['model_folder']}"
+        description = json.loads(files.read_bytes(self.spark, f"{path}.json"))
+        return Scorer(Preparation(**record["preparation"]), _MODEL_TYPES[record["model_type"]].load(path, description))
+
     def _versions(self, name: str) -> Versions:
         return Versions(self.spark, f"{self.folder}/{name}")

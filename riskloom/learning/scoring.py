@@ -71,12 +71,12 @@ class Scorer:
 
     def score(self, df: DataFrame) -> DataFrame:
         """Add ``score``, the probability of class 1."""
-        return df.withColumn("score", self.model.score(F.expr(self.preparation.vector(df))))
+        return self.model.with_score(df, F.expr(self.preparation.vector(df)))
 
 
 def score_examples(examples: DataFrame, model: Model) -> DataFrame:
     """Replace the ``features`` of examples by their ``score``."""
-    return examples.withColumn("score", model.score(F.col("features"))).drop("features")
+    return model.with_score(examples, F.col("features")).drop("features")
 
 
 def auc_and_accuracy(scores: DataFrame, by: Sequence[str]) -> DataFrame:

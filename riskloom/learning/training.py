@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 from typing import Any, ClassVar, NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
+from riskloom.functions import scalar
 from riskloom.functions.vectors import to_matrix
 from riskloom.learning.blocks import Blocks
 from riskloom.sources.workspace import ship_package
@@ -45,13 +47,17 @@ class Block(NamedTuple):
 
 
 class Model(Protocol):
-    """A fitted classifier. It is a dataclass of arrays and numbers, which is all that saving it relies on."""
+    """A fitted classifier."""
 
-    def predict(self, values: np.ndarray) -> np.ndarray:
-        """The probability of class 1 for each row of a matrix."""
+    def with_score(self, df: DataFrame, features: Column) -> DataFrame:
+        """Add ``score``, the probability of class 1 for an ``array<double>`` column."""
 
-    def score(self, features: Column) -> Column:
-        """The probability of class 1 for an ``array<double>`` column."""
+    def save(self, path: str) -> dict:
+        """Describe the model as JSON data. What does not fit there goes to a new folder at ``path``."""
+
+    @classmethod
+    def load(cls, path: str, record: dict) -> Model:
+        """The inverse of ``save``."""
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -60,15 +66,11 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def _pack(batch: pa.RecordBatch) -> Block:
-    ids, labels, subsets = (batch[name].to_numpy() for name in ("id", "label", "subsets"))
-    values = to_matrix(batch["features"])
-    if not np.isfinite(values).all() or not np.isin(labels, (0, 1)).all():
-        raise ValueError("Training needs finite features and labels that are 0 or 1")
-    return Block(ids, labels, subsets, values)
+    return Block(*(batch[name].to_numpy() for name in ("id", "label", "subsets")), to_matrix(batch["features"]))
 
 
 class TrainingSet:
-    """Examples (``id``, 0/1 ``label``, ``features``), packed for training, with subsets given as SQL conditions.
+    """Examples (``id``, 0/1 ``label``, ``features``) with subsets given as SQL conditions.
 
     Subsets may overlap, as the training parts of folds do, while every row is stored once. Use it in a ``with``
     statement, which frees the cached blocks.
@@ -78,21 +80,26 @@ class TrainingSet:
         if len(subsets) > MAX_SUBSETS:
             raise ValueError(f"At most {MAX_SUBSETS} subsets are supported")
         self.spark = examples.sparkSession
-        ship_package(self.spark)
         bits = " + ".join(f"if({condition}, {1 << n}L, 0L)" for n, condition in enumerate(subsets))
-        rows = examples.selectExpr("id", "label", f"{bits} AS subsets", "features").where("subsets != 0")
-        self.rows, self.width, self.fingerprint, *counts = rows.selectExpr(
+        self.frame = examples.selectExpr("id", "label", f"{bits} AS subsets", "features").where("subsets != 0")
+        self.rows, usable_rows, self.width, self.fingerprint, *counts = self.frame.selectExpr(
             "count(1)",
+            f"count_if(label IN (0, 1) AND forall(features, value -> abs(value) < {scalar.INFINITY}))",
             "coalesce(max(size(features)), 0)",
             "bit_xor(xxhash64(id, label, subsets, features))",
             *(f"count_if(getbit(subsets, {n}) = 1 AND label = {c})" for n in range(len(subsets)) for c in (0, 1)),
         ).first()
+        if usable_rows < self.rows:
+            raise ValueError("Training needs finite features and labels that are 0 or 1")
         self.class_counts = [{0: negatives, 1: positives} for negatives, positives in zip(counts[::2], counts[1::2])]
-        self.blocks = Blocks.of(rows, partitions or self._partitions(), _pack)
-
-    def _partitions(self) -> int:
         worthwhile = min(self.spark.sparkContext.defaultParallelism, self.rows // MIN_PARTITION_ROWS)
-        return max(1, worthwhile, math.ceil(self.rows * self.width / MAX_PARTITION_CELLS))
+        self.partitions = partitions or max(1, worthwhile, math.ceil(self.rows * self.width / MAX_PARTITION_CELLS))
+
+    @cached_property
+    def blocks(self) -> Blocks:
+        """The rows as cached NumPy blocks, for learners that make their own passes."""
+        ship_package(self.spark)
+        return Blocks.of(self.frame, self.partitions, _pack)
 
     def require_both_classes(self, subset: int) -> None:
         """Fail unless a subset has rows of both classes."""
@@ -103,7 +110,8 @@ class TrainingSet:
         return self
 
     def __exit__(self, *failure) -> None:
-        self.blocks.release()
+        if "blocks" in vars(self):
+            self.blocks.release()
 
 
 class Trainer:
@@ -123,7 +131,11 @@ class Trainer:
         """Do the work that these fits have in common, before they are trained in separate batches."""
 
     def fit(self, fits: Sequence[Fit]) -> list[Model]:
-        """Train all fits in shared passes over the data."""
+        """Train all fits."""
+        raise NotImplementedError
+
+    def scores(self, models: Sequence[Model], subsets: Sequence[int]) -> DataFrame:
+        """The ``label`` and ``score`` of each model on the rows of its subset, with the model's number in ``fit``."""
         raise NotImplementedError
 
     def __enter__(self) -> Trainer:

@@ -77,14 +77,15 @@ def model_versions(spark: SparkSession, folder: str) -> DataFrame:
     examples = preparation.examples(train, KEY, LABEL)
     with TrainingSet(examples) as training:
         fitted = LogisticTrainer(training).fit([Fit({"c": c}) for c in VERSIONED_PENALTIES])
-    models = dict(zip(VERSIONED_PENALTIES, fitted))
-    scores = stack_tables({str(c): score_examples(examples, model) for c, model in models.items()}, "c")
-    quality = {row.c: row for row in auc_and_accuracy(materialize(scores), ["c"]).collect()}
+
+    def measure(loaded: Scorer) -> dict[str, float]:
+        scores = loaded.score(train).selectExpr("'train' AS part", f"{LABEL} AS label", "score")
+        quality = auc_and_accuracy(materialize(scores), ["part"]).first()
+        return {"auc_train": quality.auc, "accuracy_train": quality.accuracy}
 
     registry = ModelRegistry(spark, scratch_path(spark, "models"))
-    for c, model in models.items():
-        metrics = {"auc_train": quality[str(c)].auc, "accuracy_train": quality[str(c)].accuracy}
-        registry.register("logistic", Scorer(preparation, model), {"c": c}, metrics, fitted_rows=training.rows)
+    for c, model in zip(VERSIONED_PENALTIES, fitted):
+        registry.register("logistic", Scorer(preparation, model), {"c": c}, measure, fitted_rows=training.rows)
     stored = [registry.load("logistic", version) for version in registry.versions("logistic")]
     return literal_table(
         spark,

@@ -3,11 +3,11 @@
 import numpy as np
 import pytest
 
-from riskloom.learning import blocks, boosting, trees
+from riskloom.learning import blocks, logistic
 from riskloom.learning.learners import LEARNERS, fit_model
 from riskloom.learning.logistic import LogisticTrainer
 from riskloom.learning.registry import ModelRegistry
-from riskloom.learning.scoring import Preparation, Scorer
+from riskloom.learning.scoring import Preparation, Scorer, score_examples
 from riskloom.learning.training import Fit, TrainingSet
 from tests.support import as_examples, brute_force_auc, logistic_objective, solve_logistic
 
@@ -34,44 +34,31 @@ def fit_one(training, learner, **settings):
         return trainer.fit([Fit(settings)])[0]
 
 
-def grow_by_brute_force(targets, weights, depth=99, leaves=999, rows=1, weight=0.0, gain=1e-9, l1=0.0, l2=0.0):
-    """Each row's leaf value in a tree that is grown best first by trying every split."""
+def predict(spark, model, values):
+    return score_examples(as_examples(spark, values), model).orderBy("id").toArrow()["score"].to_numpy()
 
-    def value(part):
-        return np.sign(targets[part].sum()) * max(abs(targets[part].sum()) - l1, 0) / (weights[part].sum() + l2)
 
-    def merit(part):
-        return value(part) ** 2 * (weights[part].sum() + l2)
+def grow_by_brute_force(targets, depth, rows=1, part=np.ones(900, bool)):
+    """Each row's leaf mean in a least-squares tree that is grown by trying every split."""
 
-    parts = [(np.ones(len(VALUES), bool), 0)]
-    while len(parts) < leaves:
-        options = [
-            (merit(left) + merit(right) - merit(part), n, [(left, level + 1), (right, level + 1)])
-            for n, (part, level) in enumerate(parts)
-            for column in (VALUES.T if level < depth else ())
-            for left, right in ((part & (column <= cut), part & (column > cut)) for cut in range(11))
-            if min(left.sum(), right.sum()) >= rows and min(weights[left].sum(), weights[right].sum()) >= weight
-        ]
-        best, n, halves = max(options, key=lambda option: option[0], default=(0, 0, None))
-        if best <= gain:
-            break
-        parts[n : n + 1] = halves
-    return sum(part * value(part) for part, _ in parts)
+    def merit(side):
+        return targets[side].sum() ** 2 / side.sum()
 
-
-def boost_by_brute_force(count, rate, **rules):
-    margins = np.full(len(LABELS), np.log(LABELS.mean() / (1 - LABELS.mean())))
-    for _ in range(count):
-        scores = 1 / (1 + np.exp(-margins))
-        margins += rate * grow_by_brute_force(LABELS - scores, scores * (1 - scores), **rules)
-    return 1 / (1 + np.exp(-margins))
+    halves = [(part & (column <= cut), part & (column > cut)) for column in VALUES.T for cut in range(11)]
+    halves = [pair for pair in halves if depth and min(map(np.sum, pair)) >= rows]
+    best = max(halves, key=lambda pair: sum(map(merit, pair)), default=None)
+    if best is None or sum(map(merit, best)) <= merit(part) + 1e-9:
+        return part * targets[part].mean()
+    return sum(grow_by_brute_force(targets, depth - 1, rows, side) for side in best)
 
 
-def leaf_sizes(model):
-    """The number of training rows in each leaf, tree by tree."""
-    nodes, bins = trees.Nodes(model.feature, model.cut, model.step, model.value), trees.binned(model.edges, VALUES)
-    reached = (nodes.descend(bins, np.arange(len(bins)), np.full(len(bins), root)) for root in model.roots)
-    return [np.unique(leaves, return_counts=True)[1] for leaves in reached]
+def boost_by_brute_force(count, rate, **rules):
+    """Friedman's boosting for labels of -1 and 1: every tree fits the gradient that all earlier ones leave."""
+    signs = 2.0 * LABELS - 1
+    margins = grow_by_brute_force(signs, **rules)
+    for _ in range(count - 1):
+        margins += rate * grow_by_brute_force(4 * signs / (1 + np.exp(2 * signs * margins)), **rules)
+    return 1 / (1 + np.exp(-2 * margins))
 
 
 def test_logistic_fits_reach_their_minimum_on_badly_scaled_and_repeated_columns(spark):
@@ -104,45 +91,50 @@ def test_features_with_gaps_are_refused(spark):
         fit_model(as_examples(spark, np.array([[1.0], [np.nan]]), [0, 1]), "logistic")
 
 
-@pytest.mark.parametrize(
-    ("settings", "rules"),
-    [({"max_depth": 3, "min_samples_leaf": 15}, {"depth": 3, "rows": 15}), ({"max_leaf_nodes": 7}, {"leaves": 7})],
-)
-def test_a_forest_without_chance_is_the_greedy_tree(training, settings, rules):
-    model = fit_one(training, "random_forest", n_estimators=2, bootstrap=False, max_features=4, **settings)
-    np.testing.assert_allclose(model.predict(VALUES), grow_by_brute_force(LABELS, np.ones(900), **rules), atol=1e-6)
+def test_a_logistic_fit_that_does_not_converge_fails(training, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_PASSES", 2)
+    with pytest.raises(logistic.ConvergenceError, match="2 passes"):
+        fit_one(training, "logistic")
 
 
-def test_leaves_that_do_not_fit_in_one_pass_are_split_in_the_next(training, monkeypatch):
-    monkeypatch.setattr(trees, "MAX_BINS_PER_PASS", 3 * 4 * trees.BINS)
-    model = fit_one(training, "random_forest", n_estimators=2, bootstrap=False, max_features=4, max_depth=3)
-    np.testing.assert_allclose(model.predict(VALUES), grow_by_brute_force(LABELS, np.ones(900), depth=3), atol=1e-6)
+def test_logistic_fits_survive_losing_their_cached_blocks_before_every_pass(spark, training, monkeypatch):
+    expected, aggregate = fit_one(training, "logistic").predict(VALUES), blocks.Blocks.aggregate
 
+    def aggregate_without_cache(self, measure, conclude):
+        self.release()
+        return aggregate(self, measure, conclude)
 
-def test_sequential_depthwise_boosting_matches_brute_force_with_all_penalties(training, monkeypatch):
-    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 4)
-    penalties = {"gamma": 1.5, "reg_alpha": 0.5, "reg_lambda": 3.0, "min_child_weight": 4.0}
-    model = fit_one(training, "boosted_depthwise", n_estimators=4, max_depth=3, overlap=1, **penalties)
-    expected = boost_by_brute_force(4, 0.3, depth=3, gain=1.5, l1=0.5, l2=3.0, weight=4.0)
-    np.testing.assert_allclose(model.predict(VALUES), expected, atol=1e-4)
+    monkeypatch.setattr(blocks, "FAN_IN", 4)
+    monkeypatch.setattr(blocks.Blocks, "aggregate", aggregate_without_cache)
+    more_than_the_tasks_of_a_pass = blocks.TASKS_PER_CORE * spark.sparkContext.defaultParallelism + 1
+    with TrainingSet(as_examples(spark, VALUES, LABELS), partitions=more_than_the_tasks_of_a_pass) as spread:
+        np.testing.assert_allclose(fit_one(spread, "logistic").predict(VALUES), expected, atol=1e-12)
 
 
-def test_sequential_leaf_limited_boosting_matches_best_first_growth(training):
-    model = fit_one(training, "boosted_leaf_limited", n_estimators=3, num_leaves=6, overlap=1)
-    np.testing.assert_allclose(model.predict(VALUES), boost_by_brute_force(3, 0.1, leaves=6, rows=20), atol=1e-4)
+def test_a_forest_without_chance_is_the_greedy_tree(spark, training):
+    settings = {"n_estimators": 2, "bootstrap": False, "max_features": 4, "max_depth": 3, "min_samples_leaf": 15}
+    scores = predict(spark, fit_one(training, "random_forest", **settings), VALUES)
+    np.testing.assert_allclose(scores, grow_by_brute_force(LABELS, depth=3, rows=15), atol=1e-9)
 
 
-def test_overlapping_trees_keep_their_limits_and_fit_the_residuals_of_all_earlier_trees(training):
-    model = fit_one(training, "boosted_leaf_limited", n_estimators=20, num_leaves=9, min_child_samples=25)
-    sizes = leaf_sizes(model)
-    assert len(sizes) == 20 and max(map(len, sizes)) == 9 and min(map(min, sizes)) >= 25
-    nodes, bins = trees.Nodes(model.feature, model.cut, model.step, model.value), trees.binned(model.edges, VALUES)
-    margins = np.full(900, model.base_margin)
-    for root in model.roots:
-        scores, leaves = 1 / (1 + np.exp(-margins)), nodes.descend(bins, np.arange(900), np.full(900, root))
-        steps = 0.1 * np.bincount(leaves, LABELS - scores)[leaves] / np.bincount(leaves, scores * (1 - scores))[leaves]
-        np.testing.assert_allclose(model.value[leaves], steps, atol=1e-4)
-        margins += steps
+@pytest.mark.parametrize(
+    ("learner", "settings", "rules"),
+    [
+        ("boosted_depthwise", {"max_depth": 3}, {"rate": 0.3, "depth": 3}),
+        ("boosted_leaf_limited", {"num_leaves": 7}, {"rate": 0.1, "depth": 2, "rows": 20}),
+    ],
+)
+def test_boosting_is_sequential_and_matches_brute_force(spark, training, learner, settings, rules):
+    scores = predict(spark, fit_one(training, learner, n_estimators=4, **settings), VALUES)
+    np.testing.assert_allclose(scores, boost_by_brute_force(4, **rules), atol=1e-9)
+
+
+@pytest.mark.parametrize(
+    ("learner", "budget"), [("random_forest", "max_leaf_nodes"), ("boosted_leaf_limited", "num_leaves")]
+)
+def test_no_tree_exceeds_its_budget_of_leaves(training, learner, budget):
+    ensemble = fit_one(training, learner, n_estimators=3, **{budget: 30}).ensemble
+    assert len(ensemble.trees) == 3 and all(8 < (tree.numNodes + 1) / 2 <= 30 for tree in ensemble.trees)
 
 
 @pytest.mark.parametrize(
@@ -152,45 +144,32 @@ def test_overlapping_trees_keep_their_limits_and_fit_the_residuals_of_all_earlie
         ("boosted_depthwise", {"n_estimators": 8, "max_depth": 3, "subsample": 0.7, "colsample_bytree": 0.8}),
     ],
 )
-def test_trees_generalise_and_do_not_depend_on_the_partitioning(spark, training, monkeypatch, learner, settings):
-    monkeypatch.setattr(blocks, "FAN_IN", 2)
+def test_trees_generalise_and_do_not_depend_on_the_partitioning_of_the_input(spark, training, learner, settings):
     unseen, outcomes = draw(2000, seed=1)
-    scores = fit_one(training, learner, **settings).predict(unseen)
-    with TrainingSet(as_examples(spark, VALUES, LABELS), partitions=3) as spread:
-        np.testing.assert_array_equal(fit_one(spread, learner, **settings).predict(unseen), scores)
+    scores = predict(spark, fit_one(training, learner, **settings), unseen)
+    again = fit_model(as_examples(spark, VALUES, LABELS).repartition(3), learner, **settings)
+    np.testing.assert_array_equal(predict(spark, again, unseen), scores)
     assert brute_force_auc(outcomes, scores) > 0.83
 
 
-def test_boosting_survives_losing_its_cached_blocks_before_every_pass(spark, training, monkeypatch):
-    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 3)
-    settings, aggregate = {"n_estimators": 6, "max_depth": 2}, blocks.Blocks.aggregate
-    expected = fit_one(training, "boosted_depthwise", **settings).predict(VALUES)
-
-    def aggregate_without_cache(self, measure, conclude):
-        self.release()
-        return aggregate(self, measure, conclude)
-
-    monkeypatch.setattr(blocks.Blocks, "aggregate", aggregate_without_cache)
-    more_than_the_tasks_of_a_pass = blocks.TASKS_PER_CORE * spark.sparkContext.defaultParallelism + 1
-    with TrainingSet(as_examples(spark, VALUES, LABELS), partitions=more_than_the_tasks_of_a_pass) as spread:
-        np.testing.assert_array_equal(fit_one(spread, "boosted_depthwise", **settings).predict(VALUES), expected)
-
-
-def test_a_model_that_outgrows_its_bound_is_refused(training, monkeypatch):
-    monkeypatch.setattr(trees, "MAX_NODES", 200)
-    with pytest.raises(ValueError, match="outgrew"):
-        fit_one(training, "random_forest")
+def test_boosting_copes_with_rounds_that_sample_no_row(spark):
+    model = fit_model(as_examples(spark, VALUES[:40], LABELS[:40]), "boosted_depthwise", n_estimators=6, subsample=0.01)
+    assert np.isfinite(predict(spark, model, VALUES)).all()
 
 
 @pytest.mark.parametrize("learner", LEARNERS)
-def test_constant_features_and_blocks_without_members_give_the_base_rate(spark, learner):
-    settings = {"logistic": {}, "random_forest": {"bootstrap": False}}.get(learner, {"n_estimators": 2})
+def test_constant_features_and_partitions_without_members_give_the_base_rate(spark, learner):
+    boosting = {"n_estimators": 6, "learning_rate": 0.6}
+    settings = {"logistic": {}, "random_forest": {"bootstrap": False}}.get(learner, boosting)
     examples = as_examples(spark, np.ones((30, 2)), [0, 0, 0, 1] * 7 + [0, 0])
     with TrainingSet(examples, ["id < 4", "true"], partitions=8) as sparse:
-        assert fit_one(sparse, learner, **settings).predict(np.ones((1, 2))) == pytest.approx(0.25, abs=1e-4)
+        assert predict(spark, fit_one(sparse, learner, **settings), np.ones((1, 2))) == pytest.approx(0.25, abs=1e-4)
 
 
-@pytest.mark.parametrize(("learner", "settings"), [("logistic", {}), ("boosted_depthwise", {"n_estimators": 2})])
+@pytest.mark.parametrize(
+    ("learner", "settings"),
+    [("logistic", {}), ("random_forest", {"n_estimators": 2}), ("boosted_depthwise", {"n_estimators": 2})],
+)
 def test_a_loaded_model_scores_exactly_like_the_fitted_one(spark, training, tmp_path, learner, settings):
     preparation = Preparation(dict.fromkeys("abcd", "double"), {"a": 99}, dict.fromkeys("abcd", 4.0))
     scorer, registry = Scorer(preparation, fit_one(training, learner, **settings)), ModelRegistry(spark, str(tmp_path))
@@ -198,7 +177,7 @@ def test_a_loaded_model_scores_exactly_like_the_fitted_one(spark, training, tmp_
     rows = spark.createDataFrame([(1.0, 9.0, 2.0, 3.0), (None, 8.0, 8.0, 99.0)], list("dcba"))
     scores = [row.score for row in registry.load("m").scorer.score(rows).collect()]
     assert scores == [row.score for row in scorer.score(rows).collect()]
-    assert scores == pytest.approx(scorer.model.predict(np.array([[3.0, 2, 9, 1], [4, 8, 8, 4]])))
+    assert scores == pytest.approx(predict(spark, scorer.model, np.array([[3.0, 2, 9, 1], [4, 8, 8, 4]])))
     with pytest.raises(ValueError, match="lacks the columns b"):
         registry.load("m").scorer.score(rows.drop("b"))
 
@@ -212,3 +191,9 @@ def test_versions_count_up_and_earlier_ones_stay(spark, training, tmp_path):
     for name, version in (("m", 3), ("other", None)):
         with pytest.raises(LookupError):
             registry.load(name, version)
+
+
+def test_metrics_can_be_measured_on_the_stored_copy(spark, training, tmp_path):
+    registry, scorer = ModelRegistry(spark, str(tmp_path)), Scorer(Preparation({}), fit_one(training, "logistic"))
+    registry.register("m", scorer, {}, lambda copy: {"new": copy.model is not scorer.model, "b": copy.model.intercept})
+    assert registry.load("m").metrics == {"new": True, "b": scorer.model.intercept}
