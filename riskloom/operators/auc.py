@@ -6,7 +6,6 @@ The input has a ``score`` that is not missing and a 0/1 ``label``. Pairs are cou
 from __future__ import annotations
 
 import math
-import sys
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,8 +13,9 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import sql
 from riskloom.operators.ranking import RANGE, range_cuts, with_range
+from riskloom.sources.workspace import materialize
 
-MAX_SKETCHED_GROUPS = 100
+MAX_BROADCAST_CUTS = 2_000_000
 
 _PAIRS = "CAST(positives AS DOUBLE) * negatives"
 _FLOATING_POINT_SLACK = 1e-12
@@ -55,13 +55,16 @@ def approximate_roc_auc(scores: DataFrame, by: Sequence[str] = (), max_width: fl
     bins = math.ceil(2.5 / max_width)
     shares = sql.array(sql.number(n / bins) for n in range(bins + 1))
     quantiles = F.expr(f"percentile_approx(score, {shares}, {8 * bins}) AS cuts")
-    sketches = scores.where("label = 1").groupBy(*by).agg(quantiles).take(MAX_SKETCHED_GROUPS + 1)
-    if len(sketches) > MAX_SKETCHED_GROUPS:
-        bounds = (f"auc AS auc_{name}" for name in ("estimate", "low", "high"))
-        return roc_auc(scores, by).selectExpr(*by, "positives", "negatives", *bounds)
-    cuts = {edge for row in sketches for cut in row.cuts or () for edge in (cut, math.nextafter(cut, math.inf))}
+    grouped = scores.withColumn("_group", F.struct(F.lit(0), *by))
+    cuts = materialize(grouped.where("label = 1").groupBy("_group").agg(quantiles))
+    if cuts.count() * bins <= MAX_BROADCAST_CUTS:
+        cuts = F.broadcast(cuts)
+    halving = sql.array(str(2**power) for power in reversed(range((bins + 1).bit_length())))
+    reached = f"aggregate({halving}, 0, (n, step) -> if(get(cuts, n + step - 1) <= score, n + step, n))"
     counted = (
-        with_range(scores, "score", {*cuts, sys.float_info.max})
+        grouped.join(cuts, "_group", "left")
+        .selectExpr("*", f"{reached} AS _reached")
+        .selectExpr("*", f"2 * _reached - CAST(get(cuts, _reached - 1) <=> score AS INT) AS {RANGE}")
         .groupBy(*by, RANGE)
         .agg(*class_totals(), F.expr("min(score) < max(score) AS is_mixed"))
         .selectExpr("*", f"{_PAIRS} / 2 AS wins", f"if(is_mixed, {_PAIRS} / 2, 0) AS doubt")

@@ -70,9 +70,15 @@ def test_exact_auc_matches_brute_force_and_lies_within_the_approximate_bounds(sp
     assert bounds.auc_high - bounds.auc_low <= 0.005
 
 
-def test_too_many_groups_to_sketch_get_the_exact_auc(four_rows, monkeypatch):
-    monkeypatch.setattr(auc, "MAX_SKETCHED_GROUPS", 0)
-    assert rows_of(auc.approximate_roc_auc(four_rows)) == [(2, 2, 0.625, 0.625, 0.625)]
+def test_many_groups_get_the_same_bounds_whether_or_not_their_cuts_are_broadcast(spark, monkeypatch):
+    scores = spark.range(30_000).selectExpr(
+        "nullif(id % 150, 0) AS g", "int(id % 7 < 3) AS label", "sin(id) + int(id % 7 < 3) AS score"
+    )
+    bounds, exact = rows_of(auc.approximate_roc_auc(scores, ["g"], 0.2)), rows_of(auc.roc_auc(scores, ["g"]))
+    assert len(bounds) == 150
+    assert all(low <= true[-1] <= high <= low + 0.2 for (*_, low, high), true in zip(bounds, exact))
+    monkeypatch.setattr(auc, "MAX_BROADCAST_CUTS", 0)
+    assert rows_of(auc.approximate_roc_auc(scores, ["g"], 0.2)) == bounds
 
 
 def test_approximate_auc_query(spark, folder):
