@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import sampling
-from riskloom.operators.neighbours import nearest_neighbours
+from riskloom.operators.neighbours import BOUNDED_VISITS, nearest_neighbours
 from riskloom.operators.smote import minority_label, synthetic_rows
 from riskloom.plans.application_models import application_examples, learn_preparation
 from riskloom.session import run_together
@@ -38,22 +38,22 @@ def balanced_class_weights(spark: SparkSession, folder: str) -> DataFrame:
     return sampling.with_balanced_weights(read_labelled(spark, folder), LABEL).select(KEY, LABEL, "weight")
 
 
-def _minority_neighbours(train: DataFrame, slack: float) -> DataFrame:
+def _minority_neighbours(train: DataFrame, **approximation) -> DataFrame:
     examples, counts = run_together(
         train.sparkSession, lambda: application_examples(train), lambda: sampling.class_counts(train, LABEL)
     )
     minority = examples.where(f"label = {minority_label(counts)}")
-    return nearest_neighbours(minority, slack=slack).withColumnRenamed("id", KEY)
+    return nearest_neighbours(minority, **approximation).withColumnRenamed("id", KEY)
 
 
 def minority_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The five exact nearest applicants of the rarer class for each of its applicants."""
-    return _minority_neighbours(read_labelled(spark, folder), slack=0.0)
+    return _minority_neighbours(read_labelled(spark, folder))
 
 
 def approx_minority_neighbours(spark: SparkSession, folder: str) -> DataFrame:
-    """Five near applicants of the rarer class for each of its applicants, found with fewer comparisons."""
-    return _minority_neighbours(read_labelled(spark, folder), NEIGHBOUR_SLACK)
+    """Five near applicants of the rarer class for each of its applicants, each found in at most 13 cells of 1,024."""
+    return _minority_neighbours(read_labelled(spark, folder), slack=NEIGHBOUR_SLACK, max_visits=BOUNDED_VISITS)
 
 
 def smote_oversample(spark: SparkSession, folder: str) -> DataFrame:
