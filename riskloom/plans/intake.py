@@ -1,17 +1,22 @@
-"""Taking in raw files of first-time applications."""
+"""Taking in raw CSV files: first-time applications, and whole deliveries of the credit tables."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.session import run_together
+from riskloom.operators.columns import stack_tables
+from riskloom.session import map_together, run_together
+from riskloom.sources.csv_deliveries import parse_files
 from riskloom.sources.csv_lines import parse_records, read_lines
-from riskloom.sources.schemas import APPLICATION_FILE_FIELDS, KEY
+from riskloom.sources.schemas import APPLICATION_FILE_FIELDS, KEY, REQUIRED_COLUMNS, SCHEMAS
 from riskloom.sources.store import StoredTable
 from riskloom.sources.workspace import materialize
 
 ACCEPTED = "applications"
 QUARANTINE = "applications_quarantine"
+DELIVERY_QUARANTINE = "deliveries_quarantine"
 
 
 def ingest_lines(lines: DataFrame, output: str) -> DataFrame:
@@ -34,3 +39,19 @@ def ingest_lines(lines: DataFrame, output: str) -> DataFrame:
 def ingest_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """``ingest_lines`` for a folder of UTF-8 CSV files that each start with a header."""
     return ingest_lines(read_lines(spark, folder), output)
+
+
+def ingest_deliveries(files: DataFrame, names: Sequence[str], output: str) -> tuple[dict[str, DataFrame], StoredTable]:
+    """The named credit tables from files (``table_name``, ``file_path``, ``content``), and the stored quarantine.
+
+    The quarantine holds the table, file, reason and text of every record that was set aside. Each is parsed once.
+    """
+
+    def parse(name: str) -> DataFrame:
+        return materialize(parse_files(files.where(files.table_name == name), SCHEMAS[name], REQUIRED_COLUMNS[name]))
+
+    parsed = dict(zip(names, map_together(files.sparkSession, parse, names)))
+    rejected = {name: records.where("reason IS NOT NULL").drop("values") for name, records in parsed.items()}
+    quarantine = StoredTable(files.sparkSession, f"{output}/{DELIVERY_QUARANTINE}")
+    quarantine.replace(stack_tables(rejected, "table_name"))
+    return {name: records.where("reason IS NULL").select("values.*") for name, records in parsed.items()}, quarantine

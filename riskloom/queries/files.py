@@ -9,7 +9,7 @@ from riskloom.operators.columns import nan_to_null, with_expressions
 from riskloom.plans.intake import ingest_lines
 from riskloom.sources.csv_lines import infer_field_types
 from riskloom.sources.schemas import APPLICATION_FILE_FIELDS
-from riskloom.sources.store import StoredTable
+from riskloom.sources.store import CsvExport
 from riskloom.sources.tables import read_table
 from riskloom.sources.workspace import scratch_path
 
@@ -28,6 +28,6 @@ def csv_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
 def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Export the earlier applications with a ratio that can be infinite, and return what the next job would read."""
     previous = nan_to_null(read_table(spark, folder, "previous_application"))
-    export = StoredTable(spark, scratch_path(spark, "previous-applications") + ".csv")
+    export = CsvExport(spark, scratch_path(spark, "previous-applications") + ".csv")
     export.replace(with_expressions(previous, {"app_credit_perc": scalar.ratio("amt_application", "amt_credit")}))
     return export.read()

@@ -51,13 +51,16 @@ def read_exported_csv(spark: SparkSession, path: str, schema: StructType) -> Dat
     return spark.read.options(**_DIALECT, lineSep="\n", multiLine=has_text, mode="FAILFAST").csv(path, schema)
 
 
-def read_delivered_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read files that use words for "missing", matching columns by header name in any case.
+def read_delivered_csv(spark: SparkSession, path: str, schema: str | None = None, multi_line: bool = True) -> DataFrame:
+    """Read a file, or a folder of files with one header, that uses words for "missing". Names match in any case.
 
-    With a schema, a value that does not fit its type fails the job. Without one, an extra pass over every row
-    infers the types.
+    A file with another header, a record with too many or too few fields, and a value that does not fit the schema all
+    fail the job; ``csv_deliveries`` takes such files. Without a schema, an extra pass over every row infers the types.
+    Turn ``multi_line`` off if no field holds a line break, so that Spark can split large files among tasks.
     """
-    raw = spark.read.options(**_DIALECT).csv(path)
+    # A parser that skips unused columns cannot tell how many fields a record has.
+    strict = {"enforceSchema": "false", "mode": "FAILFAST", "columnPruning": "false"}
+    raw = spark.read.options(**_DIALECT, **strict, multiLine=multi_line).csv(path)
     fields = {name.lower(): without_missing_words(sql.quoted(name)) for name in raw.columns}
     if schema is None:
         cells = raw.selectExpr(f"posexplode({sql.array(fields.values())}) AS (position, field)")

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions import sql
+from riskloom.sources import files
 from riskloom.sources.csv_files import DECIMAL_NUMBER, narrowest_type, without_missing_words
 
 # A field is wholly quoted, with inner quotes doubled, or free of quotes. Possessive loops keep matching linear.
@@ -20,15 +21,35 @@ _LINE = rf"\A(?:,(?:{_FIELD}))++\z"
 _KEY = r"\A[0-9]{1,18}\z"
 
 
+def path_below(spark: SparkSession, folder: str) -> Column:
+    """For a scan of a folder, the path of each row's file relative to that folder."""
+    decoded = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    absolute = F.regexp_replace(decoded, "^[^/]*(?://[^/]*)?", "")
+    relative = F.substr(absolute, F.lit(len(files.absolute_path(spark, folder).rstrip("/")) + 2))
+    return F.coalesce(F.nullif(relative, F.lit("")), "_metadata.file_name")
+
+
+def field_texts(record: str) -> str:
+    """The expression that splits a record into its fields and takes their quotes off."""
+    unquoted = """if(startswith(token, '"'), replace(substring(token, 2, length(token) - 2), '""', '"'), token)"""
+    tokens = f"regexp_extract_all(concat(',', {record}), {sql.text(f',({_FIELD})')})"
+    return f"""if(contains({record}, '"'), transform({tokens}, token -> {unquoted}), split({record}, ','))"""
+
+
+def is_misquoted(record: str) -> str:
+    """The condition that a record has a field which is neither free of quotes nor wholly quoted."""
+    return f"""(contains({record}, '"') AND concat(',', {record}) NOT RLIKE {sql.text(_LINE)})"""
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of every file in a folder: ``file_name``, 0-based ``line_no`` and ``line_text``.
+    """The lines of every file below a folder: its relative path as ``file_name``, 0-based ``line_no`` and ``line_text``.
 
     Lines are numbered within each input split and shifted by the sizes of the earlier splits, so a large file is
     never brought into one task.
     """
     split = ["file_name", "split_start"]
-    lines = spark.read.text(folder).select(
-        F.col("_metadata.file_name").alias("file_name"),
+    lines = spark.read.text(folder, recursiveFileLookup=True).select(
+        path_below(spark, folder).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("line_text"),
@@ -43,17 +64,14 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_records(lines: DataFrame, width: int) -> DataFrame:
     """Drop headers and empty lines, and add ``fields`` (``width`` nullable texts) and the ``problem`` of the layout."""
-    line, has_quotes = "concat(',', line_text)", """contains(line_text, '"')"""
-    unquoted = """if(startswith(token, '"'), replace(substring(token, 2, length(token) - 2), '""', '"'), token)"""
-    quoted_texts = f"transform(regexp_extract_all({line}, {sql.text(f',({_FIELD})')}), token -> {unquoted})"
     fields = f"""transform(
         slice(concat(texts, array_repeat('', {width})), 1, {width}), text -> {without_missing_words("text")})"""
     problem = f"""CASE
-        WHEN {has_quotes} AND {line} NOT RLIKE {sql.text(_LINE)} THEN 'quoting'
+        WHEN {is_misquoted("line_text")} THEN 'quoting'
         WHEN size(texts) > {width} THEN 'extra_fields' END"""
     return (
         lines.where("line_no != 0 AND line_text != ''")
-        .selectExpr("*", f"if({has_quotes}, {quoted_texts}, split(line_text, ',')) AS texts")
+        .selectExpr("*", f"{field_texts('line_text')} AS texts")
         .selectExpr(*lines.columns, f"{fields} AS fields", f"{problem} AS problem")
     )
 

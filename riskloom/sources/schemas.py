@@ -46,6 +46,19 @@ SCHEMAS = {
         amt_payment_current double, cnt_drawings_current bigint, name_contract_status string,
         sk_dpd bigint, sk_dpd_def bigint""",
     "application_csv": "line_id bigint, file_name string, line_no bigint, line_text string",
+    "credit_csv": "file_id bigint, table_name string, file_path string, content string",
+}
+
+# The columns that a record must have a value in.
+REQUIRED_COLUMNS = {
+    "application_train": (KEY, LABEL),
+    "application_test": (KEY,),
+    "bureau": (CREDIT_KEY,),
+    "bureau_balance": (),
+    "previous_application": (LOAN_KEY,),
+    "pos_cash_balance": (LOAN_KEY,),
+    "installments_payments": (LOAN_KEY,),
+    "credit_card_balance": (LOAN_KEY,),
 }
 
 APPLICATION_TABLES = {"train": "application_train", "test": "application_test"}

@@ -10,11 +10,10 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Iterable, Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +21,10 @@ from riskloom.functions import sql
 from riskloom.sources import files
 from riskloom.sources.csv_files import read_exported_csv, write_csv
 
+BUCKETS = 16
+
+_SCHEMA_FILE = "_schema.json"
+
 
 class Versions:
     """JSON records in a folder, numbered from 1. A record never changes once it is published."""
@@ -45,6 +48,13 @@ class Versions:
         number = self._highest()
         return self.read(number) if number else None
 
+    def current(self) -> dict[str, Any]:
+        """The record with the highest number, which must exist."""
+        record = self.latest()
+        if record is None:
+            raise FileNotFoundError(f"Nothing is published in {self.folder}")
+        return record
+
     def publish(self, record: Mapping[str, Any]) -> int:
         """Store a record under the highest number plus one, and return that number."""
         number = self._highest() + 1
@@ -63,64 +73,91 @@ class Versions:
 
 
 class StoredTable:
-    """A Parquet table or CSV export that is replaced as a whole and stored together with its schema."""
+    """A Parquet table that is replaced as a whole and stored together with its schema."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.is_csv = path.endswith(".csv")
         self._versions = Versions(spark, f"{path}/_versions")
 
     def replace(self, df: DataFrame, parquet_options: Mapping[str, str] | None = None) -> None:
         """Make ``df`` the content of the table."""
-        self._versions.publish({"schema": df.schema.jsonValue(), "parts": [self._write_part(df, parquet_options)]})
+        part = _new_part()
+        df.write.options(**parquet_options or {}).parquet(f"{self.path}/{part}")
+        self._versions.publish({"schema": df.schema.jsonValue(), "parts": [part]})
 
     def read(self) -> DataFrame:
         """The current content."""
-        record = self._current()
-        return self._read_part(record, record["parts"][0])
+        record = self._versions.current()
+        return self.spark.read.schema(StructType.fromJson(record["schema"])).parquet(self._folder_of(record))
 
     def location(self) -> str:
         """The folder of the files that were written last, for readers outside this library."""
-        return f"{self.path}/{self._current()['parts'][-1]}"
+        return self._folder_of(self._versions.current())
 
     def publish_view(self, name: str) -> None:
         """Point a catalog view such as ``risk.features_df`` at the current Parquet files."""
         view = ".".join(map(sql.quoted, name.split(".")))
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{sql.quoted(self.location())}")
 
-    def _current(self) -> dict[str, Any]:
-        record = self._versions.latest()
-        if record is None:
-            raise FileNotFoundError(f"Nothing is stored at {self.path}")
-        return record
+    def _folder_of(self, record: Mapping[str, Any]) -> str:
+        return f"{self.path}/{record['parts'][-1]}"
+
+
+class CsvExport:
+    """A folder that holds exactly the latest export, so that any CSV reader can be pointed at it.
+
+    An export is written in ``<path>.versions`` and takes the path only when it is complete. The one before it is kept
+    in that folder too. A path that holds anything but an export is refused.
+    """
 
-    def _write_part(self, df: DataFrame, parquet_options: Mapping[str, str] | None = None) -> str:
-        part = f"data-{uuid.uuid4().hex}"
-        if self.is_csv:
-            write_csv(df, f"{self.path}/{part}")
-        else:
-            df.write.options(**parquet_options or {}).parquet(f"{self.path}/{part}")
-        return part
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def replace(self, df: DataFrame) -> None:
+        """Make ``df`` the content of the folder."""
+        is_taken = files.exists(self.spark, self.path)
+        if is_taken and not files.exists(self.spark, f"{self.path}/{_SCHEMA_FILE}"):
+            raise FileExistsError(f"{self.path} exists and is not an export")
+        draft = f"{self.path}.versions/{_new_part()}"
+        write_csv(df, draft)
+        files.create_file(self.spark, f"{draft}/{_SCHEMA_FILE}", df.schema.json().encode())
+        if is_taken:
+            files.rename(self.spark, self.path, f"{draft}-predecessor")
+        files.rename(self.spark, draft, self.path)
 
-    def _read_part(self, record: Mapping[str, Any], part: str) -> DataFrame:
-        schema = StructType.fromJson(record["schema"])
-        if self.is_csv:
-            return read_exported_csv(self.spark, f"{self.path}/{part}", schema)
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{part}")
+    def read(self) -> DataFrame:
+        """The current content, with the schema that it was written with."""
+        schema = json.loads(files.read_bytes(self.spark, f"{self.path}/{_SCHEMA_FILE}"))
+        return read_exported_csv(self.spark, self.path, StructType.fromJson(schema))
 
 
-class KeyedTable(StoredTable):
+class KeyedTable:
     """A table with one row per key that takes upserts.
 
-    An upsert writes only the changed rows, and readers keep the newest row of each key. Once ``max_parts`` sets of
-    changes have piled up, the next upsert folds them into one.
+    Rows are hashed into buckets by ``bucket_by``, which is the key or a column that never changes for a key. An upsert
+    adds the changed rows to their buckets, and readers keep the newest row of each key. A changed bucket in which
+    ``max_parts`` sets of changes have piled up is folded into one. Other buckets are neither read nor written. The
+    first upsert fixes the number of buckets.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, max_parts: int = 8):
-        super().__init__(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: str,
+        max_parts: int = 8,
+        buckets: int = BUCKETS,
+        bucket_by: str | None = None,
+    ):
+        self.spark = spark
+        self.path = path
         self.key = key
         self.max_parts = max_parts
+        self.buckets = buckets
+        self.bucket_by = bucket_by or key
+        self._versions = Versions(spark, f"{path}/_versions")
 
     def progress(self) -> Any:
         """What the last upsert noted about the input it covered, or None."""
@@ -128,22 +165,47 @@ class KeyedTable(StoredTable):
 
     def upsert(self, changes: DataFrame, progress: Any) -> None:
         """Insert or replace rows. ``progress`` is published with them, so a writer can tell what it has applied."""
-        record = self._versions.latest() or {"schema": changes.schema.jsonValue(), "parts": []}
-        parts = record["parts"]
-        if len(parts) >= self.max_parts:
-            changes, parts = self._newest([*(self._read_part(record, part) for part in parts), changes]), []
-        self._versions.publish({**record, "parts": [*parts, self._write_part(changes)], "progress": progress})
+        empty = {"schema": changes.schema.jsonValue(), "upserts": 0, "buckets": [[] for _ in range(self.buckets)]}
+        record = self._versions.latest() or empty
+        record["upserts"] += 1
+        for bucket, folder in self._write(record, changes).items():
+            record["buckets"][bucket].append(folder)
+        if crowded := [bucket for bucket, folders in enumerate(record["buckets"]) if len(folders) > self.max_parts]:
+            for bucket, folder in self._write(record, self._newest(record, crowded)).items():
+                record["buckets"][bucket] = [folder]
+        self._versions.publish({**record, "progress": progress})
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of ``matching`` on columns that never change."""
-        record = self._current()
-        return self._newest([self._read_part(record, part) for part in record["parts"]], matching)
-
-    def _newest(self, parts: list[DataFrame], matching: DataFrame | None = None) -> DataFrame:
-        rows = reduce(DataFrame.unionByName, (part.withColumn("_part", F.lit(n)) for n, part in enumerate(parts)))
+        """The current rows, or only those whose ``bucket_by`` value occurs in ``matching``."""
+        record = self._versions.current()
+        if matching is None:
+            return self._newest(record, range(len(record["buckets"])))
+        wanted = [bucket for (bucket,) in matching.select(self._bucket(record)).distinct().collect()]
+        return self._newest(record, wanted, matching)
+
+    def _bucket(self, record: Mapping[str, Any]) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.bucket_by).cast("string")), F.lit(len(record["buckets"])))
+
+    def _write(self, record: Mapping[str, Any], rows: DataFrame) -> dict[int, str]:
+        part = _new_part()
+        stamped = rows.withColumns({"_upsert": F.lit(record["upserts"]), "_bucket": self._bucket(record)})
+        stamped.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(f"{self.path}/{part}")
+        names = (name for name in files.list_names(self.spark, f"{self.path}/{part}") if name.startswith("_bucket="))
+        return {int(name.removeprefix("_bucket=")): f"{part}/{name}" for name in names}
+
+    def _newest(
+        self, record: Mapping[str, Any], buckets: Iterable[int], matching: DataFrame | None = None
+    ) -> DataFrame:
+        piles = [record["buckets"][bucket] for bucket in buckets]
+        reader = self.spark.read.schema(StructType.fromJson(record["schema"]).add("_upsert", "integer"))
+        rows = reader.parquet(*(f"{self.path}/{folder}" for pile in piles for folder in pile))
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        if len(parts) > 1:
-            age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("_part")))
+            rows = rows.join(matching, self.bucket_by, "left_semi").select(*map(sql.quoted, rows.columns))
+        if any(len(pile) > 1 for pile in piles):
+            age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("_upsert")))
             rows = rows.withColumn("_age", age).where("_age = 1")
-        return rows.select(*map(sql.quoted, parts[0].columns))
+        return rows.drop("_upsert", "_age")
+
+
+def _new_part() -> str:
+    return f"data-{uuid.uuid4().hex}"

@@ -10,7 +10,8 @@ from riskloom.sources import files
 from riskloom.sources.csv_files import read_delivered_csv
 from riskloom.sources.schemas import APPLICATION_TABLES, CREDIT_TABLES, LABEL, SCHEMAS
 
-INPUT_FORMATS = ("parquet", "csv")
+# Without line breaks inside fields, a large CSV file can be split among tasks.
+INPUT_FORMATS = ("parquet", "csv", "single-line-csv")
 
 
 def table_path(folder: str, name: str) -> str:
@@ -24,10 +25,11 @@ def read_table(
     """One input table with its declared schema or, if ``declared`` is off, with whatever columns its files have."""
     if input_format not in INPUT_FORMATS:
         raise ValueError(f"Unknown input format {input_format!r}; choose from {', '.join(INPUT_FORMATS)}")
-    if input_format == "csv":
+    if input_format != "parquet":
         spelling = {entry.lower(): entry for entry in files.list_names(spark, folder)}
         file_name = spelling.get(f"{name}.csv", f"{name}.csv")
-        table = read_delivered_csv(spark, f"{folder}/{file_name}", SCHEMAS[name] if declared else None)
+        schema = SCHEMAS[name] if declared else None
+        table = read_delivered_csv(spark, f"{folder}/{file_name}", schema, multi_line=input_format == "csv")
     elif declared:
         return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
     else:
@@ -48,6 +50,11 @@ def read_tables(
     return {name: read_table(spark, folder, name, input_format, declared) for name in names}
 
 
+def read_stored_columns(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The credit tables with every column that their files have, declared or not, for profiling and copying."""
+    return {name: spark.read.parquet(table_path(folder, name)) for name in CREDIT_TABLES}
+
+
 def read_applications(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The labelled applications under ``train`` and the new ones under ``test``."""
     return {dataset: read_table(spark, folder, name) for dataset, name in APPLICATION_TABLES.items()}

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from riskloom.operators.aggregate import as_measures
 from riskloom.plans.history import POS_SPEC
 from riskloom.sources.schemas import KEY
-from riskloom.sources.store import KeyedTable
+from riskloom.sources.store import BUCKETS, KeyedTable
+from riskloom.sources.workspace import materialize
 
 # What is stored per applicant: each column's aggregate over a delivery, and the function that merges two of them.
 _TOTALS = {
@@ -28,8 +29,8 @@ class LoanBalanceFeatures:
     deliveries are published in the same step as their rows, so each delivery counts exactly once.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, KEY)
+    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
+        self._table = KeyedTable(spark, path, KEY, buckets=buckets)
 
     def merged_deliveries(self) -> list[int]:
         """The deliveries that the table covers, in the order they were merged."""
@@ -47,6 +48,7 @@ class LoanBalanceFeatures:
             .agg(*(F.expr(f"{aggregate} AS {name}") for name, (aggregate, _) in _TOTALS.items()))
         )
         if merged:
+            totals = materialize(totals)
             known = self._table.read(matching=totals.select(KEY))
             combined = (F.expr(f"{combine}({name}) AS {name}") for name, (_, combine) in _TOTALS.items())
             totals = known.unionByName(totals).groupBy(KEY).agg(*combined)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from riskloom.operators.aggregate import as_measures, row_count, statistics, summarise
 from riskloom.plans.history import with_payment_measures
 from riskloom.sources.schemas import CREDIT_KEY, KEY
-from riskloom.sources.store import KeyedTable
+from riskloom.sources.store import BUCKETS, KeyedTable
 from riskloom.sources.workspace import materialize
 from riskloom.streaming.streams import catch_up, upsert_into
 
@@ -27,24 +27,24 @@ LIVE_PAYMENT_SPEC = {
 }
 
 
-def update_installment_features(payments: DataFrame, output: str) -> KeyedTable:
+def update_installment_features(payments: DataFrame, output: str, buckets: int = BUCKETS) -> KeyedTable:
     """Fold a stream of payments into the stored payment features of each applicant."""
     features = row_count("INSTAL") | statistics("INSTAL", LIVE_PAYMENT_SPEC)
     totals = summarise(as_measures(with_payment_measures(payments), LIVE_PAYMENT_SPEC), KEY, features).frame
-    table = KeyedTable(payments.sparkSession, f"{output}/features", KEY)
+    table = KeyedTable(payments.sparkSession, f"{output}/features", KEY, buckets=buckets)
     catch_up(totals.writeStream.outputMode("update").foreachBatch(upsert_into(table)), output)
     return table
 
 
-def update_balance_rollup(reports: DataFrame, bureau: DataFrame, output: str) -> KeyedTable:
+def update_balance_rollup(reports: DataFrame, bureau: DataFrame, output: str, buckets: int = BUCKETS) -> KeyedTable:
     """Fold a stream of monthly credit reports into a stored rollup per applicant.
 
     State is kept per credit, so counting an applicant's distinct credits needs no set that grows with them. Only the
     credits that a batch changed are matched to ``bureau``, and only their applicants are rolled up again.
     """
     spark = reports.sparkSession
-    per_credit = KeyedTable(spark, f"{output}/credits", CREDIT_KEY)
-    per_applicant = KeyedTable(spark, f"{output}/rollup", KEY)
+    per_credit = KeyedTable(spark, f"{output}/credits", CREDIT_KEY, buckets=buckets, bucket_by=KEY)
+    per_applicant = KeyedTable(spark, f"{output}/rollup", KEY, buckets=buckets)
     owners = bureau.where(F.col(KEY).isNotNull()).select(CREDIT_KEY, KEY)
 
     def roll_up(changed: DataFrame, batch_id: int) -> None:

@@ -8,36 +8,47 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from riskloom.sources import files
 from riskloom.sources.schemas import SCHEMAS
 from riskloom.sources.store import KeyedTable
 from riskloom.sources.tables import read_table, table_path
 from riskloom.sources.workspace import scratch_path
 
 REPLAY_BATCHES = 3
+MAX_BATCH_BYTES = 64 << 30
 
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def read_arrivals(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with the declared schema of an input table."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
+
+def read_arrivals(spark: SparkSession, path: str, table: str, batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    """The Parquet files that arrive in a folder, as a stream with the declared schema of an input table.
+
+    A batch holds files of at most ``batch_bytes`` together, or a single larger file.
+    """
+    return spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
 def replay_table(spark: SparkSession, folder: str, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored input table as a stream of several batches, to backfill a streaming job.
+    """A stored input table as a stream of at least so many batches of bounded size, to backfill a streaming job.
 
     The table is read in place. Only if it has fewer files than batches is it first copied into smaller ones.
     """
     stored, path = read_table(spark, folder, table), table_path(folder, table)
-    file_count = len(stored.inputFiles())
-    if file_count < batches:
+    if len(stored.inputFiles()) < batches:
         path = scratch_path(spark, "replay")
         stored.write.option("maxRecordsPerFile", math.ceil(stored.count() / batches)).parquet(path)
-        file_count = len(spark.read.schema(stored.schema).parquet(path).inputFiles())
-    return read_arrivals(spark, path, table, math.ceil(file_count / batches))
+    return read_arrivals(spark, path, table, min(math.ceil(files.total_bytes(spark, path) / batches), MAX_BATCH_BYTES))
 
 
 def catch_up(writer: DataStreamWriter, output: str) -> None:
-    """Process everything that has arrived since the last run for this output folder, then stop."""
+    """Process everything that has arrived since the last run for this output folder, then stop.
+
+    State grows with the applicants, so it is kept off the heap in RocksDB unless the session names another store.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_STATE_STORE_SETTING, None) is None:
+        settings.set(_STATE_STORE_SETTING, _STATE_ON_DISK)
     query = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(availableNow=True).start()
     try:
         query.awaitTermination()

@@ -39,7 +39,7 @@ def write_awkward_tables(source, target):
     chance = random.Random(7)
     for name, schema in SCHEMAS.items():
         types = dict(field.split() for field in schema.split(","))
-        table = pq.read_table(f"{source}/{name}.parquet", columns=list(types))
+        table = pq.read_table(f"{source}/{name}.parquet")
         rows = table.to_pylist()
         if name == "application_train":
             hot_applicant = rows[3]["sk_id_curr"]
@@ -48,7 +48,7 @@ def write_awkward_tables(source, target):
                 {"line_id": -n, "file_name": f"odd_{n % 3}.csv", "line_no": n, "line_text": line}
                 for n, line in enumerate(LINES, start=1)
             ]
-        else:
+        elif name != "credit_csv":
             protected = {"target", "sk_id_prev", *list(types)[: name in UNIQUE_KEY_TABLES]}
             for row in rows:
                 if "sk_id_curr" in types.keys() - protected and chance.random() < 1 / 3:

@@ -15,7 +15,7 @@ from riskloom.sources import files, workspace
 from riskloom.sources.csv_files import read_delivered_csv
 from riskloom.sources.csv_lines import read_lines
 from riskloom.sources.literal import literal_table
-from riskloom.sources.store import KeyedTable, StoredTable
+from riskloom.sources.store import CsvExport, KeyedTable, StoredTable
 from riskloom.sources.tables import read_table
 from tests.support import assert_same_rows, rows_of, run_sql, session_setting
 
@@ -25,18 +25,59 @@ from tests.support import assert_same_rows, rows_of, run_sql, session_setting
 @given(st.lists(st.text(' ,"\\\n\r\t#aé', min_size=1, max_size=6), min_size=1, max_size=60))
 def test_any_text_survives_an_export(spark, tmp_path_factory, texts):
     df = literal_table(spark, ((text, n, text) for n, text in enumerate(texts)), "first string, id int, last string")
-    export = StoredTable(spark, str(tmp_path_factory.mktemp("export") / "t.csv"))
+    export = CsvExport(spark, str(tmp_path_factory.mktemp("export") / "t.csv"))
     export.replace(df)
     assert rows_of(export.read()) == rows_of(df)
 
 
 def test_numbers_survive_an_export_and_a_second_export_replaces_the_first(spark, tmp_path):
     rows = [(2**63 - 1, 0.1 + 0.2), (1, math.inf), (2, -math.inf), (3, None), (4, 5e-324), (None, 2e23)]
-    df, export = literal_table(spark, rows, "id bigint, x double"), StoredTable(spark, str(tmp_path / "t.csv"))
+    df, export = literal_table(spark, rows, "id bigint, x double"), CsvExport(spark, str(tmp_path / "t.csv"))
     export.replace(df)
     export.replace(df)
     assert rows_of(export.read()) == rows_of(df)
-    assert {file.read_text().splitlines()[0] for file in Path(export.location()).glob("*.csv")} == {"id,x"}
+    assert {file.read_text().splitlines()[0] for file in Path(export.path).glob("*.csv")} == {"id,x"}
+
+
+def test_any_reader_finds_exactly_the_last_complete_export_at_its_path(spark, tmp_path):
+    export = CsvExport(spark, str(tmp_path / "t.csv"))
+    for first in (0, 100):
+        export.replace(spark.range(first, first + 10))
+        with pytest.raises(Exception, match="disk full"):
+            export.replace(spark.range(50).selectExpr("if(id < 40, id, raise_error('disk full')) AS id"))
+        plain = spark.read.csv(export.path, header=True, inferSchema=True, recursiveFileLookup=True)
+        assert rows_of(plain) == [(n,) for n in range(first, first + 10)]
+
+
+def test_an_export_leaves_other_data_at_its_path_alone(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError, match="not an export"):
+        CsvExport(spark, str(tmp_path)).replace(spark.range(1))
+    assert (tmp_path / "notes.txt").read_text() == "mine"
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+@pytest.mark.parametrize("second_file", ["MONTH,ID,STATE\n-2,200,late\n", "ID,MONTH,STATE\n1,-1,late, 30 days\n"])
+def test_another_header_or_an_overlong_line_fails_the_read(spark, tmp_path, second_file, multi_line):
+    (tmp_path / "a.csv").write_text("ID,MONTH,STATE\n100,-1,paid\n")
+    (tmp_path / "b.csv").write_text(second_file)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_delivered_csv(spark, str(tmp_path), "id bigint, month bigint", multi_line).collect()
+
+
+@pytest.mark.parametrize("schema", ["id bigint, state string", None])
+def test_a_quoted_line_break_stays_in_its_field(spark, tmp_path, schema):
+    (tmp_path / "a.csv").write_text('ID,STATE\r\n1,"two\nlines"\r\n2,paid\r\n', newline="")
+    assert rows_of(read_delivered_csv(spark, str(tmp_path), schema)) == [(1, "two\nlines"), (2, "paid")]
+
+
+def test_equally_named_files_in_different_folders_stay_apart(spark, tmp_path):
+    names = ["day=1/a.csv", "day=2 + 100%/a.csv"]
+    for name in names:
+        (tmp_path / name).parent.mkdir()
+        (tmp_path / name).write_text("header\nrecord\n")
+    expected = [(name, *line) for name in names for line in enumerate(["header", "record"])]
+    assert rows_of(read_lines(spark, str(tmp_path))) == expected
 
 
 def test_delivered_files_honour_missing_words_and_header_names(spark, tmp_path):
@@ -109,6 +150,18 @@ def test_upserts_keep_the_newest_row_of_each_key_across_compactions(spark, tmp_p
     assert rows_of(table.read(matching=spark.range(1, 3))) == [(1, 1), (2, 2)]
 
 
+def test_a_small_upsert_reads_and_rewrites_only_its_bucket(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"), "id", max_parts=1)
+    table.upsert(spark.range(0).selectExpr("id", "0 AS batch"), progress=0)
+    assert table.read().collect() == []
+    table.upsert(spark.range(1000).selectExpr("id", "1 AS batch"), progress=1)
+    before, touched = set(table.read().inputFiles()), set(table.read(matching=spark.range(1)).inputFiles())
+    table.upsert(spark.range(1).selectExpr("id", "2 AS batch"), progress=2)
+    assert (len(before), len(touched)) == (table.buckets, 1)
+    assert before - set(table.read().inputFiles()) == touched
+    assert rows_of(table.read()) == [(0, 2), *((n, 1) for n in range(1, 1000))]
+
+
 def test_files_are_never_replaced(spark, tmp_path):
     files.create_file(spark, str(tmp_path / "a"), b"first")
     with pytest.raises(FileExistsError):

@@ -85,6 +85,7 @@ def test_a_table_of_several_files_is_replayed_in_place(spark, tiny_folder, tmp_p
     stream = replay_table(spark, str(tmp_path), "installments_payments", batches=2)
     table = features.update_installment_features(stream, str(tmp_path / "out"))
     assert table.progress() == 1
+    assert "RocksDBStateStoreProvider" in (tmp_path / "out/checkpoint/offsets/0").read_text()
     assert_same_rows(table.read().toArrow(), run_sql(tiny_folder, streams_sql.LIVE_PAYMENT_FEATURES))
 
 
