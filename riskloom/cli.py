@@ -11,24 +11,33 @@ from pyspark.sql import SparkSession
 from riskloom.learning.balancing import BALANCING
 from riskloom.learning.learners import LEARNERS
 from riskloom.learning.spaces import DEFAULT_RANGES
-from riskloom.plans.datasets import run_feature_job
+from riskloom.plans.datasets import build_datasets, input_tables
 from riskloom.plans.decisions import decide, train_and_decide
-from riskloom.plans.intake import ingest_folder
-from riskloom.plans.matrix import UNLABELLED
+from riskloom.plans.explanations import explain_decisions
+from riskloom.plans.intake import ingest_deliveries, ingest_folder
+from riskloom.plans.matrix import BLOCKS, HISTORY_BLOCKS, UNLABELLED
+from riskloom.plans.monitoring import DRIFT_LIMIT, report_feature_drift
 from riskloom.plans.tuning import TuningPlan, run_tuning_job
 from riskloom.session import create_session
+from riskloom.sources.csv_deliveries import read_delivered_files
 from riskloom.sources.schemas import CREDIT_TABLES, HISTORY_TABLES
 from riskloom.sources.tables import INPUT_FORMATS, read_tables
 
+DELIVERIES = "deliveries"
+
 
 def _features(spark: SparkSession, args: argparse.Namespace) -> None:
-    datasets = run_feature_job(
-        spark, args.input, args.output, args.split, args.drift, args.debug, args.format, not args.infer_schemas
-    )
+    if args.format == DELIVERIES:
+        files = read_delivered_files(spark, args.input)
+        tables, quarantine = ingest_deliveries(files, input_tables(args.drift), args.output)
+        print(f"{quarantine.read().count()} records set aside: {quarantine.location()}")
+    else:
+        tables = read_tables(spark, args.input, input_tables(args.drift), args.format, not args.infer_schemas)
+    datasets = build_datasets(tables, args.output, args.split, args.drift, args.debug, args.nan_as_category)
     for dataset in datasets.values():
         if args.database:
             dataset.table.publish_view(f"{args.database}.{dataset.name}")
-        print(f"{dataset.report()}\n  table: {dataset.table.location()}\n  csv:   {dataset.export.location()}")
+        print(f"{dataset.report()}\n  table: {dataset.table.location()}\n  csv:   {dataset.export.path}")
 
 
 def _tune(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -39,8 +48,9 @@ def _tune(spark: SparkSession, args: argparse.Namespace) -> None:
         debug=args.debug,
         candidates=args.candidates,
         balance_inside_folds=args.balance_inside_folds,
+        guided_batch=args.guided_batch,
     )
-    for run in run_tuning_job(spark, args.input, args.output, plan).values():
+    for run in run_tuning_job(spark, args.input, args.output, plan, args.debug_split).values():
         print(f"{run.name}: version {run.model_version}\n  settings: {run.settings}\n  metrics: {run.metrics}")
         print(f"  best threshold: {run.best_threshold}")
 
@@ -55,6 +65,15 @@ def _decide(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"decisions: {decisions.location()}")
 
 
+def _explain(spark: SparkSession, args: argparse.Namespace) -> None:
+    print(f"explanations: {explain_decisions(spark, args.input, args.output).location()}")
+
+
+def _drift(spark: SparkSession, args: argparse.Namespace) -> None:
+    report = report_feature_drift(spark, args.input, args.output, args.limit)
+    print(f"{report.read().where('is_drifted').count()} features have drifted: {report.location()}")
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     counts = ingest_folder(spark, args.input, args.output).fillna({"problem": "accepted"}).groupBy("problem").count()
     for outcome, lines in sorted(counts.collect()):
@@ -78,6 +97,9 @@ def _parser() -> argparse.ArgumentParser:
     features.add_argument("--drift", action="store_true", help="save labelled and new applicants; overrides --split")
     features.add_argument("--debug", action="store_true", help="trial run on the first 10,000 rows of each table")
     features.add_argument("--database", help="also publish the datasets as views in this catalog database")
+    features.add_argument(
+        "--nan-as-category", nargs="*", choices=BLOCKS, default=HISTORY_BLOCKS, help="where missing values are a level"
+    )
 
     tune = command("tune", _tune, "tune, evaluate and register classifiers", "output folder of the features command")
     tune.add_argument("--learners", nargs="+", choices=LEARNERS, default=["logistic"])
@@ -85,14 +107,20 @@ def _parser() -> argparse.ArgumentParser:
     tune.add_argument("--balancing", choices=BALANCING, default="undersample")
     tune.add_argument("--balance-inside-folds", action="store_true", help="leave held-out folds unbalanced")
     tune.add_argument("--candidates", type=int, help="how many candidates a random or Bayesian search tries")
-    tune.add_argument("--debug", action="store_true", help="try ten candidates on the debug split")
+    tune.add_argument("--debug", action="store_true", help="try ten candidates, and name the run accordingly")
+    tune.add_argument("--debug-split", action="store_true", help="use the split that features --debug saved")
+    tune.add_argument("--guided-batch", type=int, default=1, help="how many guided candidates to try at once")
 
     decisions = command("decide", _decide, "score the new applicants and decide on them", "folder of the input tables")
     decisions.add_argument("--learner", choices=LEARNERS, default="logistic")
     decisions.add_argument("--saved-model", action="store_true", help="use the latest model in the output folder")
 
-    for reader in (features, decisions):
-        reader.add_argument("--format", choices=INPUT_FORMATS, default="parquet")
+    command("explain", _explain, "rank the reasons for each new applicant's score", "output folder of decide")
+    drift = command("drift", _drift, "report which features have moved", "output folder of features --drift")
+    drift.add_argument("--limit", type=float, default=DRIFT_LIMIT, help="the score from which a feature has drifted")
+
+    for reader, formats in ((features, (*INPUT_FORMATS, DELIVERIES)), (decisions, INPUT_FORMATS)):
+        reader.add_argument("--format", choices=formats, default="parquet")
         reader.add_argument("--infer-schemas", action="store_true", help="use all columns that the files have")
 
     command("ingest", _ingest, "check raw application files and quarantine bad lines", "folder of CSV files")

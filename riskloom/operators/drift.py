@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.functions import scalar, sql
 from riskloom.operators.columns import cells, named_cells, stack_tables
 from riskloom.operators.encode import MISSING_LEVEL
+from riskloom.operators.feature_matrix import FeatureMatrix
 from riskloom.operators.ranking import with_running_totals
 from riskloom.session import run_together
 from riskloom.sources.literal import literal_table
@@ -63,6 +64,30 @@ def numeric_drift(train: DataFrame, test: DataFrame, values: Mapping[str, str])
     )
 
 
+def distribution_distances(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per gap-free column: both tables' means, the first one's ``train_std``, and the exact Wasserstein ``distance``.
+
+    The distance is the area between the two distribution functions. Summed by parts, that is each value times the
+    amount by which it narrows the gap between them, so no value has to know the next one.
+    """
+
+    def gap(counted: str) -> str:
+        train_share, test_share = (f"try_divide({counted.format(side)}, {side}_rows_total)" for side in SIDES)
+        return f"abs({train_share} - {test_share})"
+
+    sides = {side: FeatureMatrix.of(table, columns).finite_cells() for side, table in zip(SIDES, (train, test))}
+    both = stack_tables(sides, "side")
+    moments = both.groupBy("slot").agg(
+        *(F.expr(f"avg(value) FILTER (WHERE side = '{side}') AS {side}_mean") for side in SIDES),
+        F.expr("stddev_pop(value) FILTER (WHERE side = 'train') AS train_std"),
+    )
+    counts = materialize(both.groupBy("slot", "value").agg(*_rows_by_side()))
+    area = F.expr(f"abs(sum(value * ({gap('{0}_rows_so_far - {0}_rows')} - {gap('{0}_rows_so_far')}))) AS distance")
+    areas = with_running_totals(counts, "value", ["train_rows", "test_rows"], ["slot"]).groupBy("slot").agg(area)
+    names = literal_table(train.sparkSession, enumerate(columns), "slot int, column_name string")
+    return names.join(moments, "slot", "left").join(areas, "slot", "left").drop("slot")
+
+
 def categories(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per row and column, with ``column_name`` and ``category``. Null counts as the level ``nan``."""
     levels = {column: f"coalesce({sql.quoted(column)}, '{MISSING_LEVEL}')" for column in columns}

@@ -76,6 +76,11 @@ class FeatureMatrix:
         """One row per finite ``value``, with the ``slot`` of its feature."""
         return exploded(self.frame, keep).where(f"abs(value) < {scalar.INFINITY}")
 
+    def cells_of(self, slots: Sequence[int]) -> DataFrame:
+        """One row per ``slot`` that is asked for and its ``value``, which may be missing."""
+        wanted = self.frame.selectExpr(VALUES, f"explode(CAST({sql.array(map(str, slots))} AS ARRAY<INT>)) AS slot")
+        return wanted.selectExpr("slot", f"get({VALUES}, slot) AS value")
+
     def long(self, key: str, keep_missing: bool = False) -> DataFrame:
         """One row per key and feature, with its name in ``feature`` and its ``value``."""
         cells = exploded(self.frame, [key], keep_missing)

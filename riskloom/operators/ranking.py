@@ -20,6 +20,10 @@ from riskloom.session import shuffle_partitions
 RANGE = "_range"
 RANGES_PER_PARTITION = 4
 
+# So many ranges cost less than counting the rows. Any further ones must each have enough rows to be worth a cut.
+CHEAP_RANGES = 1024
+ROWS_PER_RANGE = 100_000
+
 
 def _sort_number(df: DataFrame, column: str) -> str:
     """A double that never falls as the column rises. For text it is made of the leading bytes."""
@@ -29,8 +33,10 @@ def _sort_number(df: DataFrame, column: str) -> str:
 
 
 def range_cuts(df: DataFrame, column: str) -> list[float]:
-    """Values that cut a column into a few ranges of similar size per shuffle partition."""
+    """Values that cut a column into a few ranges of similar size per shuffle partition, if it has the rows."""
     ranges = RANGES_PER_PARTITION * shuffle_partitions(df.sparkSession)
+    if ranges > CHEAP_RANGES:
+        ranges = min(ranges, max(CHEAP_RANGES, df.count() // ROWS_PER_RANGE))
     numbers = df.selectExpr(f"{_sort_number(df, column)} AS number")
     return numbers.approxQuantile("number", [n / ranges for n in range(1, ranges)], 0.25 / ranges)
 

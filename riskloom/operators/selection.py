@@ -9,7 +9,7 @@ for a trillion.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -34,10 +34,13 @@ class Bracket(NamedTuple):
 
 
 class OrderStatistics:
-    """Finds values by rank in each slot of a table of ``slot`` (int) and finite ``value`` (double or bigint)."""
+    """Finds values by rank in each slot of a table of ``slot`` (int) and finite ``value`` (double or bigint).
 
-    def __init__(self, cells: DataFrame):
-        self._cells = cells
+    ``cells_of`` may give the cells of just some slots, which spares the later passes those that are settled.
+    """
+
+    def __init__(self, cells: DataFrame, cells_of: Callable[[list[int]], DataFrame] | None = None):
+        self._cells_of = cells_of or (lambda slots: cells)
         self._brackets: dict[int, list[Bracket]] = defaultdict(list)
         self.counts: dict[int, int] = {}
         coarse = cells.groupBy("slot", F.expr(_MAGNITUDE)).agg(*_extent())
@@ -65,7 +68,7 @@ class OrderStatistics:
         return Bracket(ends[rank], ends[rank], 1, rank) if rank in ends else bracket
 
     def _narrow(self, brackets: Mapping[tuple[int, int], Bracket]) -> dict[tuple[int, int], Bracket]:
-        cells = self._cells
+        cells = self._cells_of(sorted({slot for slot, _ in brackets}))
         kind = dict(cells.dtypes)["value"]
         # One row per wanted rank, however large the data.
         wanted = literal_table(

@@ -5,7 +5,7 @@ Null, NaN and infinite values are skipped. What is collected grows with the feat
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from itertools import chain
 from typing import NamedTuple
 
@@ -45,8 +45,8 @@ def _modes(cells: DataFrame) -> dict[int, Statistic]:
     return _by_slot(by_frequency.groupBy("slot").agg(F.max_by("value", "times"), F.sum("rows")))
 
 
-def _medians(cells: DataFrame) -> dict[int, Statistic]:
-    order = OrderStatistics(cells)
+def _medians(cells: DataFrame, cells_of: Callable[[list[int]], DataFrame] | None = None) -> dict[int, Statistic]:
+    order = OrderStatistics(cells, cells_of)
     middles = {slot: [(slot, (rows - 1) // 2), (slot, rows // 2)] for slot, rows in order.counts.items()}
     found = order.values_at(chain.from_iterable(middles.values()))
     return {slot: Statistic(_halfway(*map(found.get, pair)), order.counts[slot]) for slot, pair in middles.items()}
@@ -66,7 +66,8 @@ def feature_statistic(matrix: FeatureMatrix, name: str) -> dict[str, Statistic]:
     """
     if name not in STATISTICS:
         raise ValueError(f"Unknown statistic {name!r}; choose from {', '.join(STATISTICS)}")
-    found = STATISTICS[name](matrix.finite_cells())
+    cells = matrix.finite_cells()
+    found = _medians(cells, matrix.cells_of) if name == "median" else STATISTICS[name](cells)
     return {feature: found.get(slot, Statistic()) for slot, feature in enumerate(matrix.features)}
 
 

@@ -61,6 +61,11 @@ def learn_flag_codes(applications: DataFrame) -> Levels:
     return learn_codes(eligible(applications), FLAGS, KEY)
 
 
+def own_features(applications: DataFrame) -> dict[str, str]:
+    """The expressions of the flags, numbers and ratios, by lower-case name."""
+    return {**{flag: flag for flag in FLAGS}, **measures(booleans_to_integers(applications)), **ratios()}
+
+
 def application_features(applications: DataFrame, codes: Levels) -> FeatureTable:
     """Eligible applications with coded flags, cleaned numbers and ratios. Other categories are left as text.
 
@@ -68,5 +73,5 @@ def application_features(applications: DataFrame, codes: Levels) -> FeatureTable
     """
     applications = booleans_to_integers(applications)
     coded = factorize(eligible(with_position(applications, KEY, ROW_INDEX)), codes)
-    features = {**{flag: flag for flag in FLAGS}, **measures(applications), **ratios()}
+    features = own_features(applications)
     return FeatureTable(coded).derive({name.upper(): value for name, value in features.items()}, drop=features)

@@ -2,6 +2,7 @@
 
 A block is a single aggregation of its table: segments and category shares are conditional aggregates of the same
 pass. Every block takes the ``levels`` of the categories that it should cover; without them it holds numbers only.
+With ``nan_as_category``, missing values are one more level. Without it they count only in the denominators.
 """
 
 from __future__ import annotations
@@ -84,8 +85,8 @@ PREVIOUS_SEGMENTS = {"APPROVED": "Approved", "REFUSED": "Refused"}
 LOAN_DAYS = ("days_first_drawing", "days_first_due", "days_last_due_1st_version", "days_last_due", "days_termination")
 
 
-def _shares(prefix: str, levels: Levels | None) -> dict[str, str]:
-    return indicator_statistics(prefix, indicators(levels or {}, MISSING_LEVEL))
+def _shares(prefix: str, levels: Levels | None, nan_as_category: bool = True) -> dict[str, str]:
+    return indicator_statistics(prefix, indicators(levels or {}, MISSING_LEVEL if nan_as_category else None))
 
 
 def _by_segment(spec: Spec, column: str, segments: Mapping[str, str]) -> dict[str, str]:
@@ -102,14 +103,18 @@ def balance_shares(bureau: DataFrame, balance: DataFrame, balance_levels: Levels
 
 
 def bureau_features(
-    bureau: DataFrame, balance: DataFrame, levels: Levels | None = None, balance_levels: Levels | None = None
+    bureau: DataFrame,
+    balance: DataFrame,
+    levels: Levels | None = None,
+    balance_levels: Levels | None = None,
+    nan_as_category: bool = True,
 ) -> FeatureTable:
     """Credits with other lenders: all, active and closed. Monthly reports are rolled up to their credit first."""
-    monthly_shares = _shares("", balance_levels)
+    monthly_shares = _shares("", balance_levels, nan_as_category)
     reports = summarise(as_measures(balance, BALANCE_SPEC), CREDIT_KEY, statistics("", BALANCE_SPEC) | monthly_shares)
     features = (
         statistics("BURO", BUREAU_SPEC)
-        | _shares("BURO", levels)
+        | _shares("BURO", levels, nan_as_category)
         | rolled_up("BURO", monthly_shares)
         | _by_segment(BUREAU_SPEC, "credit_active", BUREAU_SEGMENTS)
     )
@@ -122,19 +127,21 @@ def clean_previous_applications(previous: DataFrame) -> DataFrame:
     return with_expressions(previous, {**days, "app_credit_perc": scalar.ratio("amt_application", "amt_credit")})
 
 
-def previous_application_features(previous: DataFrame, levels: Levels | None = None) -> FeatureTable:
+def previous_application_features(
+    previous: DataFrame, levels: Levels | None = None, nan_as_category: bool = True
+) -> FeatureTable:
     """Earlier applications to this lender: all, approved and refused."""
     features = (
         statistics("PREV", PREVIOUS_SPEC)
-        | _shares("PREV", levels)
+        | _shares("PREV", levels, nan_as_category)
         | _by_segment(PREVIOUS_SPEC, "name_contract_status", PREVIOUS_SEGMENTS)
     )
     return summarise(as_measures(clean_previous_applications(previous), PREVIOUS_SPEC), KEY, features)
 
 
-def pos_cash_features(balances: DataFrame, levels: Levels | None = None) -> FeatureTable:
+def pos_cash_features(balances: DataFrame, levels: Levels | None = None, nan_as_category: bool = True) -> FeatureTable:
     """The monthly balances of earlier shop and cash loans."""
-    features = statistics("POS", POS_SPEC) | _shares("POS", levels) | row_count("POS")
+    features = statistics("POS", POS_SPEC) | _shares("POS", levels, nan_as_category) | row_count("POS")
     return summarise(as_measures(balances, POS_SPEC), KEY, features)
 
 
@@ -151,23 +158,26 @@ def with_payment_measures(payments: DataFrame) -> DataFrame:
     )
 
 
-def installment_features(payments: DataFrame, levels: Levels | None = None) -> FeatureTable:
+def installment_features(payments: DataFrame, levels: Levels | None = None, nan_as_category: bool = True) -> FeatureTable:
     """How fully and how punctually earlier instalments were paid."""
-    features = statistics("INSTAL", INSTALLMENT_SPEC) | _shares("INSTAL", levels) | row_count("INSTAL")
+    features = statistics("INSTAL", INSTALLMENT_SPEC) | _shares("INSTAL", levels, nan_as_category) | row_count("INSTAL")
     return summarise(as_measures(with_payment_measures(payments), INSTALLMENT_SPEC), KEY, features)
 
 
-def card_status_statistics(levels: Levels, names: tuple[str, ...] = FIVE_STATISTICS) -> dict[str, str]:
+def card_status_statistics(
+    levels: Levels, names: tuple[str, ...] = FIVE_STATISTICS, nan_as_category: bool = True
+) -> dict[str, str]:
     """Statistics of every card category indicator. Levels that differ only in case count as one."""
     spellings = defaultdict(list)
-    for name, condition in indicators(levels, MISSING_LEVEL).items():
+    for name, condition in indicators(levels, MISSING_LEVEL if nan_as_category else None).items():
         spellings[name.upper()].append(condition)
     return indicator_statistics("CC", {name: " OR ".join(any_of) for name, any_of in spellings.items()}, names)
 
 
-def credit_card_features(cards: DataFrame, levels: Levels | None = None) -> FeatureTable:
+def credit_card_features(cards: DataFrame, levels: Levels | None = None, nan_as_category: bool = True) -> FeatureTable:
     """Five statistics of every column that the monthly card balances have, apart from the ids."""
     cards = booleans_to_integers(cards)
     spec = spec_for_all_columns(cards, exclude=(KEY, LOAN_KEY))
-    features = statistics("CC", spec) | card_status_statistics(levels or {}) | row_count("CC")
+    statuses = card_status_statistics(levels or {}, nan_as_category=nan_as_category)
+    features = statistics("CC", spec) | statuses | row_count("CC")
     return summarise(as_measures(cards, spec), KEY, features)

@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
+from riskloom.operators.aggregate import summarise
 from riskloom.operators.columns import stack_tables
 from riskloom.operators.encode import Levels, expand_flags, learn_flag_states, learn_levels, one_hot
 from riskloom.operators.feature_matrix import FeatureMatrix
 from riskloom.operators.feature_table import FeatureTable
-from riskloom.operators.joins import require_unique_key
+from riskloom.operators.joins import attach_summary, require_unique_key
 from riskloom.plans import history
-from riskloom.plans.applications import ROW_INDEX, application_features, categories_to_encode, learn_flag_codes
+from riskloom.plans.applications import (
+    ROW_INDEX,
+    application_features,
+    categories_to_encode,
+    eligible,
+    learn_flag_codes,
+    own_features,
+)
 from riskloom.session import map_together, run_together, shuffle_partitions
 from riskloom.sources.schemas import APPLICATION_TABLES, HISTORY_TABLES, KEY, LABEL
 from riskloom.sources.workspace import materialize
@@ -24,6 +32,10 @@ Tables = Mapping[str, DataFrame]
 LABELLED = APPLICATION_TABLES["train"]
 UNLABELLED = APPLICATION_TABLES["test"]
 
+# The parts of the matrix in which missing values can be a category of their own. By default they are in the history.
+HISTORY_BLOCKS = ("bureau", "previous", "pos_cash", "installments", "credit_card")
+BLOCKS = ("applications", *HISTORY_BLOCKS)
+
 _ORIGIN = "_origin"
 
 
@@ -34,14 +46,17 @@ class Encoding:
     levels: Mapping[str, Levels]
     codes: Levels
     card_flag_states: Mapping[str, Levels] = field(default_factory=dict)
+    nan_as_category: Sequence[str] = HISTORY_BLOCKS
 
 
 def _applications(tables: Tables) -> Tables:
     return {name: tables[name] for name in (LABELLED, UNLABELLED) if name in tables}
 
 
-def learn_encoding(tables: Tables) -> Encoding:
+def learn_encoding(tables: Tables, nan_as_category: Collection[str] = HISTORY_BLOCKS) -> Encoding:
     """Learn the levels of all categories and the flag codes, and fail if an application table repeats a key."""
+    if unknown := set(nan_as_category) - set(BLOCKS):
+        raise ValueError(f"Unknown block {min(unknown)!r}; choose from {', '.join(BLOCKS)}")
     sources = {name: tables[name] for name in HISTORY_TABLES}
     sources |= {name: categories_to_encode(table) for name, table in _applications(tables).items()}
     levels, codes, *_ = run_together(
@@ -50,23 +65,34 @@ def learn_encoding(tables: Tables) -> Encoding:
         lambda: learn_flag_codes(tables[LABELLED]),
         *(partial(require_unique_key, table, KEY, name) for name, table in _applications(tables).items()),
     )
-    return Encoding(levels, codes)
+    return Encoding(levels, codes, nan_as_category=tuple(nan_as_category))
 
 
-def history_blocks(tables: Tables, levels: Mapping[str, Levels]) -> list[FeatureTable]:
+def history_blocks(tables: Tables, encoding: Encoding) -> list[FeatureTable]:
     """The five history blocks, with their category features."""
+
+    def block(name: str, features: Callable[..., FeatureTable], *sources: str) -> FeatureTable:
+        levels = (encoding.levels[source] for source in sources)
+        return features(*map(tables.get, sources), *levels, nan_as_category=name in encoding.nan_as_category)
+
     return [
-        history.bureau_features(tables["bureau"], tables["bureau_balance"], levels["bureau"], levels["bureau_balance"]),
-        history.previous_application_features(tables["previous_application"], levels["previous_application"]),
-        history.pos_cash_features(tables["pos_cash_balance"], levels["pos_cash_balance"]),
-        history.installment_features(tables["installments_payments"], levels["installments_payments"]),
-        history.credit_card_features(tables["credit_card_balance"], levels["credit_card_balance"]),
+        block("bureau", history.bureau_features, "bureau", "bureau_balance"),
+        block("previous", history.previous_application_features, "previous_application"),
+        block("pos_cash", history.pos_cash_features, "pos_cash_balance"),
+        block("installments", history.installment_features, "installments_payments"),
+        block("credit_card", history.credit_card_features, "credit_card_balance"),
     ]
 
 
-def _spine(applications: DataFrame, codes: Levels, levels: Levels) -> FeatureMatrix:
+def _spine(applications: DataFrame, encoding: Encoding, levels_of: str) -> FeatureMatrix:
     identifiers = [KEY, ROW_INDEX, LABEL] if LABEL in applications.columns else [KEY, ROW_INDEX]
-    return one_hot(application_features(applications, codes), levels).packed(*identifiers)
+    table = application_features(applications, encoding.codes)
+    return one_hot(table, encoding.levels[levels_of], "applications" in encoding.nan_as_category).packed(*identifiers)
+
+
+def _card_flags(encoding: Encoding) -> dict[str, str]:
+    levels = encoding.levels["credit_card_balance"]
+    return history.card_status_statistics(levels, ("min", "max"), "credit_card" in encoding.nan_as_category)
 
 
 def _with_history(spine: FeatureMatrix, blocks: Iterable[FeatureTable]) -> FeatureMatrix:
@@ -78,19 +104,21 @@ def _with_history(spine: FeatureMatrix, blocks: Iterable[FeatureTable]) -> Featu
     return reduce(lambda matrix, block: matrix.attach(block.packed(KEY), KEY), blocks, spread)
 
 
-def feature_matrices(tables: Tables) -> tuple[dict[str, FeatureMatrix], Encoding]:
+def feature_matrices(
+    tables: Tables, nan_as_category: Collection[str] = HISTORY_BLOCKS
+) -> tuple[dict[str, FeatureMatrix], Encoding]:
     """The matrix of the labelled applications, and of the unlabelled ones if they are among the tables.
 
     Each matrix has the indicators of its own levels, but both share the flag codes of the labelled table. The
     minimum and maximum of a card indicator are yes/no flags; if some applicant has no card, each is expanded into
-    indicators for no, yes and unknown.
+    indicators for no, yes and unknown. ``nan_as_category`` names the ``BLOCKS`` in which missing values are a level.
     """
     spark, names = tables[LABELLED].sparkSession, list(_applications(tables))
-    encoding = learn_encoding(tables)
+    encoding = learn_encoding(tables, nan_as_category)
     blocks, *spines = run_together(
         spark,
-        lambda: history_blocks(tables, encoding.levels),
-        *(partial(_spine, tables[name], encoding.codes, encoding.levels[name]) for name in names),
+        lambda: history_blocks(tables, encoding),
+        *(partial(_spine, tables[name], encoding, name) for name in names),
     )
     # Both kinds of applicant go through the joins together, so that each history table is aggregated once.
     everyone = stack_tables({name: spine.frame for name, spine in zip(names, spines)}, _ORIGIN)
@@ -100,15 +128,36 @@ def feature_matrices(tables: Tables) -> tuple[dict[str, FeatureMatrix], Encoding
         name: FeatureMatrix(rows.where(rows[_ORIGIN] == name), spine.features + joined.features, spine.indicators)
         for name, spine in zip(names, spines)
     }
-    card_flags = list(history.card_status_statistics(encoding.levels["credit_card_balance"], ("min", "max")))
+    card_flags = list(_card_flags(encoding))
     states = dict(zip(names, map_together(spark, lambda name: learn_flag_states(matrices[name], card_flags), names)))
     expanded = {name: expand_flags(matrix, states[name]) for name, matrix in matrices.items()}
     return expanded, replace(encoding, card_flag_states=states)
 
 
+def feature_names(tables: Tables, nan_as_category: Collection[str] = HISTORY_BLOCKS) -> list[str]:
+    """The features of the labelled matrix, without building it. Only the keys and the categories are read."""
+    encoding = learn_encoding(tables, nan_as_category)
+    applications, flags = tables[LABELLED], _card_flags(encoding)
+    names = [*map(str.upper, own_features(applications))]
+    names += one_hot(FeatureTable(applications), encoding.levels[LABELLED], "applications" in nan_as_category).features
+    names += [name for block in history_blocks(tables, encoding) for name in block.features if name not in flags]
+    if flags:
+        cards = summarise(tables["credit_card_balance"], KEY, flags)
+        held = replace(cards, frame=attach_summary(eligible(applications).select(KEY), cards.frame, KEY)).packed()
+        names += expand_flags(held, learn_flag_states(held, list(flags))).features
+    return names
+
+
+def category_features(tables: Tables, matrix: FeatureMatrix) -> list[str]:
+    """The features of the labelled matrix that are made from category levels."""
+    without_levels = history_blocks(tables, Encoding(dict.fromkeys(HISTORY_TABLES, {}), {}))
+    numbers = set(map(str.upper, own_features(tables[LABELLED]))).union(*(block.features for block in without_levels))
+    return [name for name in matrix.features if name not in numbers]
+
+
 def matrix_like_training(applications: DataFrame, history_tables: Tables, encoding: Encoding) -> FeatureMatrix:
     """The matrix of later applications with exactly the features of the labelled one. Nothing is learned."""
     require_unique_key(applications, KEY, "the applications")
-    spine = _spine(applications, encoding.codes, encoding.levels[LABELLED])
-    joined = _with_history(spine, history_blocks(history_tables, encoding.levels))
+    spine = _spine(applications, encoding, LABELLED)
+    joined = _with_history(spine, history_blocks(history_tables, encoding))
     return expand_flags(joined, encoding.card_flag_states[LABELLED])

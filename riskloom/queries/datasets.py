@@ -3,18 +3,31 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.functions import scalar, sql
 from riskloom.functions.names import stored_layout
-from riskloom.operators.columns import VALUES, stack_tables
+from riskloom.operators.columns import VALUES, slot_name, stack_tables, union_all
 from riskloom.operators.feature_matrix import FeatureMatrix
 from riskloom.operators.statistics import approximate_medians
 from riskloom.plans.applications import ROW_INDEX
-from riskloom.plans.datasets import FULL, LEADING, TEST, TRAIN, SavedDataset, input_tables, run_feature_job
-from riskloom.plans.matrix import LABELLED, feature_matrices
+from riskloom.plans.datasets import (
+    FULL,
+    LEADING,
+    TEST,
+    TRAIN,
+    SavedDataset,
+    build_datasets,
+    input_tables,
+    run_feature_job,
+)
+from riskloom.plans.intake import ingest_deliveries
+from riskloom.plans.matrix import BLOCKS, LABELLED, category_features, feature_matrices, feature_names
+from riskloom.plans.monitoring import report_feature_drift
+from riskloom.session import map_together
 from riskloom.sources.literal import literal_table
 from riskloom.sources.schemas import KEY, LABEL
-from riskloom.sources.tables import read_tables
+from riskloom.sources.tables import read_table, read_tables
 from riskloom.sources.workspace import scratch_path
 
 # One feature of the application and one of each history block, shown to check a saved split at a glance.
@@ -41,11 +54,25 @@ def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_column_names(spark: SparkSession, folder: str) -> DataFrame:
     """The stored name and position of every column of the matrix."""
-    layout = stored_layout(LEADING, labelled_matrix(spark, folder).features)
+    layout = stored_layout(LEADING, feature_names(read_tables(spark, folder, input_tables())))
     rows = ((raw_name, name, position) for position, (raw_name, name) in enumerate(layout.items()))
     return literal_table(spark, rows, "raw_name string, column_name string, column_position int")
 
 
+def missing_category_switch(spark: SparkSession, folder: str) -> DataFrame:
+    """The count, range and mean of every category feature, with missing values as a level everywhere and nowhere."""
+    tables = read_tables(spark, folder, input_tables())
+
+    def describe(switch: bool) -> DataFrame:
+        matrix = feature_matrices(tables, BLOCKS if switch else ())[0][LABELLED]
+        cells = matrix.cells_of([*map(matrix.features.index, category_features(tables, matrix))])
+        measures = {"value_count": F.count, "min_value": F.min, "max_value": F.max, "mean_value": F.avg}
+        summary = cells.groupBy("slot").agg(*(measure("value").alias(name) for name, measure in measures.items()))
+        return summary.selectExpr(f"{switch} AS nan_as_category", f"{slot_name(matrix.features)} AS feature", *measures)
+
+    return union_all(map_together(spark, describe, (True, False)))
+
+
 def approx_feature_medians(spark: SparkSession, folder: str) -> DataFrame:
     """A one-pass estimate of every feature's median, well within 0.1% of its values from the middle."""
     return approximate_medians(labelled_matrix(spark, folder))
@@ -56,6 +83,14 @@ def full_dataset(spark: SparkSession, folder: str) -> DataFrame:
     return run_feature_job(spark, folder, scratch_path(spark, "datasets"), split=False)[FULL].describe()
 
 
+def dataset_from_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """``full_dataset`` from a branch's raw CSV files, with the number of records that had to be set aside."""
+    output = scratch_path(spark, "datasets")
+    tables, quarantine = ingest_deliveries(read_table(spark, folder, "credit_csv"), input_tables(), output)
+    described = build_datasets(tables, output, split=False)[FULL].describe()
+    return described.selectExpr("*", f"{quarantine.read().count()}L AS rejected_records")
+
+
 def debug_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """A trial run of ``full_dataset`` on the first 10,000 rows of each table."""
     return run_feature_job(spark, folder, scratch_path(spark, "datasets"), split=False, debug=True)[FULL].describe()
@@ -67,6 +102,13 @@ def drift_datasets(spark: SparkSession, folder: str) -> DataFrame:
     return stack_tables({name: dataset.describe() for name, dataset in saved.items()}, "dataset")
 
 
+def feature_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the drift datasets, and report which of their features have moved between labelled and new applicants."""
+    output = scratch_path(spark, "datasets")
+    run_feature_job(spark, folder, output, drift=True)
+    return report_feature_drift(spark, output, output).read()
+
+
 def train_test_datasets(spark: SparkSession, folder: str) -> DataFrame:
     """Save a 70/30 split imputed from its training set, and list each applicant's set, gaps and a few saved values."""
     saved = run_feature_job(spark, folder, scratch_path(spark, "datasets"))

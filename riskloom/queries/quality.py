@@ -11,7 +11,7 @@ from riskloom.operators.feature_matrix import FeatureMatrix
 from riskloom.operators.statistics import summary_statistics
 from riskloom.plans import applications, coverage
 from riskloom.sources.schemas import CREDIT_KEY, KEY, LABEL, LOAN_KEY, UNKNOWN_DAY
-from riskloom.sources.tables import read_applications, read_tables
+from riskloom.sources.tables import read_applications, read_stored_columns, read_tables
 
 
 def _day_markers(table: DataFrame) -> dict[str, int]:
@@ -40,13 +40,13 @@ def orphan_history_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def null_census(spark: SparkSession, folder: str) -> DataFrame:
     """The missing, infinite and unknown-day cells of every column."""
-    tables = read_tables(spark, folder)
+    tables = read_stored_columns(spark, folder)
     return stack_tables({name: profile.null_census(df, _day_markers(df)) for name, df in tables.items()}, "table_name")
 
 
 def approx_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
     """An estimate of every column's distinct values, for sizing encodings and aggregates in advance."""
-    tables = read_tables(spark, folder)
+    tables = read_stored_columns(spark, folder)
     return stack_tables({name: profile.approximate_distinct_counts(df) for name, df in tables.items()}, "table_name")
 
 

@@ -4,6 +4,7 @@ from riskloom.queries.applications_sql import NUMBERS, SIDES, TEXT_COLUMNS, UNIO
 from riskloom.sources.schemas import CREDIT_TABLES, SCHEMAS
 
 COLUMNS = [(table, *field.split()) for table in CREDIT_TABLES for field in SCHEMAS[table].split(",")]
+COLUMNS.append(("application_test", "target", "int"))
 
 _DIRECT_HISTORY = {
     "bureau": "bureau_rows",

@@ -36,6 +36,11 @@ def small_folder():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def large_folder():
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def awkward_folder(tiny_folder, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("awkward"))

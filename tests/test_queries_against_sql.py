@@ -5,6 +5,8 @@ import pytest
 from riskloom.queries import (
     applications,
     applications_sql,
+    cohorts,
+    cohorts_sql,
     datasets,
     datasets_sql,
     evaluation,
@@ -48,6 +50,7 @@ STATEMENTS = {
     datasets.full_dataset: datasets_sql.FULL_DATASET_DESCRIPTION,
     datasets.debug_dataset: datasets_sql.DEBUG_DATASET_DESCRIPTION,
     datasets.drift_datasets: datasets_sql.DRIFT_DATASET_DESCRIPTIONS,
+    cohorts.cohort_extract: cohorts_sql.ROWS_OF_REFUSED_APPLICANTS,
     files.application_csv_ingest: files_sql.PARSED_APPLICATIONS,
     files.csv_schema_inference: files_sql.FIELD_TYPES,
     files.csv_round_trip: files_sql.EXPORTED_PREVIOUS_APPLICATIONS,
