@@ -158,7 +158,9 @@ def with_payment_measures(payments: DataFrame) -> DataFrame:
     )
 
 
-def installment_features(payments: DataFrame, levels: Levels | None = None, nan_as_category: bool = True) -> FeatureTable:
+def installment_features(
+    payments: DataFrame, levels: Levels | None = None, nan_as_category: bool = True
+) -> FeatureTable:
     """How fully and how punctually earlier instalments were paid."""
     features = statistics("INSTAL", INSTALLMENT_SPEC) | _shares("INSTAL", levels, nan_as_category) | row_count("INSTAL")
     return summarise(as_measures(with_payment_measures(payments), INSTALLMENT_SPEC), KEY, features)

@@ -42,7 +42,7 @@ def is_misquoted(record: str) -> str:
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of every file below a folder: its relative path as ``file_name``, 0-based ``line_no`` and ``line_text``.
+    """The lines of all files below a folder: the relative path ``file_name``, 0-based ``line_no`` and ``line_text``.
 
     Lines are numbered within each input split and shifted by the sizes of the earlier splits, so a large file is
     never brought into one task.
