@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import re
+import string
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -33,8 +34,8 @@ _FURNITURE_WORDS = set(
     "pagination popup promo related replies reply respond share sharing side sidebar signup social sponsor sponsored "
     "subscribe toolbar topbar widget".split()
 )
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_STATE_CLASS = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
+_NAME_WORD = re.compile("[A-Z]?[a-z0-9]+|[A-Z]+")
+_STATE_CLASS = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*|[0-9]{4,}")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NUMBERED_SIBLINGS = 6
 
@@ -147,9 +148,9 @@ class _OutlineReader(HTMLParser):
 
 @functools.lru_cache(4096)
 def _read_name(classes_and_id: str) -> tuple[str, bool]:
-    """An element's name without the numbers and states that differ between pages, and whether it says furniture."""
-    words = [word.lower() for word in _NAME_WORD.findall(_STATE_CLASS.sub("", classes_and_id))]
-    return " ".join(words), not _FURNITURE_WORDS.isdisjoint(words)
+    """An element's name without the serial numbers and states of single pages, and whether it says furniture."""
+    words = [word.lower() for word in _NAME_WORD.findall(_STATE_CLASS.sub("", classes_and_id)) if not word.isdigit()]
+    return " ".join(words), any(word.rstrip(string.digits) in _FURNITURE_WORDS for word in words)
 
 
 def _clear_wrappers(branches: list[Branch], blocks: list[Block]) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
@@ -12,22 +12,24 @@ ATTENUATION = 0.9
 FURNITURE_PRIOR = 0.05
 OUTSIDE_PRIOR = 0.1
 RECORD_DISCOUNT = 0.3
+HEADLINE_BONUS = 3
 
 
 class Importance(NamedTuple):
-    """What a site's pages say about one node: its number of styles, and the entropy of its styles and of its text."""
+    """What a site says about a node: its number of styles, their entropy, its text's entropy and mean length."""
 
     styles: int
     presentation: float
     content: float
+    usual_chars: float
 
 
 def main_text(branches: list[Branch], blocks: list[Block], tree: Mapping[int, Importance], noise_ratio: float) -> str:
     """The blocks of the article, joined by spaces.
 
     The core is the branch with the most important text. A branch is noise if its importance is below ``noise_ratio``
-    times the core's. That is relative so that an article survives on a site of copies. Of what remains, the article is
-    the smallest branch that holds the core and its headline.
+    times the core's. That is relative so that an article survives on a site of copies. Of what remains, the article
+    runs from the headline to the end of the core, or of an ``article`` or ``main`` element around it.
     """
     chars, linked = [0] * len(branches), [0] * len(branches)
     for block in blocks:
@@ -36,7 +38,7 @@ def main_text(branches: list[Branch], blocks: list[Block], tree: Mapping[int, Im
     priors = _priors(branches, blocks)
     entropies = _content_entropies(branches, tree)
     content = [p * e * (1 - links / (n + 1)) for p, e, links, n in zip(priors, entropies, linked, chars)]
-    found = _find_core(branches, blocks, content, priors)
+    found = _find_core(branches, blocks, content, priors, tree)
     if found is None:
         return ""
     core, least = found[0], noise_ratio * found[1]
@@ -47,9 +49,8 @@ def main_text(branches: list[Branch], blocks: list[Block], tree: Mapping[int, Im
         is_cell = branch.tag in ("td", "th", "tr") and not branch.furniture and branch.parent not in spine
         kept.append(number in spine or (kept[branch.parent] and (is_cell or composite[number] >= least)))
     noisy_ancestors = {number for number in spine - {core} if content[number] < least}
-    remaining = [block for block in blocks if kept[block.branch] and block.branch not in noisy_ancestors]
-    inside = _subtree(branches, _article_branch(branches, remaining, core))
-    return " ".join(block.text for block in remaining if block.branch in inside)
+    remaining = [b for b in blocks if kept[b.branch] and (b.tag in HEADINGS or b.branch not in noisy_ancestors)]
+    return " ".join(block.text for block in _article_blocks(branches, remaining, core))
 
 
 def _ancestry(branches: list[Branch], number: int) -> Iterator[int]:
@@ -83,27 +84,43 @@ def _content_entropies(branches: list[Branch], tree: Mapping[int, Importance]) -
 
 
 def _find_core(
-    branches: list[Branch], blocks: list[Block], content: list[float], priors: list[float]
+    branches: list[Branch],
+    blocks: list[Block],
+    content: list[float],
+    priors: list[float],
+    tree: Mapping[int, Importance],
 ) -> tuple[int, float] | None:
-    """The branch whose paragraphs weigh most, by length times importance, and their mean importance.
+    """The branch whose paragraphs weigh most, and their mean importance.
 
-    Siblings that look alike are records, such as comments or sections. They count less, and stand for their parent.
+    Weight is importance times length, here and on the site's other pages, so a short article is still found in its
+    usual place. Siblings that look alike are records, such as comments or sections. They count less, and stand for
+    their parent.
     """
     looks = [(branch.parent, branch.tag, branch.name, branch.style) for branch in branches]
     alike = Counter(looks)
     holders = []
     for number, branch in enumerate(branches):
         holders.append(holders[branch.parent] if branch.tag in (*PARAGRAPHS, "dl", "ol", "ul") else number)
-    weight, length = Counter(), Counter()
+    weight, length, tags, counted = Counter(), Counter(), defaultdict(list), set()
     for block in blocks:
         if priors[block.branch] > FURNITURE_PRIOR:
-            weight[holders[block.branch]] += content[block.branch] * len(block.text)
-            length[holders[block.branch]] += len(block.text)
+            chars = len(block.text) + (0 if block.branch in counted else tree[branches[block.branch].node].usual_chars)
+            counted.add(block.branch)
+            weight[holders[block.branch]] += content[block.branch] * chars
+            length[holders[block.branch]] += chars
+            tags[holders[block.branch]].append(block.tag)
     if not length:
         return None
     records = {n for n in weight if alike[looks[n]] > 1 and (branches[n].name or branches[n].tag == "section")}
-    best = max(weight, key=lambda n: (priors[n], weight[n] * (RECORD_DISCOUNT if n in records else 1)))
-    is_paragraph = alike[looks[best]] > 1 and sum(holders[block.branch] == best for block in blocks) == 1
+
+    def merit(number: int) -> tuple[float, float]:
+        bonus = HEADLINE_BONUS if "h1" in tags[number][:-1] else 1
+        discount = RECORD_DISCOUNT if number in records else 1
+        # Importance counts twice, so that no length of template text outweighs a short article.
+        return priors[number], weight[number] ** 2 / length[number] * bonus * discount
+
+    best = max(weight, key=merit)
+    is_paragraph = alike[looks[best]] > 1 and len(tags[best]) == 1
     return branches[best].parent if best in records or is_paragraph else best, weight[best] / length[best]
 
 
@@ -124,10 +141,15 @@ def _composite_importance(
     return composite
 
 
-def _article_branch(branches: list[Branch], blocks: list[Block], core: int) -> int:
-    """The lowest branch above the core that holds the headline too, widened to an ``article`` or ``main`` around it."""
-    end = _subtree(branches, core).stop
-    titles = [block.branch for block in blocks if block.tag == "h1" and block.branch < end]
-    above_title = set(_ancestry(branches, titles[-1] if titles else core))
-    shared = [number for number in _ancestry(branches, core) if number in above_title]
-    return next((number for number in shared if branches[number].tag in ("article", "main")), shared[0])
+def _article_blocks(branches: list[Branch], blocks: list[Block], core: int) -> list[Block]:
+    """The blocks of the core, or of the declared article around it, led by the headline if that stands outside."""
+    top = next((number for number in _ancestry(branches, core) if branches[number].tag in ("article", "main")), core)
+    subtree = _subtree(branches, top)
+    inside = [place for place, block in enumerate(blocks) if block.branch in subtree]
+    if not inside:
+        return []
+    first, end = inside[0], inside[-1] + 1
+    titles = [place for place in range(end) if blocks[place].tag == "h1"]
+    if not titles and first and blocks[first - 1].tag in HEADINGS and blocks[first].tag not in HEADINGS:
+        titles = [first - 1]
+    return blocks[min([first, *titles[-1:]]) : end]

@@ -72,7 +72,7 @@ def outline_pages(pages: DataFrame) -> DataFrame:
 
 
 def build_style_tree(outlines: DataFrame) -> DataFrame:
-    """Merge the pages into one row per ``node``: its number of ``styles``, and two importances from 0 to 1.
+    """Merge the pages into one row per ``node``: its ``styles``, ``usual_chars`` and two importances from 0 to 1.
 
     ``presentation`` is the entropy of the node's styles. ``content`` is the entropy of its blocks of text, weighted by
     their length. Both are in base m + 1 for a node that occurs m times, so a few pages never give certainty.
@@ -101,6 +101,7 @@ def build_style_tree(outlines: DataFrame) -> DataFrame:
             F.count_if(is_style).alias("styles"),
             ((F.log(occurrences) - style_repetition) / F.log1p(occurrences)).alias("presentation"),
             (1 - text_repetition / F.log1p(occurrences)).alias("content"),
+            (F.sum(volume) / occurrences).alias("usual_chars"),
         )
     )
 

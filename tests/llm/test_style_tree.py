@@ -28,6 +28,8 @@ LAYOUTS = {
     "opaque": "<div class='qa'>{fixed} {fixed}</div><div class='qb'>{title}{first}<div class='qc'>{fixed}</div>{rest}"
     "</div><div class='qd'><div class='qe'><p>{other}<p>{n}</div><div class='qe'><p>{other}<p>{n}</div></div>",
     "table": "<table><tr><td>{fixed} {fixed}<td>{title}{first}{rest}<td>{links}<tr><td>{fixed}</table>",
+    "numbered": "<div class='c1'>{links}</div><div class='c2'>{title}</div><div class='c3ad4'>{first}{rest}</div>"
+    "<div class='c5'><p>{n} likes<p>reader {n} wrote this</div><div class='c6'>{fixed}</div>",
     "flat": "<p>{fixed}</p>{title}{first}{rest}<p>{fixed} end</p>",
     "sections": "<div class='x'><h1>Site</h1>{fixed}</div><div>{title}<section>{first}</section><section>{rest}",
 }
@@ -49,7 +51,7 @@ def page(layout, number):
 
 def alone(markup):
     branches, blocks = outline_page("site", markup)
-    return main_text(branches, blocks, {branch.node: Importance(1, 0, 1) for branch in branches}, NOISE_RATIO)
+    return main_text(branches, blocks, {branch.node: Importance(1, 0, 1, 0) for branch in branches}, NOISE_RATIO)
 
 
 def extracted(spark, rows):
@@ -69,14 +71,20 @@ def test_unnamed_furniture_is_found_only_through_the_other_pages(layout):
     assert alone(markup) != article
 
 
+def test_a_short_article_is_found_where_the_other_pages_have_theirs(spark):
+    articles = [prose(n, 400 if n else 2) for n in range(6)]
+    markup = [f"<div id=x>{prose(100 + n, 40)}</div><div id=y>{text}</div>" for n, text in enumerate(articles)]
+    assert extracted(spark, [("http://a.example", page) for page in markup]) == articles
+
+
 def test_importance_is_the_entropy_over_the_pages_of_a_host(spark):
     urls = ["http://a.example/1", "https://user@A.example:8080/2?x", "//a.example#3"]
     pages = table(spark, [(n, url, f"<div id=x>same</div><div id=y>{n}</div>") for n, url in enumerate(urls)], PAGE)
     tree = {row.node: row[1:] for row in build_style_tree(outline_pages(pages)).collect()}
     _, same, varied = outline_page("a.example", "<div id=x></div><div id=y></div>")[0]
     assert len(tree) == 3
-    assert tree[same.node] == pytest.approx((1, 0, 1 - math.log(3, 4)))
-    assert tree[varied.node] == pytest.approx((1, 0, 1))
+    assert tree[same.node] == pytest.approx((1, 0, 1 - math.log(3, 4), 4))
+    assert tree[varied.node] == pytest.approx((1, 0, 1, 1))
 
 
 @pytest.mark.parametrize(
