@@ -60,7 +60,7 @@ def train_quality_model(
 ) -> QualityModel | None:
     """Fit on a sample of whole labelled texts, drawn by a hash of their id until either bound is reached.
 
-    One task per fold fits a model on the other folds. The mean of these is calibrated by Platt scaling on the margins
+    For each fold a model is fitted on the other folds. The mean of these is calibrated by Platt scaling on the margins
     that each gave its own fold. Copies share a fold. Labels other than 0 and 1, labels without a document and ids with
     conflicting labels are ignored, and a repeated id counts once. If some fold cannot see both classes there is nothing
     to learn, and the result is None.
