@@ -52,7 +52,7 @@ def minority_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_minority_neighbours(spark: SparkSession, folder: str) -> DataFrame:
-    """Five near applicants of the rarer class for each of its applicants, each found in at most 13 cells of 1,024."""
+    """Five near applicants of the rarer class for each of its applicants, each found in at most 17 cells of 1,024."""
     return _minority_neighbours(read_labelled(spark, folder), slack=NEIGHBOUR_SLACK, max_visits=BOUNDED_VISITS)
 
 
