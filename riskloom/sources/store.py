@@ -107,8 +107,8 @@ class StoredTable:
 class CsvExport:
     """A folder that holds exactly the latest export, so that any CSV reader can be pointed at it.
 
-    An export is written in ``<path>.versions`` and takes the path only when it is complete. The one before it is kept
-    in that folder too. A path that holds anything but an export is refused.
+    An export is written beside the path and takes its name only when it is complete. The one before it is kept as
+    ``<path>.superseded-*``. A path that holds anything but an export is refused.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -120,11 +120,11 @@ class CsvExport:
         is_taken = files.exists(self.spark, self.path)
         if is_taken and not files.exists(self.spark, f"{self.path}/{_SCHEMA_FILE}"):
             raise FileExistsError(f"{self.path} exists and is not an export")
-        draft = f"{self.path}.versions/{_new_part()}"
+        draft = f"{self.path}.draft-{uuid.uuid4().hex}"
         write_csv(df, draft)
         files.create_file(self.spark, f"{draft}/{_SCHEMA_FILE}", df.schema.json().encode())
         if is_taken:
-            files.rename(self.spark, self.path, f"{draft}-predecessor")
+            files.rename(self.spark, self.path, f"{self.path}.superseded-{uuid.uuid4().hex}")
         files.rename(self.spark, draft, self.path)
 
     def read(self) -> DataFrame:
