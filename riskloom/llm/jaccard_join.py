@@ -4,6 +4,8 @@
 2. The LSH forest connects nodes into candidate groups. A text outside any group is not read again.
 3. Each group is cut into blocks of bounded size, and block is verified against block by exact intersection counts.
 4. The verified links are reduced, inside the task, to a count per node and a spanning forest. No pair is shuffled.
+
+Aggregates are checkpointed before they are joined back, which lets adaptive execution split a huge group's partition.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import batch_function, offsets_of, owners_of, run_starts
@@ -29,6 +31,7 @@ TEXTS_PER_BLOCK = 512
 # A text with more shingles than this takes the room of several in a block.
 SHINGLES_PER_PLACE = 2048
 
+_ROW = ["doc_id", "text_hash"]
 _SHINGLES_PER_PRODUCT = 4096
 
 
@@ -46,23 +49,24 @@ def jaccard_join(docs: DataFrame, forest: Forest = Forest(), texts_per_block: in
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty("text").alias("text")).dropna()
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
     sketch = batch_function(docs.sparkSession, forest.sketch, SKETCH)
-    sketched = texts.select("doc_id", "text_hash", sketch("text").alias("sketch"))
-    sketched = sketched.select("doc_id", "text_hash", "sketch.*")
-    documents = stored(_first_rows(sketched, "doc_id", F.desc("text_hash")), "sketches")
+    sketched = texts.select(*_ROW, sketch("text").alias("sketch"))
+    sketched = stored(sketched.select(*_ROW, "sketch.*"), "sketches")
 
+    chosen = F.max(F.struct("text_hash", "size", "fingerprint")).alias("text")
+    documents = materialize(sketched.groupBy("doc_id").agg(chosen).select("doc_id", "text.*"))
     copies = documents.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("doc_id").alias("copies"))
-    members = documents.select("doc_id", "text_hash", "size", "fingerprint").join(materialize(copies), "fingerprint")
-    members = materialize(members.drop("fingerprint"))
+    members = materialize(documents.join(materialize(copies), "fingerprint").drop("fingerprint"))
     nodes = members.where("doc_id = node")
-    sketches = documents.join(nodes, "doc_id", "left_semi").withColumnRenamed("doc_id", "node")
-    candidates = nodes.join(connected_components(forest.candidate_edges(sketches)), "node")
+    signatures = sketched.select(*_ROW, "signature").dropDuplicates(_ROW).join(nodes.select(*_ROW, "node"), _ROW)
+    grouped = nodes.join(connected_components(forest.candidate_edges(signatures, _probe_steps(sketched))), "node")
+    room = F.greatest(F.col("size") / SHINGLES_PER_PLACE, F.lit(1)) / texts_per_block
+    candidates = _with_blocks(materialize(grouped.withColumn("room", room)))
 
     shingle = batch_function(docs.sparkSession, functools.partial(_shingle_lists, forest), "array<bigint>")
-    fetched = texts.join(candidates.hint("shuffle_hash"), ["doc_id", "text_hash"]).dropDuplicates(["node"])
-    room = F.greatest(F.col("size") / SHINGLES_PER_PLACE, F.lit(1)) / texts_per_block
-    sets = fetched.select("node", "copies", "root", room.alias("room"), shingle("text").alias("shingles"))
-    sets = _split_large_groups(stored(sets, "shingles"), forest.threshold)
-    verified = materialize(_verify(sets, forest.threshold))
+    fetched = texts.join(candidates.hint("shuffle_hash"), _ROW).dropDuplicates(_ROW)
+    sets = stored(fetched.select("node", "copies", "root", "room", "blocks", shingle("text").alias("shingles")), "sets")
+    regrouped = sets.where("blocks = 1").unionByName(_split_groups(sets.where("blocks > 1"), forest.threshold))
+    verified = materialize(_verify(regrouped, forest.threshold))
 
     roots = connected_components(verified.select(F.col("node").alias("a"), F.col("hub").alias("b")))
     classes = roots.join(materialize(roots.groupBy("root").agg(F.min("node").alias("class_id"))), "root")
@@ -88,9 +92,9 @@ def drop_near_copies(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     return docs.where(F.col("doc_id").isNull()).unionByName(kept)
 
 
-def _first_rows(table: DataFrame, key: str, order: Column) -> DataFrame:
-    """Spark applies a limit on the row number before the shuffle too, so a hot key sends one row per task."""
-    return table.withColumn("n", F.row_number().over(Window.partitionBy(key).orderBy(order))).where("n = 1").drop("n")
+def _probe_steps(sketched: DataFrame) -> dict[int, int]:
+    """How many distinct shingle sets meet their probe at each step. There is one entry per tree and depth at most."""
+    return dict(sketched.groupBy("probe_step").agg(F.count_distinct("fingerprint")).collect())
 
 
 def _shingle_lists(forest: Forest, texts: pa.Array) -> pa.ListArray:
@@ -98,36 +102,35 @@ def _shingle_lists(forest: Forest, texts: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(list(map(len, sets))), np.concatenate(sets).view(np.int64))
 
 
-def _blocks_by_group(sets: DataFrame) -> DataFrame:
-    return materialize(sets.groupBy("root").agg(F.ceil(F.sum("room")).alias("blocks")))
+def _with_blocks(nodes: DataFrame) -> DataFrame:
+    """Add how many ``blocks`` each node's group needs."""
+    return nodes.join(materialize(nodes.groupBy("root").agg(F.ceil(F.sum("room")).alias("blocks"))), "root")
 
 
-def _split_large_groups(sets: DataFrame, threshold: float) -> DataFrame:
-    """Take apart groups of several blocks, which shared boilerplate can glue together from unrelated texts.
+def _split_groups(sets: DataFrame, threshold: float) -> DataFrame:
+    """Take apart large groups, which shared boilerplate can glue together from unrelated texts.
 
     With the shingles ordered from rare to common, two linked sets share one of the first n - ceil(t n) + 1 shingles of
     each. Regrouping by those therefore loses no link, while boilerplate, being common, no longer connects anything.
     """
-    large = _blocks_by_group(sets).where("blocks > 1")
-    if large.isEmpty():
+    if sets.isEmpty():
         return sets
     size = F.size("shingles")
     leading = (size - F.ceil(threshold * size - 1e-9) + 1).alias("leading")
-    held = sets.join(large, "root").select("node", leading, F.explode("shingles").alias("shingle"))
+    held = sets.select("node", leading, "shingles").select("node", "leading", F.explode("shingles").alias("shingle"))
     holders = held.groupBy("shingle").agg(F.count("node").alias("holders"), F.min("node").alias("hub"))
     ranked = held.join(materialize(holders.where("holders > 1")), "shingle", "left")
     rank = F.row_number().over(Window.partitionBy("node").orderBy(F.asc_nulls_first("holders"), "shingle"))
     rarest = ranked.withColumn("rank", rank).where("rank <= leading")
     parts = connected_components(rarest.select(F.col("node").alias("a"), F.col("hub").alias("b")))
-    moved = sets.select("node", "root").join(large, "root").drop("root").join(parts, "node", "left")
-    moved = moved.select("node", F.coalesce("root", "node").alias("part"))
-    return sets.join(materialize(moved), "node", "left").withColumn("root", F.coalesce("part", "root")).drop("part")
+    moved = sets.select("node", "room").join(parts, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    return sets.drop("root", "room", "blocks").join(_with_blocks(materialize(moved)), "node")
 
 
 def _verify(sets: DataFrame, threshold: float) -> DataFrame:
     """Per pair of blocks and linked ``node``: its ``links`` there, and a ``hub`` that they connect it with."""
     blocks = F.col("blocks")
-    placed = sets.join(_blocks_by_group(sets), "root").withColumn("block", F.pmod(F.xxhash64("node"), blocks))
+    placed = sets.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
     copied = placed.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     tile = F.least("block", "other") * blocks + F.greatest("block", "other")
     side = F.signum(F.col("block") - F.col("other")).cast("int")

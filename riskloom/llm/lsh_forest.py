@@ -89,13 +89,13 @@ class Forest:
             lengths[step % self.trees] -= 1
         raise ValueError(f"{self.trees} trees cannot reach a recall of {self.target_recall} at {self.threshold}")
 
-    def candidate_edges(self, sketches: DataFrame) -> DataFrame:
+    def candidate_edges(self, sketches: DataFrame, probe_steps: Mapping[int, int]) -> DataFrame:
         """Edges ``a``, ``b`` that connect the ``node`` ids under every matched prefix, one edge per member.
 
         The tries are range partitioned by label and id, so a crowded prefix is spread over many tasks. The runs at both
         ends of a batch may go on elsewhere, and are stitched together by their prefix.
         """
-        lengths = self.prefix_lengths(dict(sketches.groupBy("probe_step").count().collect()))
+        lengths = self.prefix_lengths(probe_steps)
         size = self.depth * _DIGIT.itemsize
         labels = F.array(
             *(
