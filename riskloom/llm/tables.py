@@ -13,11 +13,11 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def stored(df: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
+def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Compute a table once into the shared folder and read it from there.
 
-    Unlike a checkpoint this is columnar, so later passes pay only for the columns and partitions that they use.
+    Unlike a checkpoint this is columnar, so later passes pay only for the columns that they use.
     """
     path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path, partitionBy=partition_by, compression="zstd")
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)

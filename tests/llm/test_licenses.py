@@ -46,7 +46,7 @@ TREE = [
     ("c/tag.go", "// SPDX-License-Identifier: BSD-3-Clause\npackage c", "BSD-3-Clause", "c/tag.go"),
     ("c/long.txt", f"{prose(2, 200_000)}\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "c/long.txt"),
     ("c/closed.txt", "Copyright 2020 Example Makers. All rights reserved.", ALL_RIGHTS_RESERVED, "c/closed.txt"),
-    ("c/story.txt", "The driver lost his license under the bridge.", None, None),
+    ("c/story.txt", "The sailor lost a license under the bridge.", None, None),
     (None, "Released under the MIT License.", "MIT", None),
     (None, "plain", None, None),
 ]
