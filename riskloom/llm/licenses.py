@@ -113,11 +113,16 @@ def _best_matches(files: DataFrame, templates: Sequence[tuple[str, str]], min_si
         known = F.size(F.filter(terms, lambda term: term.isin(vocabulary)))
         return known >= min_similarity**2 * F.greatest(F.size(terms), F.lit(1))
 
+    def promising(passages: Column) -> Column:
+        return F.filter(F.array_distinct(passages), lambda passage: let(_terms(passage), could_match))
+
     def passages(text: Column) -> Column:
+        """Several lines reach that share only if one of them does, so most texts are split into terms just once."""
         comments = F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0)
         whole = F.array(F.when(F.col("is_license_file"), text))
-        every = F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, _PARAGRAPH_BREAK), comments, whole))
-        return F.filter(every, lambda passage: let(_terms(passage), could_match))
+        longer = promising(F.concat(F.split(text, _PARAGRAPH_BREAK), comments, whole))
+        lines = promising(F.split(text, "\n"))
+        return let(lines, lambda some: F.when(F.size(some) > 0, F.array_union(some, longer)))
 
     found = let(F.regexp_replace(F.lower("text"), _COPYRIGHT_STATEMENT, ""), passages)
     # Dealing the passages out by file is the only shuffle that the sums below need.
