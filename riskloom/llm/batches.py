@@ -17,9 +17,20 @@ from riskloom.sources.workspace import ship_package
 
 SLICE_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the package, and have texts sent to Python one slice at a time unless the session sets a size of its own.
+
+    Spark's default batches of 64 MB make every task allocate several times that, on both sides of the socket.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
 def batch_function(
     spark: SparkSession, compute: Callable[[pa.Array], pa.Array], returns: str
 ) -> Callable[[Column], Column]:
@@ -27,7 +38,7 @@ def batch_function(
 
     ``compute`` is broadcast with the model that it is bound to, so that model must have a bounded size.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(compute)
 
     @F.arrow_udf(returns)

@@ -16,11 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from riskloom.llm.batches import prepare_workers
 from riskloom.llm.expressions import text_or_empty
 from riskloom.llm.page_outline import Block, Branch, outline_page
 from riskloom.llm.page_pruning import Importance, main_text
 from riskloom.llm.tables import stored
-from riskloom.sources.workspace import ship_package
 
 NOISE_RATIO = 0.5
 
@@ -62,7 +62,7 @@ def extract_main_text(pages: DataFrame, noise_ratio: float = NOISE_RATIO) -> Dat
 
 def outline_pages(pages: DataFrame) -> DataFrame:
     """Parse every page into ``branches`` and ``blocks``, as described in ``page_outline``."""
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     html = text_or_empty("html")
     site = F.coalesce(F.nullif(F.lower(F.regexp_extract(text_or_empty("url"), _HOST, 1)), F.lit("")), F.md5(html))
     schema = pages.select("page_id", "url").schema

@@ -24,9 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from riskloom.llm.batches import prepare_workers
 from riskloom.llm.expressions import text_or_empty
 from riskloom.llm.tables import stored
-from riskloom.sources.workspace import ship_package
 
 FILE_BYTES = 1 << 30
 SEGMENT_BYTES = 16 << 20
@@ -57,7 +57,7 @@ def write_archive(
     null id is left out. Long pages are stored whole and repeated rows repeatedly. Other columns are ignored, and an
     empty table writes no file.
     """
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     rows = pages.select(F.col("page_id").cast("bigint"), F.make_valid_utf8("url"), text_or_empty("html").cast("binary"))
     date = captured.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = functools.partial(_write_files, folder, date, file_bytes, compression)
@@ -73,7 +73,7 @@ def read_archive(manifest: DataFrame, folder: str) -> DataFrame:
 
 def in_reading_order(ranges: DataFrame) -> DataFrame:
     """Deal byte ranges out by segments of their files and sort them, so that even one huge file is read in parallel."""
-    ship_package(ranges.sparkSession)
+    prepare_workers(ranges.sparkSession)
     ranges = ranges.select("file", "offset", "length")
     return ranges.repartition("file", F.floor(F.col("offset") / SEGMENT_BYTES)).sortWithinPartitions("file", "offset")
 
