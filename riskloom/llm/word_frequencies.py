@@ -9,6 +9,7 @@ import functools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import Words, batch_function, bounded_slices, offsets_of, owners_of
+from riskloom.llm.batches import Words, batch_function, bounded_slices, offsets_of, owners_of, prepare_workers
 from riskloom.llm.expressions import text_or_empty
 from riskloom.llm.tables import stored
-from riskloom.sources.workspace import ship_package
 
 SMOOTHING = 0.5
 BROADCAST_WORDS = 400_000
 BROADCAST_WORD_BYTES = 64
 
+_SLICES_PER_SUM = 16
 _PARTIAL_SCORE = "n_words bigint, n_frequent bigint, gain double, rare array<string>"
 
 
@@ -41,8 +42,8 @@ class WordCounts:
 
 def count_words(docs: DataFrame, broadcast_words: int = BROADCAST_WORDS) -> WordCounts:
     """Count every word of every text. At most ``broadcast_words`` short, frequent words are also held in memory."""
-    ship_package(docs.sparkSession)
-    partial = docs.select(text_or_empty("text")).mapInArrow(_slice_counts, "word string, count bigint")
+    prepare_workers(docs.sparkSession)
+    partial = docs.select(text_or_empty("text")).mapInArrow(_partial_counts, "word string, count bigint")
     table = stored(partial.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
     band = F.floor(F.log2("count"))
     bands = sorted(table.groupBy(band).agg(F.count("word"), F.sum("count")).collect(), reverse=True)
@@ -83,11 +84,13 @@ def score_words(docs: DataFrame, counts: WordCounts) -> DataFrame:
     )
 
 
-def _slice_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for texts in bounded_slices(batch.column(0)):
-            words = Words.of(pc.ascii_lower(texts))
-            yield pa.record_batch({"word": words.spellings, "count": np.bincount(words.codes)})
+def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adding the counts of many slices up here is several times cheaper than handing each of them to the JVM."""
+    slices = (Words.of(pc.ascii_lower(texts)) for batch in batches for texts in bounded_slices(batch.column(0)))
+    counts = (pa.table({"word": words.spellings, "count": np.bincount(words.codes)}) for words in slices)
+    while parts := list(islice(counts, _SLICES_PER_SUM)):
+        summed = pa.concat_tables(parts).group_by("word", use_threads=False).aggregate([("count", "sum")])
+        yield from summed.rename_columns(["word", "count"]).to_batches()
 
 
 def _look_up(frequent: pa.Table, texts: pa.Array) -> pa.StructArray:
