@@ -28,8 +28,10 @@ MAX_PASSES = 500
 # A fit is at its minimum when the next step promises less than this share of the objective.
 PRECISION = 1e-9
 
-# Keeps the step defined when columns are exact multiples of each other. It does not move the minimum.
+# Keeps the step defined when columns are exact multiples of each other. It does not move the minimum. It is a share of
+# each curvature, because on separable rows any fixed amount would outweigh that of the intercept and stall the fit.
 _DAMPING = 1e-12
+_LEAST_SHARE = 1e-6
 _HESSIAN_CELLS_PER_PASS = 16_000_000
 
 
@@ -99,18 +101,18 @@ def _measure(descents: Mapping[int, _Descent], block: Block) -> Iterator[tuple[i
 
 
 def _advance(descents: Mapping[int, _Descent], number: int, totals: np.ndarray) -> _Descent:
-    """Accept the tried point and plan a Newton step from it, or halve the step if the objective rose."""
+    """Accept the tried point and plan a Newton step from it, or shorten the step if the objective rose."""
     descent = descents[number]
     tried, size = descent.point + descent.step, len(descent.point)
     penalised = np.append(np.ones(size - 1), 0)
     objective = totals[0] + penalised @ tried**2 / 2
+    gradient = totals[1 : size + 1] + penalised * tried
     if not objective <= descent.objective * (1 + PRECISION / 100):
-        return replace(descent, step=descent.step / 2)
+        return replace(descent, step=descent.step * _shortening(objective - descent.objective, gradient @ descent.step))
 
-    gradient = totals[1 : size + 1] + penalised * tried
     hessian, upper = np.empty((size, size)), ~np.tri(size, k=-1, dtype=bool)
     hessian[upper] = hessian.T[upper] = totals[size + 1 :]
-    hessian[np.diag_indices(size)] = (hessian.diagonal() + penalised) * (1 + _DAMPING) + _DAMPING
+    hessian[np.diag_indices(size)] = (hessian.diagonal() + penalised) * (1 + _DAMPING) + np.finfo(float).tiny
     free = slice(size if descent.fit_intercept else size - 1)
     scale = np.sqrt(hessian.diagonal())[free]
     step = np.zeros(size)
@@ -121,6 +123,15 @@ def _advance(descents: Mapping[int, _Descent], number: int, totals: np.ndarray)
     return replace(descent, point=tried, step=step, objective=objective)
 
 
+def _shortening(rise: float, slope: float) -> float:
+    """The share of a failed step to try next, given how far the objective rose and its slope at the step's end.
+
+    The objective is convex, so nothing is gained beyond the place where the tangent at the end climbs past the old
+    value. An outlier can put that place very near the start, which halving would need many passes to find.
+    """
+    return max(1 - rise / slope, _LEAST_SHARE) / 2 if slope > rise else 1 / 2
+
+
 def _score_subsets(models: Sequence[LogisticModel], subsets: Sequence[int], block: Block) -> Iterator[pa.RecordBatch]:
     for number, (model, subset) in enumerate(zip(models, subsets)):
         rows = block.members(subset)

@@ -80,6 +80,14 @@ def test_logistic_converges_on_separable_rows(spark):
     assert logistic_objective([*model.coefficients, model.intercept], values, labels) <= best * (1 + 1e-6)
 
 
+def test_logistic_converges_where_huge_columns_can_stand_in_for_the_intercept(spark, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_PASSES", 60)
+    values, labels = VALUES[:40] * 1e9, (VALUES[:40, 0] > 5).astype(int)
+    model = fit_model(as_examples(spark, values, labels), "logistic")
+    best = logistic_objective(solve_logistic(values, labels), values, labels)
+    assert logistic_objective([*model.coefficients, model.intercept], values, labels) <= best * (1 + 1e-6)
+
+
 @pytest.mark.parametrize("learner", LEARNERS)
 def test_one_class_is_refused(spark, learner):
     with pytest.raises(ValueError, match="both classes"):
