@@ -2,7 +2,8 @@
 
 Token and position embeddings feed one masked attention head and a ReLU layer. With a single head the query and key
 projections are one matrix, and the value projection is part of the ReLU layer. The output is a two-level softmax over
-``branching`` groups of ``branching`` leaves each, so its cost does not depend on the size of the vocabulary.
+``branching`` groups of ``branching`` leaves each. The last leaf leads to a second two-level softmax over all rarer
+tokens, the tail, which is computed only where one of them is predicted.
 """
 
 from __future__ import annotations
@@ -19,11 +20,14 @@ from riskloom.llm.batches import offsets_of, owners_of
 
 @dataclass(frozen=True)
 class NetworkShape:
-    """The network's sizes. A window holds ``context`` tokens and predicts the successors of its last ``stride``."""
+    """The network's sizes. A window holds ``context`` tokens and predicts the successors of its last ``stride``.
+
+    ``embeddings`` is the number of tokens told apart, in the input and in the output. Training sets it from the corpus.
+    """
 
     context: int = 20
     stride: int = 16
-    embeddings: int = 2048
+    embeddings: int = 576
     width: int = 16
     hidden: int = 16
     branching: int = 24
@@ -32,8 +36,14 @@ class NetworkShape:
         if not 0 < self.stride <= self.context:
             raise ValueError("The stride must lie between 1 and the context")
 
+    @property
+    def tail_start(self) -> int:
+        """The leaf that leads to the tail, which is also the number of tokens before the tail."""
+        return self.branching**2 - 1
+
     def layers(self) -> dict[str, tuple[int, ...]]:
         """The name and shape of every weight matrix."""
+        tail = self.embeddings - self.tail_start
         return {
             "token": (self.embeddings, self.width),
             "position": (self.context, self.width),
@@ -41,7 +51,9 @@ class NetworkShape:
             "own": (self.width, self.hidden),
             "attended": (self.width, self.hidden),
             "group": (self.branching, self.hidden),
-            "leaf": (self.branching, self.branching, self.hidden),
+            "leaf": (self.branching**2, self.hidden),
+            "tail_group": (math.isqrt(tail), self.hidden),
+            "tail_leaf": (tail, self.hidden),
         }
 
     def unpack(self, flat: np.ndarray) -> dict[str, np.ndarray]:
@@ -50,13 +62,16 @@ class NetworkShape:
         parts = np.split(flat, offsets_of([math.prod(shape) for shape in layers.values()])[1:-1])
         return {name: part.reshape(shape) for (name, shape), part in zip(layers.items(), parts)}
 
-    def initial_weights(self, leaf_shares: np.ndarray, seed: int) -> np.ndarray:
-        """Random weights under which every leaf has its overall share, whatever the context."""
+    def initial_weights(self, shares: np.ndarray, seed: int) -> np.ndarray:
+        """Random weights under which every token has its overall share, whatever the context."""
         size = sum(map(math.prod, self.layers().values()))
         flat = np.random.default_rng(seed).normal(0, self.width**-0.5, size).astype(np.float32)
-        weights, shares = self.unpack(flat), leaf_shares.reshape(self.branching, self.branching)
-        weights["group"][:], weights["leaf"][:] = 0, 0
-        weights["group"][:, 0], weights["leaf"][:, :, 0] = np.log(shares.sum(axis=1)), np.log(shares)
+        weights, (head, tail) = self.unpack(flat), np.split(shares, [self.tail_start])
+        for prefix, own in (("", np.append(head, tail.sum())), ("tail_", tail)):
+            group, leaf = weights[f"{prefix}group"], weights[f"{prefix}leaf"]
+            group[:], leaf[:] = 0, 0
+            group[:, 0] = np.log(np.bincount(np.arange(len(leaf)) // _group_size(group, leaf), own))
+            leaf[:, 0] = np.log(own)
         return flat
 
 
@@ -86,6 +101,44 @@ class Windows:
         return cls(tokens, np.arange(shape.stride) <= (lengths[texts] - done)[:, None], texts)
 
 
+class _TwoLevelSoftmax:
+    """The choice of a group and then of a leaf in it. ``leaves`` ascend, so each group takes one matrix product."""
+
+    def __init__(self, group_weights: np.ndarray, leaf_weights: np.ndarray, hidden: np.ndarray, leaves: np.ndarray):
+        self.group_weights, self.leaf_weights, self.hidden = group_weights, leaf_weights, hidden
+        n_groups, size = len(group_weights), _group_size(group_weights, leaf_weights)
+        groups, places = np.divmod(leaves, size)
+        ends = pairwise(groups.searchsorted(np.arange(n_groups + 1)).tolist())
+        self.spans = [(slice(n * size, (n + 1) * size), slice(*own)) for n, own in enumerate(ends) if own[0] < own[1]]
+        self.outputs = np.empty((n_groups + size, len(leaves)), hidden.dtype)
+        self.of_groups, self.of_leaves = self.outputs[:n_groups], self.outputs[n_groups:]
+        np.matmul(group_weights, hidden.T, out=self.of_groups)
+        # The last group may have fewer leaves than the others.
+        self.of_leaves[:, groups.searchsorted(n_groups - 1) :] = -np.inf
+        for members, span in self.spans:
+            own = leaf_weights[members]
+            np.matmul(own, hidden[span].T, out=self.of_leaves[: len(own), span])
+        _softmax(self.of_groups)
+        _softmax(self.of_leaves)
+        self.targets = np.stack([groups, places + n_groups]) * len(leaves) + np.arange(len(leaves))
+
+    def log_probabilities(self) -> np.ndarray:
+        return np.log(np.maximum(self.outputs.ravel()[self.targets], np.finfo(self.outputs.dtype).tiny)).sum(axis=0)
+
+    def backward(self, d_group: np.ndarray, d_leaf: np.ndarray) -> np.ndarray:
+        """Fill in the gradients of the weights, and return that of the hidden units."""
+        self.outputs.ravel()[self.targets] -= 1
+        np.matmul(self.of_groups, self.hidden, out=d_group)
+        d_hidden = np.empty_like(self.hidden)
+        for members, span in self.spans:
+            own = self.leaf_weights[members]
+            errors = self.of_leaves[: len(own), span]
+            np.matmul(errors, self.hidden[span], out=d_leaf[members])
+            np.matmul(errors.T, own, out=d_hidden[span])
+        d_hidden += self.of_groups.T @ self.group_weights
+        return d_hidden
+
+
 class ForwardPass:
     """The network applied to a batch of windows: embedding rows in, and the leaves that are to be predicted."""
 
@@ -112,24 +165,22 @@ class ForwardPass:
         # The first unit is constant and so carries the biases of the output.
         hidden[:, 0] = 1
 
-        # From here on the predictions are ordered by leaf, which makes each group's softmax one matrix product.
+        # From here on the predictions are ordered by leaf, which puts those of the tail last.
         self.order = leaves.ravel().argsort(kind="stable")
         self.hidden = hidden.take(self.order, axis=0)
-        groups, places = np.divmod(leaves.ravel()[self.order].astype(np.intp), shape.branching)
-        self.spans = [slice(*ends) for ends in pairwise(groups.searchsorted(np.arange(shape.branching + 1)))]
-        self.outputs = np.empty((2, shape.branching, len(groups)), flat_weights.dtype)
-        np.matmul(weights["group"], self.hidden.T, out=self.outputs[0])
-        for leaf_weights, span in zip(weights["leaf"], self.spans):
-            np.matmul(leaf_weights, self.hidden[span].T, out=self.outputs[1, :, span])
-        for level in self.outputs:
-            _softmax(level)
-        self.targets = np.stack([groups, places + shape.branching]) * len(groups) + np.arange(len(groups))
+        leaves, start = leaves.ravel()[self.order].astype(np.intp), shape.tail_start
+        self.rare = rare = slice(leaves.searchsorted(start), None)
+        self.head = _TwoLevelSoftmax(weights["group"], weights["leaf"], self.hidden, np.minimum(leaves, start))
+        self.tail = _TwoLevelSoftmax(
+            weights["tail_group"], weights["tail_leaf"], self.hidden[rare], leaves[rare] - start
+        )
 
     def log_probabilities(self) -> np.ndarray:
         """The natural logarithm of the probability of each predicted leaf, by window."""
-        result = np.empty(len(self.order), self.outputs.dtype)
-        chances = np.maximum(self.outputs.ravel()[self.targets], np.finfo(result.dtype).tiny)
-        result[self.order] = np.log(chances).sum(axis=0)
+        logs = self.head.log_probabilities()
+        logs[self.rare] += self.tail.log_probabilities()
+        result = np.empty_like(logs)
+        result[self.order] = logs
         return result.reshape(len(self.rows), -1)
 
     def gradient(self, counted: np.ndarray) -> np.ndarray:
@@ -138,15 +189,9 @@ class ForwardPass:
         weights, gradient = self.weights, self.shape.unpack(flat)
         (batch, context), stride, width = self.rows.shape, self.shape.stride, self.shape.width
 
-        errors = self.outputs
-        errors.ravel()[self.targets] -= 1
         self.hidden[~counted.ravel()[self.order]] = 0
-        gradient["group"][:] = errors[0] @ self.hidden
-        d_hidden = np.empty_like(self.hidden)
-        for group, span in enumerate(self.spans):
-            np.matmul(errors[1, :, span], self.hidden[span], out=gradient["leaf"][group])
-            np.matmul(errors[1, :, span].T, weights["leaf"][group], out=d_hidden[span])
-        d_hidden += errors[0].T @ weights["group"]
+        d_hidden = self.head.backward(gradient["group"], gradient["leaf"])
+        d_hidden[self.rare] += self.tail.backward(gradient["tail_group"], gradient["tail_leaf"])
         d_hidden *= self.hidden > 0
         d_hidden[:, 0] = 0
         text_order = np.empty_like(self.order)
@@ -167,11 +212,15 @@ class ForwardPass:
         d_own = d_hidden @ weights["own"].T + d_queries @ weights["query"]
         d_embedded[:, -stride:] += d_own.reshape(batch, stride, width)
         gradient["position"][:] = d_embedded.sum(axis=0)
-        cells = np.arange(gradient["token"].size).reshape(-1, width).take(self.rows, axis=0)
+        cells = self.rows[:, :, None] * width + np.arange(width)
         np.add.at(gradient["token"].ravel(), cells.ravel(), d_embedded.ravel())
         return flat
 
 
+def _group_size(group_weights: np.ndarray, leaf_weights: np.ndarray) -> int:
+    return math.ceil(len(leaf_weights) / len(group_weights))
+
+
 @functools.lru_cache(4)
 def _causal_mask(context: int, stride: int, batch: int) -> np.ndarray:
     ahead = np.arange(context)[:, None] > np.arange(context - stride, context)

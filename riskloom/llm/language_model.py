@@ -27,6 +27,7 @@ from riskloom.llm.word_frequencies import SMOOTHING, count_words, score_words
 from riskloom.sources.workspace import ship_package
 
 WINDOWS_PER_BATCH = 375
+WEIGHTS_PER_SLICE = 1024
 
 _MOMENTUM, _SQUARE_MOMENTUM, _LEAST_SCALE = 0.9, 0.99, 1e-3
 
@@ -52,8 +53,8 @@ def id_type(vocabulary_size: int) -> np.dtype:
 class LanguageModel:
     """The network and each token's place in it. The last token is the boundary that starts and ends a text.
 
-    Frequent tokens have an embedding and an output leaf of their own. The others share the last of each, and divide
-    that leaf's probability by their training counts, so the probabilities of all tokens add up to one.
+    Every token seen in training has an embedding and an output leaf of its own. Only tokens that never occurred share
+    the last of each. They divide that leaf's probability equally, so the probabilities of all tokens add up to one.
     """
 
     shape: NetworkShape
@@ -68,10 +69,12 @@ class LanguageModel:
         if len(counts) < shape.branching**2:
             raise ValueError("The output has more leaves than there are tokens")
         ranks, smoothed = np.argsort(np.argsort(-counts, kind="stable")), counts + SMOOTHING
-        leaves = np.minimum(ranks, shape.branching**2 - 1).astype(np.min_scalar_type(shape.branching**2))
+        told_apart = min(int(np.count_nonzero(counts)) + 1, len(counts))
+        shape = replace(shape, embeddings=max(told_apart, shape.branching**2))
+        rows = np.minimum(ranks, shape.embeddings - 1)
+        leaves = rows.astype(np.min_scalar_type(shape.embeddings))
         leaf_counts = np.bincount(leaves, smoothed)
         weights = shape.initial_weights(leaf_counts / leaf_counts.sum(), seed)
-        rows = np.minimum(ranks, shape.embeddings - 1)
         return cls(shape, weights, rows, leaves, np.log(smoothed / leaf_counts[leaves]))
 
     def log10_probabilities(self, packed_ids: pa.Array) -> pa.Array:
@@ -87,7 +90,10 @@ class LanguageModel:
         return pa.array(np.bincount(windows.texts, sums) / math.log(10))
 
     def train_replica(self, rate: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Run Adam over every window of these texts, and yield the new weights with the number of tokens seen."""
+        """Run Adam over every window of these texts, and yield the weights' change with the number of tokens seen.
+
+        The change comes in slices, so that many tasks can average it. It is zero for tokens that were not met.
+        """
         weights, steps, n_tokens = self.weights.copy(), 0, 0
         direction, square = np.zeros((2, len(weights)), weights.dtype)
         for texts in (part for batch in batches for part in bounded_slices(batch["ids"])):
@@ -102,7 +108,9 @@ class LanguageModel:
                 square += (1 - _SQUARE_MOMENTUM) * (gradient * gradient - square)
                 weights -= rate * math.sqrt(1 - _SQUARE_MOMENTUM**steps) * direction / (np.sqrt(square) + _LEAST_SCALE)
         if steps:
-            yield pa.record_batch({"weights": [weights], "n_tokens": [float(n_tokens)]})
+            starts = np.arange(0, len(weights), WEIGHTS_PER_SLICE)
+            change = np.split(weights - self.weights, starts[1:])
+            yield pa.record_batch({"start": starts, "change": change, "n_tokens": [float(n_tokens)] * len(starts)})
 
     def _windows(self, packed_ids: pa.Array) -> Windows:
         boundary = len(self.rows) - 1
@@ -136,11 +144,13 @@ def train_language_model(
         replicas = min(1 + int(counts.sum() * 2**number / lots / plan.tokens_per_replica), plan.max_replicas)
         train = functools.partial(model.train_replica, plan.learning_rate * (1 - number / plan.rounds))
         dealt = share.repartition(replicas, "draw").sortWithinPartitions("draw")
-        trained = dealt.mapInArrow(train, "weights array<float>, n_tokens double")
-        mean = Summarizer.mean(array_to_vector(F.col("weights")), F.col("n_tokens"))
-        # Grouping gives no row, instead of an error, for a round that drew no text.
-        for _, weights in trained.groupBy(F.size("weights")).agg(mean).collect():
-            model = replace(model, weights=weights.toArray().astype(np.float32))
+        trained = dealt.mapInArrow(train, "start bigint, change array<float>, n_tokens double")
+        mean = Summarizer.mean(array_to_vector(F.col("change")), F.col("n_tokens"))
+        weights = model.weights.copy()
+        # The slices are shuffled as they are, because a partial mean is several times their size.
+        for start, change in trained.repartition("start").groupBy("start").agg(mean).collect():
+            weights[start : start + len(change)] += change.toArray()
+        model = replace(model, weights=weights)
     return model
 
 

@@ -35,13 +35,20 @@ def softmax(logits):
     return np.exp(logits) / np.exp(logits).sum()
 
 
+def two_levels(groups, leaves, hidden):
+    size = math.ceil(len(leaves) / len(groups))
+    members = np.split(leaves, range(size, len(leaves), size))
+    return np.concatenate([share * softmax(w @ hidden) for share, w in zip(softmax(groups @ hidden), members)])
+
+
 def next_token_probabilities(model, visible):
-    weights = SHAPE.unpack(model.weights)
+    weights = model.shape.unpack(model.weights)
     embedded = weights["token"][model.rows[visible]] + weights["position"][: len(visible)]
     attended = softmax(embedded @ weights["query"] @ embedded[-1]) @ embedded
     hidden = np.append(1, np.maximum(embedded[-1] @ weights["own"] + attended @ weights["attended"], 0)[1:])
-    leaves = softmax(weights["group"] @ hidden)[:, None] * np.array([softmax(w @ hidden) for w in weights["leaf"]])
-    return leaves.ravel()[model.leaves] * np.exp(model.log_share_of_leaf)
+    head = two_levels(weights["group"], weights["leaf"], hidden)
+    leaves = np.append(head[:-1], head[-1] * two_levels(weights["tail_group"], weights["tail_leaf"], hidden))
+    return leaves[model.leaves] * np.exp(model.log_share_of_leaf)
 
 
 def word_baseline(training, texts):
@@ -78,14 +85,35 @@ def test_batched_scores_equal_scoring_token_by_token_from_the_past_alone():
 
 
 def test_the_gradient_equals_finite_differences():
-    draw, weights = np.random.default_rng(1), random_model().weights
-    rows, leaves, counted = draw.integers(0, 10, (7, 6)), draw.integers(0, 9, (7, 4)), draw.random((7, 4)) < 0.8
+    draw, model = np.random.default_rng(1), random_model()
+    shape, weights = model.shape, model.weights
+    rows, leaves, counted = draw.integers(0, 13, (7, 6)), draw.integers(0, 13, (7, 4)), draw.random((7, 4)) < 0.8
 
     def loss(moved):
-        return -(ForwardPass(SHAPE, moved, rows, leaves).log_probabilities() * counted).sum()
+        return -(ForwardPass(shape, moved, rows, leaves).log_probabilities() * counted).sum()
 
     numerical = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in 1e-6 * np.eye(len(weights))]
-    np.testing.assert_allclose(ForwardPass(SHAPE, weights, rows, leaves).gradient(counted), numerical, atol=1e-5)
+    np.testing.assert_allclose(ForwardPass(shape, weights, rows, leaves).gradient(counted), numerical, atol=1e-5)
+
+
+@pytest.mark.parametrize("n_seen", [576, 3000, 49_409])
+def test_every_seen_token_has_its_own_embedding_and_leaf(n_seen):
+    counts = np.random.default_rng(0).permutation(np.maximum(n_seen - np.arange(49_409.0), 0))
+    model = LanguageModel.from_counts(counts, NetworkShape())
+    for places in (model.rows, model.leaves):
+        assert (np.bincount(places)[places[counts > 0]] == 1).all()
+
+
+def test_the_context_chooses_among_rare_tokens():
+    draw, pairs = random.Random(0), [[8, 10], [9, 11]]
+    texts = [[n for _ in range(20) for n in draw.choices(range(8), k=8) + draw.choice(pairs)] for _ in range(3000)]
+    counts = np.append(np.bincount(np.ravel(texts)), len(texts))
+    model = LanguageModel.from_counts(counts, replace(SHAPE, width=16, hidden=16))
+    (trained,) = model.train_replica(0.03, [pa.record_batch({"ids": packed(*texts)})])
+    model = replace(model, weights=model.weights + trained["change"].flatten().to_numpy())
+    endings = [*pairs, [8, 11], [9, 10]]
+    scores = model.log10_probabilities(packed(*([*range(8), *ending] * 10 for ending in endings))).to_numpy()
+    assert (scores[:2].min() - scores[2:].max()) / 10 > 1
 
 
 def test_averaged_replicas_learn_to_look_back_whatever_the_partitioning(spark):
