@@ -22,11 +22,12 @@ from riskloom.llm.batches import offsets_of, owners_of
 class NetworkShape:
     """The network's sizes. A window holds ``context`` tokens and predicts the successors of its last ``stride``.
 
+    A prediction sees from ``context - stride + 1`` to ``context`` tokens, depending on its place in the window.
     ``embeddings`` is the number of tokens told apart, in the input and in the output. Training sets it from the corpus.
     """
 
     context: int = 20
-    stride: int = 16
+    stride: int = 10
     embeddings: int = 576
     width: int = 16
     hidden: int = 16

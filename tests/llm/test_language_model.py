@@ -71,6 +71,14 @@ def test_windows_predict_every_token_and_the_end_once():
         assert windows.tokens[own, -SHAPE.stride :][windows.counted[own]].tolist() == [*ids, BOUNDARY]
 
 
+def test_every_prediction_sees_more_than_half_the_default_context():
+    shape, ids = NetworkShape(), np.arange(100)
+    windows = Windows.over(ids, np.array([0, len(ids)]), len(ids), shape)
+    for window, place in zip(*np.nonzero(windows.counted)):
+        *past, token = windows.tokens[window, : shape.context - shape.stride + place + 2]
+        assert set(ids[:token][-(shape.context // 2 + 1) :]) <= set(past)
+
+
 def test_batched_scores_equal_scoring_token_by_token_from_the_past_alone():
     model, texts = random_model(), [random.Random(n).choices(range(BOUNDARY), k=n) for n in (0, 3, 4, 2000)]
     expected = []
