@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import sampling
-from riskloom.operators.neighbours import BOUNDED_VISITS, nearest_neighbours
+from riskloom.operators.neighbours import nearest_neighbours
 from riskloom.operators.smote import minority_label, synthetic_rows
 from riskloom.plans.application_models import application_examples, learn_preparation
 from riskloom.session import run_together
@@ -52,8 +52,8 @@ def minority_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_minority_neighbours(spark: SparkSession, folder: str) -> DataFrame:
-    """Five near applicants of the rarer class for each of its applicants, each found in at most 17 cells of 1,024."""
-    return _minority_neighbours(read_labelled(spark, folder), slack=NEIGHBOUR_SLACK, max_visits=BOUNDED_VISITS)
+    """Five near applicants of the rarer class for each of its applicants, at most 1.5 times as far as the true."""
+    return _minority_neighbours(read_labelled(spark, folder), slack=NEIGHBOUR_SLACK)
 
 
 def smote_oversample(spark: SparkSession, folder: str) -> DataFrame:
