@@ -8,28 +8,28 @@ therefore scans the data once per step, and not once per step, fold and candidat
 from __future__ import annotations
 
 import gc
-import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache, partial, reduce
-from itertools import chain, groupby
-from operator import add
+from functools import cache, partial
+from itertools import chain
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
 from riskloom.sources.workspace import materialize
 
-# No task adds up more partial results than this; with more partitions they are merged in several stages.
-FAN_IN = 32
 TASKS_PER_CORE = 2
 
 _BLOCKS = StructType().add("block", BinaryType())
-_PARTIALS = StructType().add("model", LongType()).add("source", LongType()).add("content", BinaryType())
+_PARTIALS = "model bigint, source bigint, total array<double>"
+_CONCLUSIONS = StructType().add("model", LongType()).add("content", BinaryType())
 
 
 def _pack(blocks: Iterable[Any]) -> Iterator[pa.RecordBatch]:
@@ -69,41 +69,39 @@ class Blocks:
         return self._frame.mapInArrow(lambda batches: chain.from_iterable(map(expand, _blocks_in(batches))), schema)
 
     def aggregate(
-        self, measure: Callable[[Any], Iterable[tuple[int, Any]]], conclude: Callable[[int, Any], Any]
+        self, measure: Callable[[Any], Iterable[tuple[int, np.ndarray]]], conclude: Callable[[int, np.ndarray], Any]
     ) -> dict[int, Any]:
         """Add up what ``measure`` yields per model over all blocks, and collect ``conclude(model, total)``."""
         # A measurement can be larger than a partition, so their number follows the cluster and not the data.
         sources = min(self.partitions, TASKS_PER_CORE * self._frame.sparkSession.sparkContext.defaultParallelism)
         blocks = self._frame.coalesce(sources) if sources < self.partitions else self._frame
-        partials = blocks.mapInArrow(partial(_measure, measure, conclude if sources == 1 else None), _PARTIALS)
-        while sources > 1:
-            sources = math.ceil(sources / FAN_IN)
+        if sources == 1:
+            concluded = blocks.mapInArrow(lambda batches: _conclude(conclude, _measure(measure, batches)), _CONCLUSIONS)
+        else:
+            partials = blocks.mapInArrow(partial(_measure, measure), _PARTIALS)
             # A fixed order of addition makes floating-point totals repeatable.
-            gathered = partials.repartition("model", F.expr(f"source DIV {FAN_IN}"))
-            ordered = gathered.sortWithinPartitions("model", "source")
-            partials = ordered.mapInArrow(partial(_merge, FAN_IN, conclude if sources == 1 else None), _PARTIALS)
-        return {model: pickle.loads(content) for model, _, content in partials.collect()}
+            ordered = partials.repartition("model").sortWithinPartitions("model", "source")
+            total = vector_to_array(Summarizer.sum(array_to_vector(F.col("total")))).alias("total")
+            concluded = ordered.groupBy("model").agg(total).mapInArrow(partial(_conclude, conclude), _CONCLUSIONS)
+        return {model: pickle.loads(content) for model, content in concluded.collect()}
 
     def release(self) -> None:
         """Free the cache."""
         self._frame.unpersist()
 
 
-def _partial(model: int, source: int, total: Any, conclude) -> pa.RecordBatch:
-    content = pickle.dumps(conclude(model, total) if conclude else total)
-    return pa.record_batch({"model": [model], "source": [source], "content": [content]})
-
-
-def _measure(measure, conclude, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _measure(measure, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals = {}
     for block in _blocks_in(batches):
         for model, part in measure(block):
             totals[model] = totals[model] + part if model in totals else part
     for model, total in totals.items():
-        yield _partial(model, TaskContext.get().partitionId(), total, conclude)
+        yield pa.record_batch({"model": [model], "source": [TaskContext.get().partitionId()], "total": [total]})
 
 
-def _merge(fan_in: int, conclude, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*batch.columns))
-    for (model, source), run in groupby(rows, lambda row: (row[0].as_py(), row[1].as_py() // fan_in)):
-        yield _partial(model, source, reduce(add, _unpack(content for _, _, content in run)), conclude)
+def _conclude(conclude, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    _exempt_modules_from_collection()
+    for batch in batches:
+        for model, total in zip(batch["model"].to_pylist(), batch["total"]):
+            content = pickle.dumps(conclude(model, total.values.to_numpy()))
+            yield pa.record_batch({"model": [model], "content": [content]})

@@ -112,13 +112,26 @@ def test_logistic_fits_survive_losing_their_cached_blocks_before_every_pass(spar
         self.release()
         return aggregate(self, measure, conclude)
 
-    monkeypatch.setattr(blocks, "FAN_IN", 4)
     monkeypatch.setattr(blocks.Blocks, "aggregate", aggregate_without_cache)
     more_than_the_tasks_of_a_pass = blocks.TASKS_PER_CORE * spark.sparkContext.defaultParallelism + 1
     with TrainingSet(as_examples(spark, VALUES, LABELS), partitions=more_than_the_tasks_of_a_pass) as spread:
         np.testing.assert_allclose(fit_one(spread, "logistic").predict(VALUES), expected, atol=1e-12)
 
 
+def test_measurements_are_added_by_a_spark_aggregate(spark, monkeypatch, capsys):
+    def measure(block):
+        return ((model, model * block.values.sum(axis=0)) for model in range(3))
+
+    examples = as_examples(spark, VALUES, LABELS)
+    collect = type(examples).collect
+    with TrainingSet(examples, partitions=5) as spread:
+        monkeypatch.setattr(type(examples), "collect", lambda frame: frame.explain() or collect(frame))
+        totals = spread.blocks.aggregate(measure, lambda model, total: total)
+    np.testing.assert_allclose([totals[model] for model in range(3)], np.outer(range(3), VALUES.sum(axis=0)), 1e-14)
+    plan = capsys.readouterr().out
+    assert "Aggregate(keys=[model" in plan and "Sort [model" in plan
+
+
 def test_a_forest_without_chance_is_the_greedy_tree(spark, training):
     settings = {"n_estimators": 2, "bootstrap": False, "max_features": 4, "max_depth": 3, "min_samples_leaf": 15}
     scores = predict(spark, fit_one(training, "random_forest", **settings), VALUES)
