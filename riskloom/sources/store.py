@@ -13,13 +13,14 @@ import uuid
 from collections.abc import Iterable, Mapping
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.functions import sql
 from riskloom.sources import files
 from riskloom.sources.csv_files import read_exported_csv, write_csv
+from riskloom.sources.workspace import materialize
 
 BUCKETS = 16
 
@@ -137,24 +138,14 @@ class KeyedTable:
     """A table with one row per key that takes upserts.
 
     Rows are hashed into buckets by ``bucket_by``, which is the key or a column that never changes for a key. An upsert
-    adds the changed rows to their buckets, and readers keep the newest row of each key. A changed bucket in which
-    ``max_parts`` sets of changes have piled up is folded into one. Other buckets are neither read nor written. The
-    first upsert fixes the number of buckets.
+    merges the changed rows into their buckets and writes those anew, so each bucket is one folder of plain Parquet.
+    Other buckets are neither read nor written. The first upsert fixes the number of buckets.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: str,
-        max_parts: int = 8,
-        buckets: int = BUCKETS,
-        bucket_by: str | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = BUCKETS, bucket_by: str | None = None):
         self.spark = spark
         self.path = path
         self.key = key
-        self.max_parts = max_parts
         self.buckets = buckets
         self.bucket_by = bucket_by or key
         self._versions = Versions(spark, f"{path}/_versions")
@@ -165,46 +156,42 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame, progress: Any) -> None:
         """Insert or replace rows. ``progress`` is published with them, so a writer can tell what it has applied."""
-        empty = {"schema": changes.schema.jsonValue(), "upserts": 0, "buckets": [[] for _ in range(self.buckets)]}
-        record = self._versions.latest() or empty
-        record["upserts"] += 1
-        for bucket, folder in self._write(record, changes).items():
-            record["buckets"][bucket].append(folder)
-        if crowded := [bucket for bucket, folders in enumerate(record["buckets"]) if len(folders) > self.max_parts]:
-            for bucket, folder in self._write(record, self._newest(record, crowded)).items():
-                record["buckets"][bucket] = [folder]
+        record = self._versions.latest() or {"schema": changes.schema.jsonValue(), "folders": [None] * self.buckets}
+        rows = changes
+        if any(record["folders"]):
+            changes = materialize(changes)
+            known = self._rows(record, self._touched(record, changes))
+            keys = changes.select(F.col(self.key).alias("_changed"))
+            rows = known.join(keys, F.col(self.key).eqNullSafe(F.col("_changed")), "left_anti").unionByName(changes)
+        for bucket, folder in self._write(record, rows).items():
+            record["folders"][bucket] = folder
         self._versions.publish({**record, "progress": progress})
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose ``bucket_by`` value occurs in ``matching``."""
         record = self._versions.current()
         if matching is None:
-            return self._newest(record, range(len(record["buckets"])))
-        wanted = [bucket for (bucket,) in matching.select(self._bucket(record)).distinct().collect()]
-        return self._newest(record, wanted, matching)
+            return self._rows(record, range(len(record["folders"])))
+        rows = self._rows(record, self._touched(record, matching))
+        return rows.join(matching, self.bucket_by, "left_semi").select(*map(sql.quoted, rows.columns))
 
     def _bucket(self, record: Mapping[str, Any]) -> Column:
-        return F.pmod(F.xxhash64(F.col(self.bucket_by).cast("string")), F.lit(len(record["buckets"])))
+        return F.pmod(F.xxhash64(F.col(self.bucket_by).cast("string")), F.lit(len(record["folders"])))
+
+    def _touched(self, record: Mapping[str, Any], rows: DataFrame) -> list[int]:
+        return [bucket for (bucket,) in rows.select(self._bucket(record)).distinct().collect()]
 
     def _write(self, record: Mapping[str, Any], rows: DataFrame) -> dict[int, str]:
         part = _new_part()
-        stamped = rows.withColumns({"_upsert": F.lit(record["upserts"]), "_bucket": self._bucket(record)})
-        stamped.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(f"{self.path}/{part}")
+        placed = rows.withColumn("_bucket", self._bucket(record))
+        placed.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(f"{self.path}/{part}")
         names = (name for name in files.list_names(self.spark, f"{self.path}/{part}") if name.startswith("_bucket="))
         return {int(name.removeprefix("_bucket=")): f"{part}/{name}" for name in names}
 
-    def _newest(
-        self, record: Mapping[str, Any], buckets: Iterable[int], matching: DataFrame | None = None
-    ) -> DataFrame:
-        piles = [record["buckets"][bucket] for bucket in buckets]
-        reader = self.spark.read.schema(StructType.fromJson(record["schema"]).add("_upsert", "integer"))
-        rows = reader.parquet(*(f"{self.path}/{folder}" for pile in piles for folder in pile))
-        if matching is not None:
-            rows = rows.join(matching, self.bucket_by, "left_semi").select(*map(sql.quoted, rows.columns))
-        if any(len(pile) > 1 for pile in piles):
-            age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("_upsert")))
-            rows = rows.withColumn("_age", age).where("_age = 1")
-        return rows.drop("_upsert", "_age")
+    def _rows(self, record: Mapping[str, Any], buckets: Iterable[int]) -> DataFrame:
+        folders = filter(None, (record["folders"][bucket] for bucket in buckets))
+        reader = self.spark.read.schema(StructType.fromJson(record["schema"]))
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
 
 def _new_part() -> str:

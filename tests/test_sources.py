@@ -141,8 +141,8 @@ def test_a_catalog_view_follows_the_table(spark, tmp_path):
         assert spark.table("published_rows").count() == rows
 
 
-def test_upserts_keep_the_newest_row_of_each_key_across_compactions(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path / "t"), "id", max_parts=2), {}
+def test_upserts_keep_the_newest_row_of_each_key(spark, tmp_path):
+    table, expected = KeyedTable(spark, str(tmp_path / "t"), "id"), {}
     for batch in range(5):
         table.upsert(spark.range(batch, batch + 3).selectExpr("id", f"{batch} AS batch"), progress=batch)
         expected |= dict.fromkeys(range(batch, batch + 3), batch)
@@ -151,7 +151,7 @@ def test_upserts_keep_the_newest_row_of_each_key_across_compactions(spark, tmp_p
 
 
 def test_a_small_upsert_reads_and_rewrites_only_its_bucket(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "t"), "id", max_parts=1)
+    table = KeyedTable(spark, str(tmp_path / "t"), "id")
     table.upsert(spark.range(0).selectExpr("id", "0 AS batch"), progress=0)
     assert table.read().collect() == []
     table.upsert(spark.range(1000).selectExpr("id", "1 AS batch"), progress=1)
@@ -162,6 +162,14 @@ def test_a_small_upsert_reads_and_rewrites_only_its_bucket(spark, tmp_path):
     assert rows_of(table.read()) == [(0, 2), *((n, 1) for n in range(1, 1000))]
 
 
+def test_the_current_files_of_upserts_hold_each_key_once(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"), "id", buckets=2)
+    for batch, rows in enumerate((4, 2)):
+        table.upsert(spark.range(rows).selectExpr("nullif(id, 0) AS id", f"{batch} AS batch"), progress=batch)
+    stored = spark.read.parquet(*table.read().inputFiles()).orderBy("id").collect()
+    assert stored == [(None, 1), (1, 1), (2, 0), (3, 0)]
+
+
 def test_files_are_never_replaced(spark, tmp_path):
     files.create_file(spark, str(tmp_path / "a"), b"first")
     with pytest.raises(FileExistsError):
