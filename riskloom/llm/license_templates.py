@@ -1,7 +1,9 @@
-"""The built-in licence templates: SPDX identifiers with the titles and standard notices by which files name them."""
+"""The built-in licence templates: SPDX identifiers with their titles, standard notices and full texts."""
 
 from __future__ import annotations
 
+from importlib import resources
+
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 # The public titles of each licence, in their usual spellings.
@@ -77,9 +79,21 @@ _NOTICES = (
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     (ALL_RIGHTS_RESERVED, "All rights reserved."),
 )
+# These licences have no full text here. Their exact headings keep the text of a close relative from matching better.
+_HEADINGS = (
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International Public License"),
+    ("CC-BY-ND-4.0", "Creative Commons Attribution-NoDerivatives 4.0 International Public License"),
+)
+FULL_TEXTS = {
+    entry.name.removesuffix(".txt"): entry.read_text(encoding="utf-8")
+    for entry in resources.files("riskloom.llm").joinpath("license_texts").iterdir()
+}
 
 TEMPLATES = (
     *((name, f"SPDX-License-Identifier: {name}") for name in _TITLES),
     *((name, phrase.format(title)) for name, titles in _TITLES.items() for title in titles for phrase in _PHRASES),
     *_NOTICES,
+    *_HEADINGS,
+    *sorted(FULL_TEXTS.items()),
 )

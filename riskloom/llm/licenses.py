@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.expressions import let, text_or_empty
+from riskloom.functions import sql
+from riskloom.llm.expressions import text_or_empty
 from riskloom.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
 from riskloom.llm.tables import stored
 from riskloom.sources.literal import literal_table
@@ -26,6 +27,7 @@ _FILE = ["file_path", "text_hash"]
 _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][^/]*|\.(?:lesser|md|rst|txt))?$"
 _TERM = r"[\p{L}\p{N}]++(?:\.[0-9]++)*+"
 _COPYRIGHT_STATEMENT = r"copyright (?:\(c\)|©|[0-9]{4})[^\n]{0,200}?(?=all rights|licen[cs]ed|released|\. |\n|$)"
+_WORDING = f"regexp_replace(lower(text), {sql.text(_COPYRIGHT_STATEMENT)}, '')"
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 _COMMENT_BLOCK = r"(?md)^(?:[ \t]*+(?:#|//|/?\*|--|;)[^\n]*+\n?)++"
 
@@ -86,9 +88,9 @@ def _template_weights(spark: SparkSession, templates: Sequence[tuple[str, str]],
     """The inverted index: each term's ``idf`` over the licences, and its weight in every template of length one."""
     if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"The templates are broadcast and may hold at most {MAX_TEMPLATE_CHARS} characters")
-    rows = [(number, name, text.lower()) for number, (name, text) in enumerate(templates)]
+    rows = [(number, name, text) for number, (name, text) in enumerate(templates)]
     table = literal_table(spark, rows, "template int, license string, text string").coalesce(1)
-    counts = table.select("template", "license", F.explode(_terms("text")).alias("term"))
+    counts = table.select("template", "license", F.explode(_terms(F.expr(_WORDING))).alias("term"))
     counts = counts.groupBy("template", "license", "term").count()
     licenses_with_term = F.size(F.collect_set("license").over(Window.partitionBy("term")))
     weighted = _with_unit_weight(counts.withColumn("idf", top_idf - F.log1p(licenses_with_term)), "template")
@@ -102,29 +104,32 @@ def _with_unit_weight(counts: DataFrame, *vector: str) -> DataFrame:
     return counts.withColumn("weight", F.sqrt(energy / F.sum(energy).over(Window.partitionBy(*vector))))
 
 
-def _best_matches(files: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
-    """Each file's best match among its lines, paragraphs, comment blocks and, for a licence file, its whole text."""
-    top_idf = 1 + math.log1p(len({name for name, _ in templates}))
-    index = _template_weights(files.sparkSession, templates, top_idf)
-    vocabulary = [row.term for row in index.select("term").collect()]
+def _promising_passages(vocabulary: Sequence[str], min_similarity: float) -> Column:
+    """The passages of a file that could match. As SQL, the thousands of terms reach the JVM in a single call.
+
+    Unknown terms have the top idf, so the squared cosine is at most the share of known terms. Several lines reach that
+    share only if one of them does, so most texts are split into terms just once.
+    """
+    known = f"size(filter(terms, term -> term IN ({', '.join(map(sql.text, vocabulary)) or 'NULL'})))"
+    enough = f"{known} >= {sql.number(min_similarity**2)} * greatest(size(terms), 1)"
+    could_match = f"exists(array(regexp_extract_all(passage, {sql.text(_TERM)}, 0)), terms -> {enough})"
 
-    def could_match(terms: Column) -> Column:
-        """Unknown terms have the top idf, so the squared cosine is at most the share of known terms."""
-        known = F.size(F.filter(terms, lambda term: term.isin(vocabulary)))
-        return known >= min_similarity**2 * F.greatest(F.size(terms), F.lit(1))
+    def promising(passages: str) -> str:
+        return f"filter(array_distinct({passages}), passage -> {could_match})"
 
-    def promising(passages: Column) -> Column:
-        return F.filter(F.array_distinct(passages), lambda passage: let(_terms(passage), could_match))
+    paragraphs = f"split(wording, {sql.text(_PARAGRAPH_BREAK)})"
+    comments = f"regexp_extract_all(wording, {sql.text(_COMMENT_BLOCK)}, 0)"
+    longer = promising(f"concat({paragraphs}, {comments}, array(if(is_license_file, wording, NULL)))")
+    lines = promising("split(wording, chr(10))")
+    both = f"transform(array({lines}), found -> if(size(found) > 0, array_union(found, {longer}), NULL))[0]"
+    return F.expr(f"transform(array({_WORDING}), wording -> {both})[0]")
 
-    def passages(text: Column) -> Column:
-        """Several lines reach that share only if one of them does, so most texts are split into terms just once."""
-        comments = F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0)
-        whole = F.array(F.when(F.col("is_license_file"), text))
-        longer = promising(F.concat(F.split(text, _PARAGRAPH_BREAK), comments, whole))
-        lines = promising(F.split(text, "\n"))
-        return let(lines, lambda some: F.when(F.size(some) > 0, F.array_union(some, longer)))
 
-    found = let(F.regexp_replace(F.lower("text"), _COPYRIGHT_STATEMENT, ""), passages)
+def _best_matches(files: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
+    """Each file's best match among its lines, paragraphs, comment blocks and, for a licence file, its whole text."""
+    top_idf = 1 + math.log1p(len({name for name, _ in templates}))
+    index = _template_weights(files.sparkSession, templates, top_idf)
+    found = _promising_passages([row.term for row in index.select("term").collect()], min_similarity)
     # Dealing the passages out by file is the only shuffle that the sums below need.
     notices = files.select(*_FILE, F.posexplode(found).alias("passage", "words")).distinct().repartition(*_FILE)
     counts = notices.select(*_FILE, "passage", F.explode(_terms("words")).alias("term"))

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.llm.license_templates import ALL_RIGHTS_RESERVED
+from riskloom.llm.license_templates import ALL_RIGHTS_RESERVED, FULL_TEXTS
 from riskloom.llm.licenses import UNRECOGNISED, scan_licenses
 from tests.llm.support import prose, table, words
 
@@ -25,6 +25,26 @@ LESSER_HEADER = """/* This library is free software; you can redistribute it and
  * version 2.1 of the License, or (at your option) any later version. */
 int main(void) { return answer_of(everything, in_the, known_universe); }
 """
+UNTITLED_BSD = """Copyright (c) 2020, Example Makers
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+
+* Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+
+* Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+following disclaimer in the documentation and/or other materials provided with the distribution.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
 # Path, text, and the expected licence and the file that states it.
 TREE = [
     ("a/LICENSE", "MIT License\n\nCopyright (c) 2020 Example Makers", "MIT", "a/LICENSE"),
@@ -61,6 +81,25 @@ def test_own_and_inherited_licences(spark):
     assert [row.origin for row in rows] == origins
 
 
+def test_whole_licence_files_are_recognised_and_inherited(spark):
+    third_clause = (
+        "* Neither the name of Example Makers nor the names of its contributors may be used to endorse or\n"
+        "promote products derived from this software without specific prior written permission.\n"
+    )
+    cases = [
+        ("BSD-2-Clause", UNTITLED_BSD),
+        ("BSD-3-Clause", UNTITLED_BSD.replace("THIS SOFTWARE IS", f"{third_clause}THIS SOFTWARE IS")),
+        *FULL_TEXTS.items(),
+    ]
+    # Made up for the test: stand-ins for the restricted licences, which differ little from the plain one.
+    for name, term in (("CC-BY-NC-4.0", "NonCommercial"), ("CC-BY-ND-4.0", "NoDerivatives")):
+        cases.append((name, FULL_TEXTS["CC-BY-4.0"].replace("Attribution 4.0", f"Attribution-{term} 4.0")))
+    files = [(2 * n, f"r{n}/LICENSE", text) for n, (_, text) in enumerate(cases)]
+    files += [(2 * n + 1, f"r{n}/src/x.c", "int x;") for n in range(len(cases))]
+    found = [row.license for row in scan_licenses(table(spark, files, FILE)).orderBy("doc_id").collect()]
+    assert found[::2] == found[1::2] == [name for name, _ in cases]
+
+
 def test_similarities_equal_dense_cosines(spark):
     templates = [(f"L{n}", prose(n, 12)) for n in range(6)]
     texts = [" ".join(words(n % 6, 4 + n % 9) * (1 + n % 2) + words(100 + n, n % 5)) for n in range(90)]
