@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions import sql
+from riskloom.functions.vectors import to_matrix
 from riskloom.learning.logistic import LogisticModel
 from riskloom.learning.scoring import Scorer
 from riskloom.operators.feature_matrix import FeatureMatrix
@@ -17,6 +20,7 @@ from riskloom.plans.decisions import MODEL_NAME
 from riskloom.plans.tuning import model_registry
 from riskloom.sources.schemas import KEY
 from riskloom.sources.store import StoredTable
+from riskloom.sources.workspace import ship_package
 
 EXPLANATIONS = "explanations"
 
@@ -35,20 +39,20 @@ def explain_scores(scorer: Scorer, background: DataFrame, applicants: DataFrame)
     base_value = math.fsum([model.intercept, *model.coefficients * means])
     name = f"{sql.array(map(sql.text, names))}[slot]"
     mean, weight = (f"{sql.array(map(sql.number, numbers))}[slot]" for numbers in (means, model.coefficients))
-    reason = f"struct({weight} * ({mean} - value) + 0D AS relief, {name} AS column_name, value, slot)"
-    ranked = f"sort_array(transform(features, (value, slot) -> {reason}))"
+    ship_package(applicants.sparkSession)
     vectors = applicants.selectExpr(f"{KEY} AS {KEY}", f"{scorer.preparation.vector(applicants)} AS features")
     return (
         model.with_score(vectors, F.col("features"))
-        .selectExpr(KEY, "score", f"posexplode_outer({ranked}) AS (place, reason)")
-        .selectExpr("*", "reason.*")
+        .withColumn("ranked", _ranked_slots(F.col("features"), names, model.coefficients, np.array(means)))
+        .selectExpr(KEY, "score", "features", "posexplode_outer(ranked) AS (place, slot)")
+        .selectExpr(KEY, "score", "place", "slot", "features[slot] AS value")
         .selectExpr(
             KEY,
-            "column_name",
+            f"{name} AS column_name",
             "value",
             f"{mean} AS train_mean",
             f"{weight} AS coefficient",
-            "0D - relief AS contribution",
+            f"{weight} * (value - {mean}) + 0D AS contribution",
             "place + 1 AS reason_rank",
             f"{sql.number(base_value)} AS base_value",
             "score",
@@ -56,6 +60,19 @@ def explain_scores(scorer: Scorer, background: DataFrame, applicants: DataFrame)
     )
 
 
+def _ranked_slots(features: Column, names: list[str], weights: np.ndarray, means: np.ndarray) -> Column:
+    """The slots of a vector by falling contribution, then by name. Spark would sort structs without generated code."""
+    by_name = np.array(sorted(range(len(names)), key=names.__getitem__), np.int32)
+
+    @F.arrow_udf("array<int>")
+    def rank(vectors: pa.Array) -> pa.Array:
+        reliefs = weights * (means - to_matrix(vectors))
+        slots = by_name[reliefs.take(by_name, axis=1).argsort(axis=1, kind="stable")]
+        return pa.ListArray.from_arrays(np.arange(0, slots.size + 1, len(by_name), np.int32), slots.ravel())
+
+    return rank(features)
+
+
 def explain_decisions(spark: SparkSession, decided: str, output: str) -> StoredTable:
     """Store the explanations for the new applicants and the model that ``train_and_decide`` saved in a folder."""
     scorer = model_registry(spark, decided).load(MODEL_NAME).scorer
