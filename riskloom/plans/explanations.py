@@ -18,6 +18,7 @@ from riskloom.operators.statistics import feature_statistic
 from riskloom.plans.datasets import DRIFT_TEST, DRIFT_TRAIN, dataset_table
 from riskloom.plans.decisions import MODEL_NAME
 from riskloom.plans.tuning import model_registry
+from riskloom.session import limit_arrow_batches
 from riskloom.sources.schemas import KEY
 from riskloom.sources.store import StoredTable
 from riskloom.sources.workspace import ship_package
@@ -40,6 +41,7 @@ def explain_scores(scorer: Scorer, background: DataFrame, applicants: DataFrame)
     name = f"{sql.array(map(sql.text, names))}[slot]"
     mean, weight = (f"{sql.array(map(sql.number, numbers))}[slot]" for numbers in (means, model.coefficients))
     ship_package(applicants.sparkSession)
+    limit_arrow_batches(applicants.sparkSession)
     vectors = applicants.selectExpr(f"{KEY} AS {KEY}", f"{scorer.preparation.vector(applicants)} AS features")
     return (
         model.with_score(vectors, F.col("features"))
