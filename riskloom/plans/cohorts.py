@@ -11,16 +11,24 @@ from riskloom.sources.schemas import CREDIT_KEY, KEY
 from riskloom.sources.store import StoredTable
 from riskloom.sources.workspace import materialize
 
+SHORT_LIST = 10_000
+
+
+def _key_list(keys: DataFrame) -> DataFrame:
+    """Stored keys that a join looks up in a hash table, so that the wide rows are never sorted and cannot spill."""
+    stored = materialize(keys)
+    return stored.hint("broadcast" if stored.count() <= SHORT_LIST else "shuffle_hash")
+
 
 def extract_cohort(tables: Tables, keys: DataFrame, output: str) -> dict[str, StoredTable]:
     """Store the rows of every table that belong to the applicants in ``keys``, unchanged and with their repeats.
 
-    Monthly credit reports follow their credit. Null keys match nothing. The list may be of any size: it is stored
-    before it is joined, so that adaptive execution can broadcast a short one or split a hot applicant's rows.
+    Monthly credit reports follow their credit. Null keys match nothing. The list may be of any size: a short one is
+    broadcast, and with a long one each table is shuffled once and adaptive execution splits a hot applicant's rows.
     """
     spark = keys.sparkSession
-    applicants = materialize(keys.select(KEY).dropna().distinct())
-    credits = materialize(select_by_keys(tables["bureau"], applicants, KEY).select(CREDIT_KEY))
+    applicants = _key_list(keys.select(KEY).dropna().distinct())
+    credits = _key_list(select_by_keys(tables["bureau"], applicants, KEY).select(CREDIT_KEY))
 
     def extract(name: str) -> StoredTable:
         listed, key = (credits, CREDIT_KEY) if name == "bureau_balance" else (applicants, KEY)
