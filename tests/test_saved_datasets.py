@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pandas as pd
+import pyarrow.parquet as pq
 
 from riskloom.plans import datasets
 from tests.support import rows_of
@@ -17,3 +18,10 @@ def test_the_csv_form_is_compressed_and_any_reader_gets_all_of_it(spark, tmp_pat
     pd.testing.assert_frame_equal(read, df.toPandas(), check_exact=True)
     assert rows_of(export.read()) == rows_of(df)
     assert sum(part.stat().st_size for part in parts) < len(read.to_csv(index=False)) / 3
+
+
+def test_the_table_form_is_compressed_with_zstd(spark, tiny_folder, tmp_path):
+    saved = datasets.run_feature_job(spark, tiny_folder, str(tmp_path), split=False)[datasets.FULL]
+    files = [pq.read_metadata(part) for part in Path(saved.table.location()).glob("part-*")]
+    assert sum(file.num_rows for file in files) == saved.rows
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
