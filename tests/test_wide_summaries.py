@@ -3,7 +3,8 @@
 from pyspark.sql import functions as F
 
 from riskloom.plans import history
-from riskloom.queries.history import applicant_credit_history
+from riskloom.queries.history import applicant_credit_history, bureau_features
+from riskloom.sources.schemas import KEY
 
 
 def test_gathering_keeps_ordinary_keys_together_and_splits_a_hot_one(spark):
@@ -16,6 +17,12 @@ def test_gathering_keeps_ordinary_keys_together_and_splits_a_hot_one(spark):
     assert len(placed) == 100_000 and tasks[0] > 1 and tasks.median() == 1
 
 
+def test_credits_are_gathered_before_their_wide_summary(spark, tiny_folder, capsys):
+    bureau_features(spark, tiny_folder).explain()
+    plan = capsys.readouterr().out
+    assert plan.rindex(f"HashAggregate(keys=[{KEY}") < plan.index("REBALANCE_PARTITIONS_BY_COL")
+
+
 def test_the_credit_history_of_applicants_gathers_credits_too(spark, tiny_folder, capsys):
     applicant_credit_history(spark, tiny_folder).explain()
     assert "REBALANCE_PARTITIONS_BY_COL" in capsys.readouterr().out
