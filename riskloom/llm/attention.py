@@ -59,9 +59,13 @@ class NetworkShape:
 
     def unpack(self, flat: np.ndarray) -> dict[str, np.ndarray]:
         """The weight matrices, as views of the one vector that holds them all."""
+        return {name: flat[part].reshape(shape) for name, shape, part in self._layout}
+
+    @functools.cached_property
+    def _layout(self) -> list[tuple[str, tuple[int, ...], slice]]:
         layers = self.layers()
-        parts = np.split(flat, offsets_of([math.prod(shape) for shape in layers.values()])[1:-1])
-        return {name: part.reshape(shape) for (name, shape), part in zip(layers.items(), parts)}
+        ends = pairwise(offsets_of([math.prod(shape) for shape in layers.values()]).tolist())
+        return [(name, shape, slice(*own)) for (name, shape), own in zip(layers.items(), ends)]
 
     def initial_weights(self, shares: np.ndarray, seed: int) -> np.ndarray:
         """Random weights under which every token has its overall share, whatever the context."""
@@ -103,31 +107,38 @@ class Windows:
 
 
 class _TwoLevelSoftmax:
-    """The choice of a group and then of a leaf in it. ``leaves`` ascend, so each group takes one matrix product."""
+    """The choice of a group and then of a leaf in it. ``leaves`` ascend, so each group takes one matrix product.
+
+    ``outputs`` are left as exponentials beside their ``totals``, because scoring needs only two of each column.
+    """
 
     def __init__(self, group_weights: np.ndarray, leaf_weights: np.ndarray, hidden: np.ndarray, leaves: np.ndarray):
         self.group_weights, self.leaf_weights, self.hidden = group_weights, leaf_weights, hidden
         n_groups, size = len(group_weights), _group_size(group_weights, leaf_weights)
-        groups, places = np.divmod(leaves, size)
-        ends = pairwise(groups.searchsorted(np.arange(n_groups + 1)).tolist())
-        self.spans = [(slice(n * size, (n + 1) * size), slice(*own)) for n, own in enumerate(ends) if own[0] < own[1]]
+        groups = leaves // size
+        ends = groups.searchsorted(np.arange(n_groups + 1)).tolist()
+        parts = zip(_group_members(n_groups, size), ends, ends[1:])
+        self.spans = [(members, slice(first, end)) for members, first, end in parts if first < end]
         self.outputs = np.empty((n_groups + size, len(leaves)), hidden.dtype)
         self.of_groups, self.of_leaves = self.outputs[:n_groups], self.outputs[n_groups:]
-        np.matmul(group_weights, hidden.T, out=self.of_groups)
+        units = _transposed(hidden)
+        np.matmul(group_weights, units, out=self.of_groups)
         # The last group may have fewer leaves than the others.
-        self.of_leaves[:, groups.searchsorted(n_groups - 1) :] = -np.inf
+        self.of_leaves[:, ends[-2] :] = -np.inf
         for members, span in self.spans:
             own = leaf_weights[members]
-            np.matmul(own, hidden[span].T, out=self.of_leaves[: len(own), span])
-        _softmax(self.of_groups)
-        _softmax(self.of_leaves)
-        self.targets = np.stack([groups, places + n_groups]) * len(leaves) + np.arange(len(leaves))
+            np.matmul(own, units[:, span], out=self.of_leaves[: len(own), span])
+        self.totals = np.array([_exponentiate(self.of_groups), _exponentiate(self.of_leaves)])
+        self.targets = np.array([groups, leaves - groups * size + n_groups]) * len(leaves) + np.arange(len(leaves))
 
     def log_probabilities(self) -> np.ndarray:
-        return np.log(np.maximum(self.outputs.ravel()[self.targets], np.finfo(self.outputs.dtype).tiny)).sum(axis=0)
+        chances = self.outputs.take(self.targets) * (1 / self.totals)
+        return np.log(np.maximum(chances, np.finfo(chances.dtype).tiny)).sum(axis=0)
 
     def backward(self, d_group: np.ndarray, d_leaf: np.ndarray) -> np.ndarray:
         """Fill in the gradients of the weights, and return that of the hidden units."""
+        self.of_groups *= 1 / self.totals[0]
+        self.of_leaves *= 1 / self.totals[1]
         self.outputs.ravel()[self.targets] -= 1
         np.matmul(self.of_groups, self.hidden, out=d_group)
         d_hidden = np.empty_like(self.hidden)
@@ -151,13 +162,13 @@ class ForwardPass:
         self.embedded = weights["token"].take(rows, axis=0)
         self.embedded += weights["position"]
         self.own = self.embedded[:, -stride:].reshape(batch * stride, -1)
-        self.queries = (weights["query"] @ self.own.T).reshape(-1, batch, stride)
+        queries = (weights["query"] @ _transposed(self.own)).reshape(-1, batch, stride)
         # Softmax is fastest along the first axis, so attention is laid out as key, window, query.
         self.attention = np.empty((context, batch, stride), flat_weights.dtype)
-        np.matmul(self.embedded, self.queries.transpose(1, 0, 2), out=self.attention.transpose(1, 0, 2))
+        np.matmul(self.embedded, queries.transpose(1, 0, 2), out=self.attention.transpose(1, 0, 2))
         scores = self.attention.reshape(context, -1)
         scores += _causal_mask(context, stride, batch)
-        _softmax(scores)
+        scores *= 1 / _exponentiate(scores)
         self.attended = (self.attention.transpose(1, 2, 0) @ self.embedded).reshape(batch * stride, -1)
 
         hidden = self.own @ weights["own"]
@@ -200,7 +211,7 @@ class ForwardPass:
         d_hidden = d_hidden.take(text_order, axis=0)
         gradient["own"][:], gradient["attended"][:] = self.own.T @ d_hidden, self.attended.T @ d_hidden
 
-        d_attended = (weights["attended"] @ d_hidden.T).reshape(width, batch, stride)
+        d_attended = (weights["attended"] @ _transposed(d_hidden)).reshape(width, batch, stride)
         d_scores = np.empty_like(self.attention)
         np.matmul(self.embedded, d_attended.transpose(1, 0, 2), out=d_scores.transpose(1, 0, 2))
         d_scores -= np.einsum("kbq,kbq->bq", d_scores, self.attention)
@@ -208,13 +219,15 @@ class ForwardPass:
         d_queries = (d_scores.transpose(1, 2, 0) @ self.embedded).reshape(batch * stride, width)
         gradient["query"][:] = d_queries.T @ self.own
 
-        d_embedded = self.attention.transpose(1, 0, 2) @ d_attended.transpose(1, 2, 0)
-        d_embedded += d_scores.transpose(1, 0, 2) @ self.queries.transpose(1, 2, 0)
-        d_own = d_hidden @ weights["own"].T + d_queries @ weights["query"]
+        d_attended = (d_hidden @ _transposed(weights["attended"])).reshape(batch, stride, width)
+        queries = (self.own @ _transposed(weights["query"])).reshape(batch, stride, width)
+        d_embedded = self.attention.transpose(1, 0, 2) @ d_attended
+        d_embedded += d_scores.transpose(1, 0, 2) @ queries
+        d_own = d_hidden @ _transposed(weights["own"])
+        d_own += d_queries @ weights["query"]
         d_embedded[:, -stride:] += d_own.reshape(batch, stride, width)
         gradient["position"][:] = d_embedded.sum(axis=0)
-        cells = self.rows[:, :, None] * width + np.arange(width)
-        np.add.at(gradient["token"].ravel(), cells.ravel(), d_embedded.ravel())
+        _add_rows(gradient["token"], self.rows, d_embedded)
         return flat
 
 
@@ -222,14 +235,37 @@ def _group_size(group_weights: np.ndarray, leaf_weights: np.ndarray) -> int:
     return math.ceil(len(leaf_weights) / len(group_weights))
 
 
+def _transposed(matrix: np.ndarray) -> np.ndarray:
+    """Products with a short inner axis are much slower when their right factor is a transposed view."""
+    return np.ascontiguousarray(matrix.T)
+
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> None:
+    """Add to rows that may repeat. Two neighbouring cells are added at once, as one complex number."""
+    if table.shape[1] % 2 == 0:
+        pair = np.result_type(table.dtype, np.complex64)
+        table, amounts = table.view(pair), amounts.view(pair)
+    np.add.at(table.ravel(), _cell_numbers(table.shape).take(rows, axis=0).ravel(), amounts.ravel())
+
+
+@functools.lru_cache(4)
+def _cell_numbers(shape: tuple[int, int]) -> np.ndarray:
+    return np.arange(math.prod(shape)).reshape(shape)
+
+
+@functools.lru_cache(4)
+def _group_members(n_groups: int, size: int) -> list[slice]:
+    return [slice(n * size, (n + 1) * size) for n in range(n_groups)]
+
+
 @functools.lru_cache(4)
 def _causal_mask(context: int, stride: int, batch: int) -> np.ndarray:
     ahead = np.arange(context)[:, None] > np.arange(context - stride, context)
     return np.tile(np.where(ahead, -np.inf, 0).astype(np.float32), batch)
 
 
-def _softmax(logits: np.ndarray) -> None:
-    """Turn every column into probabilities, in place."""
+def _exponentiate(logits: np.ndarray) -> np.ndarray:
+    """Make every column proportional to its softmax, in place, and return the columns' totals."""
     logits -= logits.max(axis=0)
     np.exp(logits, out=logits)
-    logits *= 1 / logits.sum(axis=0)
+    return logits.sum(axis=0)

@@ -24,6 +24,7 @@ from riskloom.llm.bpe import BytePairCodec, encode_packed
 from riskloom.llm.expressions import text_or_empty
 from riskloom.llm.tables import stored
 from riskloom.llm.word_frequencies import SMOOTHING, count_words, score_words
+from riskloom.session import exempt_modules_from_collection
 from riskloom.sources.workspace import ship_package
 
 WINDOWS_PER_BATCH = 375
@@ -94,6 +95,7 @@ class LanguageModel:
 
         The change comes in slices, so that many tasks can average it. It is zero for tokens that were not met.
         """
+        exempt_modules_from_collection()
         weights, steps, n_tokens = self.weights.copy(), 0, 0
         direction, square = np.zeros((2, len(weights)), weights.dtype)
         for texts in (part for batch in batches for part in bounded_slices(batch["ids"])):
@@ -104,9 +106,7 @@ class LanguageModel:
                 batch = order[first : first + WINDOWS_PER_BATCH]
                 gradient = self._forward(weights, windows.tokens[batch]).gradient(windows.counted[batch])
                 steps += 1
-                direction += (1 - _MOMENTUM) * (gradient - direction)
-                square += (1 - _SQUARE_MOMENTUM) * (gradient * gradient - square)
-                weights -= rate * math.sqrt(1 - _SQUARE_MOMENTUM**steps) * direction / (np.sqrt(square) + _LEAST_SCALE)
+                weights -= _adam_step(gradient, direction, square, rate * math.sqrt(1 - _SQUARE_MOMENTUM**steps))
         if steps:
             starts = np.arange(0, len(weights), WEIGHTS_PER_SLICE)
             change = np.split(weights - self.weights, starts[1:])
@@ -123,6 +123,18 @@ class LanguageModel:
         return ForwardPass(self.shape, weights, rows, leaves)
 
 
+def _adam_step(gradient: np.ndarray, direction: np.ndarray, square: np.ndarray, rate: float) -> np.ndarray:
+    """Update both running means in place, and return the step. The gradient is used up as scratch space."""
+    step = gradient - direction
+    direction += np.multiply(step, 1 - _MOMENTUM, out=step)
+    gradient *= gradient
+    gradient -= square
+    square += np.multiply(gradient, 1 - _SQUARE_MOMENTUM, out=gradient)
+    scale = np.sqrt(square, out=gradient)
+    scale += _LEAST_SCALE
+    return np.divide(np.multiply(direction, rate, out=step), scale, out=step)
+
+
 def train_language_model(
     encoded: DataFrame, vocabulary_size: int, plan: TrainingPlan = TrainingPlan()
 ) -> LanguageModel:

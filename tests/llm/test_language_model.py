@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 from dataclasses import replace
@@ -12,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.llm import queries
+from riskloom.llm import attention, language_model, queries
 from riskloom.llm.attention import ForwardPass, NetworkShape, Windows
 from riskloom.llm.language_model import LanguageModel, TrainingPlan, score_corpus, train_language_model
 from riskloom.llm.word_frequencies import count_words, score_words
@@ -104,6 +105,27 @@ def test_the_gradient_equals_finite_differences():
     np.testing.assert_allclose(ForwardPass(shape, weights, rows, leaves).gradient(counted), numerical, atol=1e-5)
 
 
+@pytest.mark.parametrize("width", [3, 16])
+def test_embedding_gradients_add_up_over_repeated_tokens(width):
+    draw = np.random.default_rng(2)
+    rows, amounts = draw.integers(0, 5, (7, 6)), draw.random((7, 6, width), np.float32)
+    found, expected = np.zeros((2, 5, width), np.float32)
+    attention._add_rows(found, rows, amounts)
+    np.add.at(expected, rows, amounts)
+    np.testing.assert_array_equal(found, expected)
+
+
+def test_an_adam_step_follows_its_formula_and_allocates_one_vector():
+    gradient, direction, square = np.random.default_rng(3).random((3, 100_000))
+    expected = 0.5 * (0.9 * direction + 0.1 * gradient) / (np.sqrt(0.99 * square + 0.01 * gradient**2) + 1e-3)
+    tracemalloc.start()
+    step = language_model._adam_step(gradient, direction, square, 0.5)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    np.testing.assert_allclose(step, expected, rtol=1e-12)
+    assert peak < 1.5 * step.nbytes
+
+
 @pytest.mark.parametrize("n_seen", [576, 3000, 49_409])
 def test_every_seen_token_has_its_own_embedding_and_leaf(n_seen):
     counts = np.random.default_rng(0).permutation(np.maximum(n_seen - np.arange(49_409.0), 0))
