@@ -8,16 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import scalar, sql
-from riskloom.operators.columns import cells, named_cells, stack_tables, union_all
+from riskloom.operators.columns import cells, named_cells, stack_tables
+from riskloom.operators.distances import SIDES, areas, moments, sorted_runs
 from riskloom.operators.encode import MISSING_LEVEL
-from riskloom.operators.feature_matrix import FeatureMatrix
 from riskloom.operators.ranking import with_running_totals
 from riskloom.session import run_together
 from riskloom.sources.literal import literal_table
 from riskloom.sources.workspace import materialize
 
-SIDES = ("train", "test")
-
 
 def _rows_by_side():
     return [F.expr(f"count_if(side = '{side}') AS {side}_rows") for side in SIDES]
@@ -67,40 +65,11 @@ def numeric_drift(train: DataFrame, test: DataFrame, values: Mapping[str, str])
 def distribution_distances(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per gap-free column: both tables' means, the first one's ``train_std``, and the exact Wasserstein ``distance``.
 
-    The distance is the area between the two distribution functions. Summed by parts, that is each value times the
-    amount by which it narrows the gap between them, so no value has to know the next one.
+    The distance is the area between the two distribution functions. Every column is read once.
     """
-
-    def gap(counted: str) -> str:
-        train_share, test_share = (f"try_divide({counted.format(side)}, {side}_rows_total)" for side in SIDES)
-        return f"abs({train_share} - {test_share})"
-
-    both = union_all(
-        FeatureMatrix.of(table, columns)
-        .finite_cells()
-        .selectExpr("*", *(f"{int(side == own)}L AS {side}_rows" for side in SIDES))
-        for own, table in zip(SIDES, (train, test))
-    )
-    totals = (F.expr(f"sum({side}_rows) AS {side}_rows") for side in SIDES)
-    counts = materialize(both.groupBy("slot", "value").agg(*totals))
-    area = F.expr(f"abs(sum(value * ({gap('{0}_rows_so_far - {0}_rows')} - {gap('{0}_rows_so_far')}))) AS distance")
-    areas = with_running_totals(counts, "value", ["train_rows", "test_rows"], ["slot"]).groupBy("slot").agg(area)
-    names = literal_table(train.sparkSession, enumerate(columns), "slot int, column_name string")
-    return names.join(_moments(counts), "slot", "left").join(areas, "slot", "left").drop("slot")
-
-
-def _moments(counts: DataFrame) -> DataFrame:
-    """Per slot, both means and ``train_std``, from the rows of each side that have each ``value``."""
-
-    def mean(side: str) -> str:
-        """Rounding cannot take it outside the values, so a constant column has no spread at all."""
-        low, high = (f"{end}(value) FILTER (WHERE {side}_rows > 0)" for end in ("min", "max"))
-        return f"least(greatest(try_divide(sum(value * {side}_rows), sum({side}_rows)), {low}), {high}) AS {side}_mean"
-
-    means = counts.groupBy("slot").agg(*(F.expr(mean(side)) for side in SIDES))
-    squares = "sum(train_rows * (value - train_mean) * (value - train_mean)) FILTER (WHERE train_rows > 0)"
-    spread = F.expr(f"sqrt(try_divide({squares}, sum(train_rows))) AS train_std")
-    return counts.join(F.broadcast(means), "slot").groupBy(*means.columns).agg(spread)
+    runs = materialize(stack_tables({"train": sorted_runs(train, columns), "test": sorted_runs(test, columns)}, "side"))
+    names = literal_table(train.sparkSession, enumerate(columns), "slot bigint, column_name string")
+    return names.join(moments(runs), "slot", "left").join(areas(runs), "slot", "left").drop("slot")
 
 
 def categories(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
