@@ -51,7 +51,7 @@ def train_and_decide(tables: Tables, output: str, learner: str = "logistic", **s
     # The matrix behind the saved table still has the label, so no wide row has to be shuffled to meet it.
     matrix, fills = datasets[DRIFT_TRAIN].matrix, datasets[DRIFT_TRAIN].recipe.fills
     (is_sampled,) = undersample_conditions(matrix.frame, KEY, LABEL)
-    sample = materialize(preparation.examples(matrix.where(is_sampled).wide(LEADING, fills), KEY, LABEL))
+    sample = preparation.examples(materialize(matrix.where(is_sampled).wide(LEADING, fills)), KEY, LABEL)
     scorer = Scorer(preparation, fit_model(sample, learner, **settings))
     labelled = materialize(labels.join(scorer.score(features).select(KEY, "score"), KEY))
     threshold = best_threshold(threshold_curve(labelled.withColumnRenamed(LABEL, "label"))).first().threshold

@@ -5,6 +5,7 @@ from pathlib import Path
 import pandas as pd
 import pyarrow.parquet as pq
 
+from riskloom.operators.feature_matrix import FeatureMatrix
 from riskloom.plans import datasets
 from tests.support import rows_of
 
@@ -25,3 +26,13 @@ def test_the_table_form_is_compressed_with_zstd(spark, tiny_folder, tmp_path):
     files = [pq.read_metadata(part) for part in Path(saved.table.location()).glob("part-*")]
     assert sum(file.num_rows for file in files) == saved.rows
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+def test_gaps_are_filled_by_compiled_expressions_into_columns_that_cannot_be_null(spark, capsys):
+    cells = "array(2.5D, NULL, double('nan'), double('inf'), double('-inf'))[id]"
+    matrix = FeatureMatrix.of(spark.range(5), {"a": cells}, ["id"]).with_indicators({"b": "id = 1"})
+    wide = matrix.materialized().wide({"id": "id"}, {"a": 7.0, "b": 0.0})
+    assert rows_of(wide) == [(0, 2.5, 0), (1, 7, 1), (2, 7, 0), (3, 7, 0), (4, 7, 0)]
+    assert not any(field.nullable for field in wide.schema)
+    wide.explain()
+    assert "lambda" not in capsys.readouterr().out
