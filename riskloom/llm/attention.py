@@ -17,6 +17,9 @@ import numpy as np
 
 from riskloom.llm.batches import offsets_of, owners_of
 
+_WINDOWS_PER_STEP = 200
+_PREDICTIONS_PER_STEP = 2_400
+
 
 @dataclass(frozen=True)
 class NetworkShape:
@@ -151,10 +154,10 @@ class _TwoLevelSoftmax:
         return d_hidden
 
 
-class ForwardPass:
-    """The network applied to a batch of windows: embedding rows in, and the leaves that are to be predicted."""
+class _Encoding:
+    """The layers up to the hidden units, applied to the embedding rows of a batch of windows."""
 
-    def __init__(self, shape: NetworkShape, flat_weights: np.ndarray, rows: np.ndarray, leaves: np.ndarray):
+    def __init__(self, shape: NetworkShape, flat_weights: np.ndarray, rows: np.ndarray):
         self.shape, self.flat_weights, self.rows = shape, flat_weights, rows
         self.weights = weights = shape.unpack(flat_weights)
         batch, context, stride = len(rows), shape.context, shape.stride
@@ -167,19 +170,26 @@ class ForwardPass:
         self.attention = np.empty((context, batch, stride), flat_weights.dtype)
         np.matmul(self.embedded, queries.transpose(1, 0, 2), out=self.attention.transpose(1, 0, 2))
         scores = self.attention.reshape(context, -1)
-        scores += _causal_mask(context, stride, batch)
+        scores[context - stride + 1 :] += _causal_mask(stride, batch)
         scores *= 1 / _exponentiate(scores)
         self.attended = (self.attention.transpose(1, 2, 0) @ self.embedded).reshape(batch * stride, -1)
 
-        hidden = self.own @ weights["own"]
+        self.units = hidden = self.own @ weights["own"]
         hidden += self.attended @ weights["attended"]
-        np.maximum(hidden, 0, out=hidden)
+        np.maximum(hidden, _zeros(hidden.shape), out=hidden)
         # The first unit is constant and so carries the biases of the output.
         hidden[:, 0] = 1
 
+
+class ForwardPass(_Encoding):
+    """The network applied to a batch of windows: embedding rows in, and the leaves that are to be predicted."""
+
+    def __init__(self, shape: NetworkShape, flat_weights: np.ndarray, rows: np.ndarray, leaves: np.ndarray):
+        super().__init__(shape, flat_weights, rows)
+        weights = self.weights
         # From here on the predictions are ordered by leaf, which puts those of the tail last.
         self.order = leaves.ravel().argsort(kind="stable")
-        self.hidden = hidden.take(self.order, axis=0)
+        self.hidden = self.units.take(self.order, axis=0)
         leaves, start = leaves.ravel()[self.order].astype(np.intp), shape.tail_start
         self.rare = rare = slice(leaves.searchsorted(start), None)
         self.head = _TwoLevelSoftmax(weights["group"], weights["leaf"], self.hidden, np.minimum(leaves, start))
@@ -231,6 +241,27 @@ class ForwardPass:
         return flat
 
 
+def log_probabilities(
+    shape: NetworkShape, flat_weights: np.ndarray, rows: np.ndarray, leaves: np.ndarray
+) -> np.ndarray:
+    """What ``ForwardPass.log_probabilities`` gives, for many windows at once and with nothing kept for a gradient.
+
+    Each step fits the processor's cache. All predictions are ordered by leaf together, so a step meets few groups.
+    """
+    steps = range(0, len(rows), _WINDOWS_PER_STEP)
+    hidden = np.concatenate([_Encoding(shape, flat_weights, rows[n : n + _WINDOWS_PER_STEP]).units for n in steps])
+    order = leaves.ravel().argsort(kind="stable")
+    leaves, start = leaves.take(order).astype(np.intp), shape.tail_start
+    weights, logs, rare = shape.unpack(flat_weights), np.zeros(len(order), hidden.dtype), leaves.searchsorted(start)
+    for prefix, places, own in (("", order, np.minimum(leaves, start)), ("tail_", order[rare:], leaves[rare:] - start)):
+        group, leaf = weights[f"{prefix}group"], weights[f"{prefix}leaf"]
+        for first in range(0, len(own), _PREDICTIONS_PER_STEP):
+            step = slice(first, first + _PREDICTIONS_PER_STEP)
+            choice = _TwoLevelSoftmax(group, leaf, hidden.take(places[step], axis=0), own[step])
+            logs[places[step]] += choice.log_probabilities()
+    return logs.reshape(len(rows), -1)
+
+
 def _group_size(group_weights: np.ndarray, leaf_weights: np.ndarray) -> int:
     return math.ceil(len(leaf_weights) / len(group_weights))
 
@@ -259,8 +290,15 @@ def _group_members(n_groups: int, size: int) -> list[slice]:
 
 
 @functools.lru_cache(4)
-def _causal_mask(context: int, stride: int, batch: int) -> np.ndarray:
-    ahead = np.arange(context)[:, None] > np.arange(context - stride, context)
+def _zeros(shape: tuple[int, int]) -> np.ndarray:
+    """The maximum of two arrays is several times faster than that of an array and a number."""
+    return np.zeros(shape, np.float32)
+
+
+@functools.lru_cache(4)
+def _causal_mask(stride: int, batch: int) -> np.ndarray:
+    """For the last ``stride - 1`` keys of a window. No earlier key lies ahead of any query."""
+    ahead = np.arange(1, stride)[:, None] > np.arange(stride)
     return np.tile(np.where(ahead, -np.inf, 0).astype(np.float32), batch)
 
 

@@ -18,7 +18,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.attention import ForwardPass, NetworkShape, Windows
+from riskloom.llm.attention import ForwardPass, NetworkShape, Windows, log_probabilities
 from riskloom.llm.batches import batch_function, bounded_slices, byte_view
 from riskloom.llm.bpe import BytePairCodec, encode_packed
 from riskloom.llm.expressions import text_or_empty
@@ -28,10 +28,14 @@ from riskloom.session import exempt_modules_from_collection
 from riskloom.sources.workspace import ship_package
 
 WINDOWS_PER_BATCH = 375
+WINDOWS_SCORED_TOGETHER = 6_000
 WEIGHTS_PER_SLICE = 1024
 
 _MOMENTUM, _SQUARE_MOMENTUM, _LEAST_SCALE = 0.9, 0.99, 1e-3
 
+# Packed ids gain little from a dictionary or from a long search for repeats.
+_SUBWORD_STORAGE = {"parquet.enable.dictionary": "false", "parquet.compression.codec.zstd.level": "1"}
+
 
 @dataclass(frozen=True)
 class TrainingPlan:
@@ -82,11 +86,11 @@ class LanguageModel:
         """For each text, the sum over its tokens and its end of the log10 probability given what precedes them."""
         windows = self._windows(packed_ids)
         sums = np.empty(len(windows.tokens))
-        for first in range(0, len(sums), WINDOWS_PER_BATCH):
-            batch = slice(first, first + WINDOWS_PER_BATCH)
+        for first in range(0, len(sums), WINDOWS_SCORED_TOGETHER):
+            batch = slice(first, first + WINDOWS_SCORED_TOGETHER)
             tokens = windows.tokens[batch]
             logs = self.log_share_of_leaf.take(tokens[:, -self.shape.stride :])
-            logs += self._forward(self.weights, tokens).log_probabilities()
+            logs += log_probabilities(self.shape, self.weights, *self._places(tokens))
             sums[batch] = (logs * windows.counted[batch]).sum(axis=1)
         return pa.array(np.bincount(windows.texts, sums) / math.log(10))
 
@@ -119,8 +123,10 @@ class LanguageModel:
         return Windows.over(ids, offsets // ids.itemsize, boundary, self.shape)
 
     def _forward(self, weights: np.ndarray, tokens: np.ndarray) -> ForwardPass:
-        rows, leaves = self.rows.take(tokens[:, :-1]), self.leaves.take(tokens[:, -self.shape.stride :])
-        return ForwardPass(self.shape, weights, rows, leaves)
+        return ForwardPass(self.shape, weights, *self._places(tokens))
+
+    def _places(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return self.rows.take(tokens[:, :-1]), self.leaves.take(tokens[:, -self.shape.stride :])
 
 
 def _adam_step(gradient: np.ndarray, direction: np.ndarray, square: np.ndarray, rate: float) -> np.ndarray:
@@ -182,7 +188,8 @@ def score_corpus(
     baseline = score_words(docs, counts)
 
     encoded = encode_packed(docs, codec, id_type(codec.size))
-    encoded = stored(encoded.select("doc_id", F.xxhash64("text").alias("text_hash"), "held_out", "ids"), "subwords")
+    encoded = encoded.select("doc_id", F.xxhash64("text").alias("text_hash"), "held_out", "ids")
+    encoded = stored(encoded, "subwords", _SUBWORD_STORAGE)
     model = train_language_model(encoded.where(~F.col("held_out")), codec.size, plan)
     score = batch_function(docs.sparkSession, model.log10_probabilities, "double")
     # A struct key also matches where the id is null.

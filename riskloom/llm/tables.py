@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.sources.tables import table_path
@@ -13,11 +15,11 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, parquet_options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute a table once into the shared folder and read it from there.
 
     Unlike a checkpoint this is columnar, so later passes pay only for the columns that they use.
     """
     path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path, compression="zstd")
+    df.write.options(**parquet_options or {}).parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)

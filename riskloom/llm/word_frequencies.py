@@ -17,9 +17,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import Words, batch_function, bounded_slices, offsets_of, owners_of, prepare_workers
+from riskloom.llm.batches import (
+    Words,
+    batch_function,
+    bounded_slices,
+    offsets_of,
+    owners_of,
+    places_among,
+    prepare_workers,
+)
 from riskloom.llm.expressions import text_or_empty
 from riskloom.llm.tables import stored
+from riskloom.session import exempt_modules_from_collection
 
 SMOOTHING = 0.5
 BROADCAST_WORDS = 400_000
@@ -86,6 +95,7 @@ def score_words(docs: DataFrame, counts: WordCounts) -> DataFrame:
 
 def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Adding the counts of many slices up here is several times cheaper than handing each of them to the JVM."""
+    exempt_modules_from_collection()
     slices = (Words.of(pc.ascii_lower(texts)) for batch in batches for texts in bounded_slices(batch.column(0)))
     counts = (pa.table({"word": words.spellings, "count": np.bincount(words.codes)}) for words in slices)
     while parts := list(islice(counts, _SLICES_PER_SUM)):
@@ -95,7 +105,7 @@ def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _look_up(frequent: pa.Table, texts: pa.Array) -> pa.StructArray:
     words = Words.of(pc.ascii_lower(texts))
-    counts = frequent["count"].take(pc.index_in(words.spellings, frequent["word"])).fill_null(0).to_numpy()
+    counts = np.append(frequent["count"].to_numpy(), 0)[places_among(words.spellings, frequent["word"])]
     is_rare = (counts == 0)[words.codes]
     rare_offsets = offsets_of(is_rare)[words.offsets]
     gains = np.bincount(owners_of(words.offsets), np.log10(1 + counts / SMOOTHING)[words.codes], len(texts))

@@ -93,6 +93,16 @@ def test_batched_scores_equal_scoring_token_by_token_from_the_past_alone():
     assert model.log10_probabilities(packed(*texts)).to_pylist() == pytest.approx(expected)
 
 
+def test_scoring_takes_about_one_matrix_product_per_group_and_agrees_with_the_training_pass(monkeypatch):
+    model, text = random_model(), packed(random.Random(0).choices(range(BOUNDARY), k=20_000))
+    windows = model._windows(text)
+    expected = model._forward(model.weights, windows.tokens).log_probabilities()[windows.counted].sum() / math.log(10)
+    choices, choose = [], attention._TwoLevelSoftmax
+    monkeypatch.setattr(attention, "_TwoLevelSoftmax", lambda *given: choices.append(choose(*given)) or choices[-1])
+    assert model.log10_probabilities(text).to_pylist() == pytest.approx([expected], rel=1e-12)
+    assert sum(len(choice.spans) for choice in choices) < 20
+
+
 def test_the_gradient_equals_finite_differences():
     draw, model = np.random.default_rng(1), random_model()
     shape, weights = model.shape, model.weights
