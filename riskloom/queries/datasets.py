@@ -22,7 +22,14 @@ from riskloom.plans.datasets import (
     run_feature_job,
 )
 from riskloom.plans.intake import ingest_deliveries
-from riskloom.plans.matrix import BLOCKS, LABELLED, category_features, feature_matrices, feature_names
+from riskloom.plans.matrix import (
+    BLOCKS,
+    LABELLED,
+    category_features,
+    feature_matrices,
+    feature_names,
+    without_missing_levels,
+)
 from riskloom.plans.monitoring import report_feature_drift
 from riskloom.session import map_together
 from riskloom.sources.literal import literal_table
@@ -62,9 +69,10 @@ def feature_column_names(spark: SparkSession, folder: str) -> DataFrame:
 def missing_category_switch(spark: SparkSession, folder: str) -> DataFrame:
     """The count, range and mean of every category feature, with missing values as a level everywhere and nowhere."""
     tables = read_tables(spark, folder, input_tables())
+    matrices, encoding = feature_matrices(tables, BLOCKS)
 
     def describe(switch: bool) -> DataFrame:
-        matrix = feature_matrices(tables, BLOCKS if switch else ())[0][LABELLED]
+        matrix = matrices[LABELLED] if switch else without_missing_levels(tables, matrices[LABELLED], encoding)
         cells = matrix.cells_of([*map(matrix.features.index, category_features(tables, matrix))])
         measures = {"value_count": F.count, "min_value": F.min, "max_value": F.max, "mean_value": F.avg}
         summary = cells.groupBy("slot").agg(*(measure("value").alias(name) for name, measure in measures.items()))
