feature_matrix: take means from the sums that are shuffled anyway

Symptom: the payment summaries were the largest shuffle of feature_matrix, 39.2 of 221 MB on 0.10 GB.
Evidence: every payment and card column with both a mean and a sum carried the same partial sum twice in each shuffled row.
Fix: these means divide the existing sum by a count, which gives the same values; streams keep their stored state as it is.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 2066 -> 1862 s, shuffle 3.99 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.15 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 408 -> 408 MB; at 6 GB of input CPU 8438 -> 6055 s, shuffle 31.76 -> 17.16 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 7.24 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 662 -> 664 MB; with hot keys, at 1 GB of input CPU 2022 -> 1528 s, shuffle 4.83 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.22 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 374 -> 374 MB.

@@ -49,6 +49,15 @@ def statistics(prefix: str, spec: Spec, where: str | None = None) -> dict[str, s
     }
 
 
+def means_from_sums(prefix: str, spec: Spec) -> dict[str, str]:
+    """The means of ``statistics`` for the columns that are also summed. ``avg`` would shuffle a sum of its own."""
+    summed = {column: sql.quoted(column) for column, names in spec.items() if "mean" in names and "sum" in names}
+    return {
+        _feature_name(prefix, column.upper(), "mean"): scalar.measure(f"try_divide(sum({value}), count({value}))")
+        for column, value in summed.items()
+    }
+
+
 def indicator_statistics(
     prefix: str, indicators: Mapping[str, str], names: Sequence[str] = ("mean",), among: str | None = None
 ) -> dict[str, str]:

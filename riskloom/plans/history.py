@@ -20,6 +20,7 @@ from riskloom.operators.aggregate import (
     distinct_count,
     gathered,
     indicator_statistics,
+    means_from_sums,
     rolled_up,
     row_count,
     spec_for_all_columns,
@@ -190,6 +191,7 @@ def installment_features(
 ) -> FeatureTable:
     """How fully and how punctually earlier instalments were paid. Knowing all plan ``versions`` saves a shuffle."""
     features = statistics("INSTAL", INSTALLMENT_SPEC) | _shares("INSTAL", levels, nan_as_category) | row_count("INSTAL")
+    features |= means_from_sums("INSTAL", INSTALLMENT_SPEC)
     if versions is not None:
         features |= distinct_count("INSTAL", PLAN_VERSION, versions)
     return summarise(as_measures(with_payment_measures(payments), INSTALLMENT_SPEC), KEY, features)
@@ -210,5 +212,5 @@ def credit_card_features(cards: DataFrame, levels: Levels | None = None, nan_as_
     cards = booleans_to_integers(cards)
     spec = spec_for_all_columns(cards, exclude=(KEY, LOAN_KEY))
     statuses = card_status_statistics(levels or {}, nan_as_category=nan_as_category)
-    features = statistics("CC", spec) | statuses | row_count("CC")
+    features = statistics("CC", spec) | means_from_sums("CC", spec) | statuses | row_count("CC")
     return summarise(as_measures(cards, spec), KEY, features)
