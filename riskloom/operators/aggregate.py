feature_matrix: count and spread only the hot applicants

Symptom: feature_matrix shuffled 2.17 times its input, and every applicant paid for the guard against hot ones.
Evidence: the search for a hot applicant shuffled a count for every key, 3.5 and 3.2 MB on 0.10 GB, and finding one scattered the rows of all the others too.
Fix: rows are counted by bucket, keys only inside overfull buckets, and only the rows of hot keys are spread over tasks; nothing is broadcast.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 2066 -> 1862 s, shuffle 3.99 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.15 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 408 -> 408 MB; at 6 GB of input CPU 8438 -> 6055 s, shuffle 31.76 -> 17.16 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 7.24 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 662 -> 664 MB; with hot keys, at 1 GB of input CPU 2022 -> 1528 s, shuffle 4.83 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.22 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 374 -> 374 MB.

@@ -26,6 +26,9 @@ FIVE_STATISTICS = ("min", "max", "mean", "sum", "var")
 # A wide summary takes one or two KB per key, and every row of a task may have a key of its own.
 ROWS_PER_TASK = 250_000
 
+# Keys are counted in buckets first. With several per shuffle partition, an ordinary one is much smaller than a task.
+BUCKETS_PER_PARTITION = 8
+
 # A distinct count of known values takes a bit for each. Four bigints at most keep its partial result small.
 _BITS = 63
 MAX_KNOWN_VALUES = 4 * _BITS
@@ -102,17 +105,34 @@ def as_measures(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return with_expressions(df, {column: scalar.measure(sql.quoted(column)) for column in columns})
 
 
+def _rows_and_hot_keys(df: DataFrame, key: str) -> tuple[int, list]:
+    """How many rows have a key, and the keys that have too many for one task. These are fewer than the tasks.
+
+    Only an overfull bucket can hold such a key, so no other bucket shuffles a count for each of its keys.
+    """
+    keyed, too_many = df.where(f"{sql.quoted(key)} IS NOT NULL"), f"count > {ROWS_PER_TASK}"
+    bucket = F.pmod(F.xxhash64(key), BUCKETS_PER_PARTITION * shuffle_partitions(df.sparkSession))
+    sizes = keyed.groupBy(bucket.alias("bucket")).count()
+    rows, overfull = sizes.selectExpr("coalesce(sum(count), 0)", f"array_agg(bucket) FILTER (WHERE {too_many})").first()
+    if not overfull:
+        return rows, []
+    return rows, [hot for hot, _ in keyed.where(bucket.isin(overfull)).groupBy(key).count().where(too_many).collect()]
+
+
 def gathered(df: DataFrame, key: str, source: DataFrame | None = None) -> DataFrame:
     """Deal rows to tasks of bounded size, ahead of a summary by ``key`` that is much wider than they are.
 
     With scattered keys, a task would hold and shuffle a wide partial result for nearly every row. So the rows of a key
-    go to one task, and the summary needs no shuffle of its own. If a key has too many rows for that, all rows are dealt
-    evenly instead. The keys are counted in ``source`` if it is given, which must have the same ones.
+    go to one task, and the summary needs no shuffle of its own. If a key has too many rows for that, they are spread
+    by a hash of their numbers, ids included, and the summary shuffles one partial result for each other key.
+    The keys are counted in ``source`` if it is given, which must have the same ones.
     """
-    sizes = (df if source is None else source).where(f"{sql.quoted(key)} IS NOT NULL").groupBy(key).count()
-    rows, largest = sizes.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+    rows, hot_keys = _rows_and_hot_keys(df if source is None else source, key)
     tasks = max(shuffle_partitions(df.sparkSession), math.ceil(rows / ROWS_PER_TASK))
-    return df.repartition(tasks, key) if largest <= ROWS_PER_TASK else df.repartition(tasks)
+    if not hot_keys:
+        return df.repartition(tasks, key)
+    salt = F.when(F.col(key).isin(hot_keys), F.hash(key, *map(sql.quoted, numeric_columns(df, exclude=[key]))))
+    return df.withColumn("_salt", salt).repartition(tasks, key, "_salt").drop("_salt")
 
 
 def summarise(df: DataFrame, key: str, features: Mapping[str, str]) -> FeatureTable:
